@@ -9,4 +9,12 @@ The package is organised by role:
 - ``streaming`` incremental runs over new files with checkpointed progress
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python steps that run inside Spark tasks (Arrow UDFs, mapInPandas bodies) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

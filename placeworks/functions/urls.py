@@ -13,8 +13,7 @@ NUMBER = r"-?\d+\.\d+"
 def host_after_slashes(c: Column | str) -> Column:
     """Text after the first '//' up to the next '/', or to the end; NULL without '//'."""
     c = col(c)
-    rest = F.substring_index(c, "//", -1)
-    return F.when(F.instr(c, "//") > 0, F.substring_index(rest, "/", 1))
+    return F.when(F.instr(c, "//") > 0, F.substring_index(after_first(c, "//"), "/", 1))
 
 
 def last_two_labels(host: Column | str) -> Column:
