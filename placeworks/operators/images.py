@@ -1,10 +1,11 @@
 """Photo tiles -> canonical photo URLs -> published gallery and its statistics.
 
-Per-place list logic ("general minus owner", "first 30", "at least 6") is
-expressed as anti joins and windows partitioned by (code, tab) rather than by
-code alone, which splits a hot place's work by tab.  The window that numbers a
-place's kept photos is filtered with ``<= cap`` so Spark applies a partial
-``WindowGroupLimit`` before the shuffle.
+The gallery is built in one pass over the latest capture: an aggregate picks
+each place's latest capture, one window over (code, image) decides which URLs
+are owner, general or menu photos, and a window over (code, list) numbers the
+survivors.  No window is partitioned by place alone, so a hot place's work is
+spread over its images and lists, and the numbering window is filtered with
+``<= cap`` so Spark applies a partial ``WindowGroupLimit`` before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeworks.operators.keys import rows_of_latest
 
 PHOTO_HOST_PATH = "placecdn.test/p/"
 
@@ -32,37 +32,64 @@ def photo_urls_extract(tiles: DataFrame, host_path: str = PHOTO_HOST_PATH) -> Da
 
 def latest_photo_urls(tiles: DataFrame) -> DataFrame:
     """Photo URLs of each code's greatest fetched_at capture."""
-    return photo_urls_extract(rows_of_latest(tiles))
+    return photo_urls_extract(latest_capture(tiles)[0])
+
+
+def latest_capture(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tiles of each code's greatest fetched_at, one row per code with ``has_menu``).
+
+    One aggregate finds each code's latest capture and whether that capture
+    has any menu tile: the maximum of (fetched_at, is_menu) is the latest
+    capture, with true when any of its tiles is a menu tile.
+    """
+    per_code = tiles.groupBy("code").agg(
+        F.max(F.struct("fetched_at", (F.col("tab") == "menu").alias("m"))).alias("_l"))
+    per_code = per_code.select("code", F.col("_l.fetched_at").alias("_latest"),
+                               F.coalesce(F.col("_l.m"), F.lit(False)).alias("has_menu"))
+    latest = tiles.join(per_code.select(F.col("code").alias("_code"), "_latest"),
+                        (tiles["code"] == F.col("_code")) & (tiles["fetched_at"] == F.col("_latest")),
+                        "left_semi")
+    return latest, per_code.select("code", "has_menu")
 
 
 def gallery_subtract(urls: DataFrame) -> DataFrame:
-    """general = 'all' minus 'owner'; menu = 'menu' minus general and owner; order and repeats kept."""
-    owner = urls.filter(F.col("tab") == "owner").select("code", "image").distinct()
-    general = urls.filter(F.col("tab") == "all").join(owner, ["code", "image"], "left_anti")
-    excluded = general.select("code", "image").unionByName(owner).distinct()
-    menu = urls.filter(F.col("tab") == "menu").join(excluded, ["code", "image"], "left_anti")
-    return general.select("code", F.lit("general").alias("list"), "pos", "image").unionByName(
-        menu.select("code", F.lit("menu").alias("list"), "pos", "image"))
+    """general = 'all' minus 'owner'; menu = 'menu' minus general and owner; order and repeats kept.
+
+    One window over (code, image) tells, for every URL of a place, whether it
+    is an owner photo and whether it is an 'all' photo; a menu URL survives
+    only when it is neither (an 'all' URL that is not owner's is general).
+    """
+    w = Window.partitionBy("code", "image")
+    flagged = urls.filter(F.col("tab").isin("all", "menu", "owner")).select(
+        "code", "tab", "pos", "image",
+        F.bool_or(F.col("tab") == "owner").over(w).alias("_owner"),
+        F.bool_or(F.col("tab") == "all").over(w).alias("_all"))
+    general = (F.col("tab") == "all") & ~F.col("_owner")
+    menu = (F.col("tab") == "menu") & ~F.col("_owner") & ~F.col("_all")
+    return flagged.filter(general | menu).select(
+        "code", F.when(F.col("tab") == "all", F.lit("general")).otherwise(F.lit("menu")).alias("list"),
+        "pos", "image")
 
 
-def gallery_select(lists: DataFrame, tiles: DataFrame, min_general: int = 6, cap: int = 30,
+def gallery_select(lists: DataFrame, per_code: DataFrame, min_general: int = 6, cap: int = 30,
                    min_menu: int = 6) -> tuple[DataFrame, DataFrame]:
-    """(published images, per-code general counts).
+    """(published images, per-code general and menu counts).
 
     A code needs more than ``min_general`` general photos; the first is MAIN,
     the next ``cap - 1`` IMAGE; its first ``cap`` menu photos are kept when it
-    has at least ``min_menu``.  ``menu_check`` is 'x' when any menu tile exists.
+    has at least ``min_menu``.  ``menu_check`` is 'x' when its capture has any
+    menu tile.
     """
     counts = lists.groupBy("code").agg(
         F.count_if(F.col("list") == "general").alias("n_general"),
         F.count_if(F.col("list") == "menu").alias("n_menu"))
+    counts = per_code.join(counts, "code", "left").select(
+        "code", "has_menu", F.coalesce("n_general", F.lit(0)).alias("n_general"),
+        F.coalesce("n_menu", F.lit(0)).alias("n_menu"))
     w = Window.partitionBy("code", "list").orderBy("pos", "image")
     numbered = lists.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= cap)
-    menu_tiles = tiles.filter(F.col("tab") == "menu").select("code").distinct() \
-        .withColumn("_has_menu", F.lit(True))
     kept = numbered.join(counts.filter(F.col("n_general") > min_general), "code")
     kept = kept.filter((F.col("list") == "general") | (F.col("n_menu") >= min_menu))
-    kept = kept.join(menu_tiles, "code", "left")
     is_general = F.col("list") == "general"
     out = kept.select(
         "code",
@@ -70,7 +97,7 @@ def gallery_select(lists: DataFrame, tiles: DataFrame, min_general: int = 6, cap
          .when(is_general, F.lit("IMAGE")).otherwise(F.lit("MENU")).alias("type"),
         F.when(is_general & (F.col("_n") > 1), F.col("_n") - 1).otherwise(F.col("_n")).cast("int").alias("pos"),
         "image",
-        F.when(F.col("_has_menu"), F.lit("x")).otherwise(F.lit("")).alias("menu_check"))
+        F.when(F.col("has_menu"), F.lit("x")).otherwise(F.lit("")).alias("menu_check"))
     return out, counts
 
 

@@ -31,9 +31,9 @@ def image_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gallery_images(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(published images, general/menu counts per code) from the latest capture of each code."""
-    latest = rows_of_latest(tiles)
+    latest, per_code = im.latest_capture(tiles)
     lists = im.gallery_subtract(im.photo_urls_extract(latest))
-    return im.gallery_select(lists, latest)
+    return im.gallery_select(lists, per_code)
 
 
 def gallery_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
@@ -42,10 +42,8 @@ def gallery_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None)
     images, counts = gallery_images(tiles)
     sink = sink or RunSink.fresh(spark, "gallery_run")
     out = sink.write_table("images", images)
-    kept = out.select("code").distinct().withColumn("_ok", F.lit(True))
-    keys = tiles.select("code").distinct().join(counts, "code", "left").join(kept, "code", "left")
-    n_general = F.coalesce(F.col("n_general"), F.lit(0)).cast("string")
-    sink.append_ledger(ledger_rows(keys, "gallery", F.coalesce(F.col("_ok"), F.lit(False)),
+    n_general = F.col("n_general").cast("string")
+    sink.append_ledger(ledger_rows(counts, "gallery", F.col("n_general") > 6,
                                    F.concat(F.lit("general photos: "), n_general), sink.run_id, key_col="code"))
     return out
 
