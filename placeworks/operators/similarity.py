@@ -51,6 +51,8 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.7, bands: int = 10, rows: int = 4) -> DataFrame:
     """Pairs (a < b) of documents whose exact shingle Jaccard index is at least ``threshold``."""
+    # The shingle sets feed both the signatures and the exact scoring: keep one copy.
+    shingles = shingles.persist()
     buckets = minhash_bands(shingles, bands, rows)
     left = buckets.select(F.col("doc_id").alias("doc_a"), "band", "bucket")
     right = buckets.select(F.col("doc_id").alias("doc_b"), "band", "bucket")
