@@ -46,20 +46,27 @@ def captures_validate(captures: DataFrame) -> DataFrame:
     return captures.select("capture_id", "kind", problem.isNull().alias("valid"), problem.alias("problem"))
 
 
-def _place_columns(captures: DataFrame) -> DataFrame:
-    """Status-200 place captures whose state parses, with the place array ``_p``."""
+def _place_columns(captures: DataFrame, state_required: bool = True) -> DataFrame:
+    """Status-200 place captures whose state parses (or, without ``state_required``, whose body
+    parses), with the place array ``_p`` (NULL when the state is unreadable)."""
     parsed = parse_state(F.col("body"))
     rows = captures.filter((F.col("kind") == "place") & (F.col("status") == 200)) \
-        .select("capture_id", "url", "fetched_at", parsed["inner"].alias("_inner"))
-    return rows.filter(F.col("_inner").isNotNull()) \
-        .select("capture_id", "url", "fetched_at", place_array(F.col("_inner")).alias("_p"))
+        .select("capture_id", "url", "fetched_at", parsed["outer"].isNotNull().alias("_body_ok"),
+                parsed["inner"].alias("_inner"))
+    keep = F.col("_inner").isNotNull() if state_required else F.col("_body_ok")
+    return rows.filter(keep).select("capture_id", "url", "fetched_at",
+                                    place_array(F.col("_inner")).alias("_p"))
 
 
-def place_fields(captures: DataFrame) -> DataFrame:
-    """Typed place fields of each parsable place capture (plus ``fetched_at`` and the raw count)."""
+def place_fields(captures: DataFrame, state_required: bool = True) -> DataFrame:
+    """Typed place fields of each parsable place capture (plus ``fetched_at`` and the raw count).
+
+    Without ``state_required``, captures whose body parses but whose state does
+    not are kept too, with every field NULL.
+    """
     p = F.col("_p")
     reviews_raw = _g(p, "$[4][8]", "bigint")
-    return _place_columns(captures).select(
+    return _place_columns(captures, state_required).select(
         "capture_id",
         F.col("url").alias("link"),
         _g(p, "$[78]").alias("place_id"),
@@ -97,9 +104,9 @@ def latest_place_per_id(captures: DataFrame) -> DataFrame:
     return latest_by(rows, ["place_id"], ["fetched_at", "capture_id"])
 
 
-def latest_place_per_link(captures: DataFrame) -> DataFrame:
+def latest_place_per_link(captures: DataFrame, state_required: bool = True) -> DataFrame:
     """Per capture URL, the fields of its latest parsable capture."""
-    rows = place_fields(captures).drop("_p")
+    rows = place_fields(captures, state_required).drop("_p")
     return latest_by(rows, ["link"], ["fetched_at", "capture_id"])
 
 
@@ -161,7 +168,12 @@ FEATURED_COLUMNS = ["capture_id", "place_id", "pos", "review_id", "rating", "rev
 
 def featured_reviews_extract(captures: DataFrame) -> DataFrame:
     """One typed row per review embedded in each parsable place state."""
-    places = place_fields(captures).select(
+    return featured_reviews_from_fields(place_fields(captures))
+
+
+def featured_reviews_from_fields(fields: DataFrame) -> DataFrame:
+    """Featured reviews of place rows that carry their place array ``_p``."""
+    places = fields.filter(F.col("_p").isNotNull()).select(
         "capture_id", "place_id", "link",
         F.try_variant_get(F.col("_p"), "$[175][9][0][0]", "array<variant>").alias("_items"))
     exploded = places.select("capture_id", "place_id", "link",
