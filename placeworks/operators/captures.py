@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.functions.dates import epoch_micros_to_ntz
-from placeworks.functions.state import is_json_string, parse_state, place_array
+from placeworks.functions.state import is_json_string, place_array, with_parsed_state
 from placeworks.functions.urls import clean_website
 from placeworks.operators.keys import code_from_place_id, latest_by
 
@@ -31,31 +31,36 @@ def _g(v: Column, path: str, dtype: str = "string") -> Column:
 
 def captures_validate(captures: DataFrame) -> DataFrame:
     """Classify each capture as usable or not, with the first problem found."""
-    parsed = parse_state(F.col("body"))
-    outer, inner = parsed["outer"], parsed["inner"]
-    place_id_v = F.try_variant_get(place_array(inner), "$[78]", "variant")
+    parsed = with_parsed_state(captures.select("capture_id", "kind", "status", "body"))
+    parsed = parsed.select("capture_id", "kind", "status", "body", "_outer", "_inner",
+                           F.try_variant_get(place_array(F.col("_inner")), "$[78]", "variant").alias("_pid"))
+    outer = F.col("_outer")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(outer), F.lit("OBJECT")), F.lit(False))
     problem = (
         F.when(F.col("status") != 200, F.lit("http_status"))
         .when(F.col("body").isNull() | (F.col("body") == ""), F.lit("no_body"))
         .when(outer.isNull(), F.lit("bad_json"))
-        .when((F.col("kind") == "place") & inner.isNull(), F.lit("bad_state"))
-        .when((F.col("kind") == "place") & ~is_json_string(place_id_v), F.lit("no_place_id"))
+        .when((F.col("kind") == "place") & F.col("_inner").isNull(), F.lit("bad_state"))
+        .when((F.col("kind") == "place") & ~is_json_string(F.col("_pid")), F.lit("no_place_id"))
         .when((F.col("kind") == "contact") & ~is_object, F.lit("not_object"))
     )
-    return captures.select("capture_id", "kind", problem.isNull().alias("valid"), problem.alias("problem"))
+    return parsed.select("capture_id", "kind", problem.isNull().alias("valid"), problem.alias("problem"))
 
 
 def _place_columns(captures: DataFrame, state_required: bool = True) -> DataFrame:
     """Status-200 place captures whose state parses (or, without ``state_required``, whose body
-    parses), with the place array ``_p`` (NULL when the state is unreadable)."""
-    parsed = parse_state(F.col("body"))
-    rows = captures.filter((F.col("kind") == "place") & (F.col("status") == 200)) \
-        .select("capture_id", "url", "fetched_at", parsed["outer"].isNotNull().alias("_body_ok"),
-                parsed["inner"].alias("_inner"))
-    keep = F.col("_inner").isNotNull() if state_required else F.col("_body_ok")
-    return rows.filter(keep).select("capture_id", "url", "fetched_at",
-                                    place_array(F.col("_inner")).alias("_p"))
+    parses), with the place array ``_p`` (NULL when the state is unreadable).
+
+    Rows are kept or dropped by a generator rather than a filter, so the
+    optimizer cannot push the condition (and the JSON parse it contains)
+    below the projection that parses each body once.
+    """
+    rows = with_parsed_state(captures.filter((F.col("kind") == "place") & (F.col("status") == 200))
+                             .select("capture_id", "url", "fetched_at", "body"))
+    keep = F.col("_inner").isNotNull() if state_required else F.col("_outer").isNotNull()
+    row = F.struct(F.col("capture_id"), F.col("url"), F.col("fetched_at"),
+                   place_array(F.col("_inner")).alias("_p"))
+    return rows.select(F.inline(F.when(keep, F.array(row))))
 
 
 def place_fields(captures: DataFrame, state_required: bool = True) -> DataFrame:

@@ -37,10 +37,17 @@ def gallery_images(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def gallery_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
-    """Write the images table; success for kept codes, failed with the general count otherwise."""
+    """Write the images table; success for kept codes, failed with the general count otherwise.
+
+    The general/menu lists are written once to the run folder, so the images
+    table and the ledger rows both read them instead of rescanning the tiles.
+    """
     tiles = Tables(spark, data_dir).photo_tiles
-    images, counts = gallery_images(tiles)
     sink = sink or RunSink.fresh(spark, "gallery_run")
+    latest, per_code = im.latest_capture(tiles)
+    per_code = sink.write_table("gallery_places", per_code)
+    lists = sink.write_table("gallery_lists", im.gallery_subtract(im.photo_urls_extract(latest)))
+    images, counts = im.gallery_select(lists, per_code)
     out = sink.write_table("images", images)
     n_general = F.col("n_general").cast("string")
     sink.append_ledger(ledger_rows(counts, "gallery", F.col("n_general") > 6,

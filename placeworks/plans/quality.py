@@ -71,7 +71,8 @@ def review_category_classify(spark: SparkSession, data_dir: str, features: int =
     t = Tables(spark, data_dir)
     grouped = rv.reviews_group(t.review_feed)
     labels = ct.accepted_overviews(t.completions, t.taxonomy).select("code", F.col("category").alias("label"))
-    data = grouped.join(labels, "code", "left").withColumn("_held", holdout())
+    # Training and prediction both read the grouped texts: compute them once.
+    data = grouped.join(labels, "code", "left").withColumn("_held", holdout()).persist()
     categories = [r[0] for r in ct.category_labels(t.taxonomy).orderBy("category").collect()]
     train = data.filter(F.col("label").isNotNull() & ~F.col("_held"))
     tokenizer = RegexTokenizer(inputCol="content", outputCol="_tokens", pattern="\\W+", minTokenLength=2)

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -72,3 +72,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint recomputes its input when writing unless the input
+    is persisted, so it is persisted for the duration of the checkpoint.
+    """
+    work_root(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
