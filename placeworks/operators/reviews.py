@@ -102,13 +102,21 @@ def reviews_dedupe_first(reviews: DataFrame) -> DataFrame:
     return earliest_by(reviews, ["review_id"], "fetched_at")
 
 
-def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """Each review once per place: its row with the greatest fetched_at."""
+def latest_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each review once per place: its row with the greatest fetched_at.
+
+    ``columns`` limits the row to what the caller needs, so long texts that
+    are not used are never shuffled.
+    """
+    if columns is not None:
+        reviews = reviews.select(*dict.fromkeys(["code", "review_id", "fetched_at", *columns]))
     return latest_by(reviews, ["code", "review_id"], "fetched_at")
 
 
-def latest_by_review(reviews: DataFrame) -> DataFrame:
+def latest_by_review(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each review id once: its row with the greatest fetched_at."""
+    if columns is not None:
+        reviews = reviews.select(*dict.fromkeys(["review_id", "fetched_at", *columns]))
     return latest_by(reviews, ["review_id"], "fetched_at")
 
 
@@ -168,7 +176,7 @@ def top_n(df: DataFrame, n: int, order: list[Column], part: str = "code") -> Dat
 def reviews_top_n(reviews: DataFrame, n: int = 100, sort: str = "relevance") -> DataFrame:
     if sort not in SORT_MODES:
         raise ValueError(f"unknown review sort {sort!r}; expected one of {SORT_MODES}")
-    latest = latest_reviews(reviews)
+    latest = latest_reviews(reviews, ["page_no", "pos", "rating_label", "relative_date", "lang"])
     ties = [F.col("page_no").asc(), F.col("pos").asc(), F.col("review_id").asc()]
     if sort == "relevance":
         order = ties
@@ -200,7 +208,7 @@ def reviews_group(reviews: DataFrame, max_words: int | None = None) -> DataFrame
     any text is collected, so a place with thousands of reviews ships only the
     pages it needs.
     """
-    latest = latest_reviews(reviews)
+    latest = latest_reviews(reviews, ["page_no", "pos", "review_text"])
     texts = latest.filter(F.col("review_text").isNotNull() & (F.col("review_text") != "")) \
         .select("code", "page_no", "pos", "review_id", "review_text")
     if max_words is not None:
@@ -222,7 +230,7 @@ NEST_TYPE = "array<struct<review_id:string,rating_label:string,review_text:strin
 
 def reviews_nest(places: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every place with its reviews as one ordered nested array ([] when none)."""
-    latest = latest_reviews(reviews)
+    latest = latest_reviews(reviews, ["page_no", "pos", "rating_label", "review_text", "relative_date"])
     item = F.struct("review_id", "rating_label", "review_text", "relative_date")
     nested = _page_then_place(latest, item, ["pos", "review_id"])
     joined = places.join(nested, "code", "left")
@@ -238,6 +246,8 @@ def reviewer_count_approx(reviews: DataFrame, lg_config_k: int = 14) -> DataFram
 
 
 FEED_COLUMNS = ["code", "reviews", "translated", "user_name", "user_reviews", "cat", "rating"]
+FEED_INPUT = ["page_no", "pos", "review_text", "review_translated", "user_name", "reviewer_meta", "aspect_spans",
+              "rating_label"]
 
 
 def review_feed_layout(latest: DataFrame, cap: int = 100) -> DataFrame:

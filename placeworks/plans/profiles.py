@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeworks.functions.numbers import first_token
 from placeworks.functions.text import WS, strip
 from placeworks.functions.urls import url_keys
 from placeworks.operators import hours as hr
@@ -70,7 +71,8 @@ def place_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    source = lg.pending_work(valid_key_filter(t.place_profiles), t.run_ledger, "profile")
+    rows = valid_key_filter(t.place_profiles.select("code", "fetched_at", "map_url", "place_id"))
+    source = lg.pending_work(rows, t.run_ledger, "profile")
     return earliest_by(source, ["code"], "fetched_at").select("code", "map_url", "place_id")
 
 
@@ -107,7 +109,7 @@ def profiles_upsert(spark: SparkSession, data_dir: str, sink: RunSink | None = N
 
 
 def geocode_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles)
+    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["place_id", "orignalname", "fulladdress"])
     has_id = F.col("place_id").isNotNull() & (F.col("place_id") != "")
     query = F.concat(F.coalesce(F.col("orignalname"), F.lit("")), F.lit(" "), F.coalesce(F.col("fulladdress"), F.lit("")))
     return latest.select("code", F.when(has_id, F.lit("place_id")).otherwise(F.lit("name_address")).alias("method"),
@@ -115,7 +117,7 @@ def geocode_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faq_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles)
+    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["map_url"])
     faq_id = url_keys(F.col("map_url"))["faq_id"]
     return latest.select("code", "map_url", faq_id.alias("faq_id")) \
         .filter(F.col("faq_id").isNotNull() & (F.col("faq_id") != ""))
@@ -123,7 +125,8 @@ def faq_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile rating per business type, with mergeable approximate quantiles."""
-    latest = pf.place_fields_normalize(pf.latest_profiles(Tables(spark, data_dir).place_profiles))
+    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["rating", "brand_type"])
+    latest = latest.select("*", first_token(F.col("rating")).try_cast("double").alias("_rating"))
     rated = latest.filter(F.col("_rating").isNotNull() & F.col("brand_type").isNotNull())
     q = F.percentile_approx("_rating", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return rated.groupBy("brand_type").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")).select(
@@ -132,7 +135,7 @@ def rating_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 def hours_table_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
     """Write the hours table: one row per place, weekday and range, in the fixed column order."""
-    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles)
+    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["hours", "closed_label", "orignalname"])
     open_places = latest.filter(F.col("closed_label").isNull() & F.col("hours").isNotNull()).select(
         "code", "orignalname", F.replace(F.col("hours"), F.lit(pf.HOURS_SUFFIX), F.lit("")).alias("hour"))
     rows = hr.hours_explode(open_places)

@@ -24,7 +24,7 @@ from placeworks.sources.tables import Tables
 def review_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of different reviews whose texts are near copies (exact 3-shingle Jaccard >= threshold)."""
     work_root(spark)
-    latest = rv.latest_by_review(Tables(spark, data_dir).review_feed)
+    latest = rv.latest_by_review(Tables(spark, data_dir).review_feed, ["review_text"])
     docs = latest.select(F.col("review_id").alias("doc_id"), "review_text")
     pairs = sim.near_duplicate_pairs(sim.shingle_sets(docs), threshold)
     return pairs.select(F.col("doc_a").alias("review_id_a"), F.col("doc_b").alias("review_id_b"), "similarity")

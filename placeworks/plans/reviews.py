@@ -81,7 +81,7 @@ def review_feed_run(spark: SparkSession, data_dir: str, sink: RunSink | None = N
     """Export pending places' reviews in the seven-column layout (first ``cap`` per place)."""
     t = Tables(spark, data_dir)
     pending = lg.pending_work(t.review_feed, t.run_ledger, "reviews")
-    layout = rv.review_feed_layout(rv.latest_reviews(pending), cap)
+    layout = rv.review_feed_layout(rv.latest_reviews(pending, rv.FEED_INPUT), cap)
     sink = sink or RunSink.fresh(spark, "review_feed_run")
     out = sink.write_table("reviews", layout)
     written = out.select("code").distinct().withColumn("_ok", F.lit(True))
