@@ -14,7 +14,7 @@ TABLES = ["search_terms", "search_hits", "page_captures", "place_profiles", "pho
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
