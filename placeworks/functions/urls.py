@@ -73,3 +73,45 @@ def url_keys(map_url: Column | str) -> dict[str, Column]:
         "slug_decoded": slug_decoded,
         "lang": lang,
     }
+
+
+# Hosts and formats of canonical photo and reviewer links.
+REVIEW_PHOTO_HOST = "googleusercontent."
+REVIEW_PHOTO_BASE = "https://lh3.ggpht.com/p/"
+REVIEW_PHOTO_SIZE = "=s1024"
+GALLERY_PHOTO_SIZE = "=s0"
+CONTRIBUTOR_PATTERN = r"https://www\.google\.com/maps/contrib/\d+"
+CONTRIBUTOR_SUFFIX = "/reviews?entry=ttu"
+LINK_KINDS = ("website", "gallery_photo", "review_photo", "reviewer")
+
+
+def canonical_link(c: Column | str, kind: str, photo_host: str = REVIEW_PHOTO_HOST,
+                   contributor_pattern: str = CONTRIBUTOR_PATTERN) -> Column:
+    """Canonical form of a link of the given kind.
+
+    * website: drop a '/url?q=' redirect prefix, cut at '&opi';
+    * gallery_photo: everything from the first '=' becomes '=s0';
+    * review_photo: on the user-content host, rebuilt from its id at 1024 px;
+    * reviewer: the contributor URL plus its reviews path, else NULL.
+    """
+    c = col(c)
+    if kind == "website":
+        return clean_website(c)
+    if kind == "gallery_photo":
+        return F.when(F.instr(c, "=") > 0, F.concat(F.substring_index(c, "=", 1), F.lit(GALLERY_PHOTO_SIZE))) \
+            .otherwise(c)
+    if kind == "review_photo":
+        host = F.try_parse_url(c, F.lit("HOST"))
+        path = F.try_parse_url(c, F.lit("PATH"))
+        image_id = F.substring_index(F.substring_index(path, "/", -1), "=", 1)
+        return F.when(F.coalesce(host.contains(photo_host), F.lit(False)),
+                      F.concat(F.lit(REVIEW_PHOTO_BASE), image_id, F.lit(REVIEW_PHOTO_SIZE))).otherwise(c)
+    if kind == "reviewer":
+        found = F.regexp_extract(c, f"({contributor_pattern})", 1)
+        return F.when(found != "", F.concat(found, F.lit(CONTRIBUTOR_SUFFIX)))
+    raise ValueError(f"unknown link kind {kind!r}; expected one of {LINK_KINDS}")
+
+
+def links_canonicalize(df, column: str, kind: str, out: str | None = None):
+    """``df`` with ``column`` (or a new ``out`` column) in canonical form."""
+    return df.withColumn(out or column, canonical_link(column, kind))

@@ -294,3 +294,36 @@ def place_records_export(captures: DataFrame) -> DataFrame:
         status.alias("contact_status"),
         F.col("detailed_reviews").cast(review_type).alias("detailed_reviews"),
     )
+
+
+MASK = "*****"
+
+
+def place_records_schema() -> str:
+    """DDL of the place record layout."""
+    types = {"rating": "double", "reviews": "bigint", "emails": "array<string>", "phones": "array<string>",
+             "detailed_reviews": "array<struct<review_id:string,rating:int,review_text:string,"
+                                 "published_at_date:timestamp_ntz>>"}
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in RECORD_COLUMNS)
+
+
+def place_record_project(records: DataFrame, with_contacts: bool = True, mask: tuple[str, ...] = ()) -> DataFrame:
+    """Place records in the fixed column order, optionally without the contact columns, with the
+    ``mask`` columns overwritten by '*****' (arrays become a one-element array of it).
+
+    A column of the layout that is missing is an error.
+    """
+    contact_cols = {"emails", "phones", *SOCIAL_LINKS, "contact_status"}
+    cols = [c for c in RECORD_COLUMNS if with_contacts or c not in contact_cols]
+    missing = [c for c in cols if c not in records.columns]
+    if missing:
+        raise ValueError(f"place records lack columns {missing}")
+    out = []
+    for c in cols:
+        if c in mask:
+            dtype = records.schema[c].dataType
+            value = F.array(F.lit(MASK)) if dtype.typeName() == "array" else F.lit(MASK)
+            out.append(value.alias(c) if dtype.typeName() == "array" else value.cast("string").alias(c))
+        else:
+            out.append(F.col(c))
+    return records.select(out)

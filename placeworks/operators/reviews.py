@@ -63,11 +63,17 @@ def clean_feed_text(c: Column) -> Column:
     return strip(F.translate(spaced, "'\"", ""))
 
 
+def clean_ascii_text(c: Column) -> Column:
+    """ASCII style: NFKD, non-ASCII characters dropped, spaces collapsed."""
+    return collapse_ws(ascii_fold(c))
+
+
 def review_text_clean(reviews: DataFrame, mode: str = "card") -> DataFrame:
-    if mode not in ("card", "feed"):
-        raise ValueError(f"unknown clean mode {mode!r}")
-    text = F.col("review_text")
-    cleaned = clean_card_text(text) if mode == "card" else clean_feed_text(text)
+    """Clean review texts in the card, feed or ASCII style."""
+    cleaners = {"card": clean_card_text, "feed": clean_feed_text, "ascii": clean_ascii_text}
+    if mode not in cleaners:
+        raise ValueError(f"unknown clean mode {mode!r}; expected one of {sorted(cleaners)}")
+    cleaned = cleaners[mode](F.col("review_text"))
     return reviews.select("review_id", "fetched_at", cleaned.alias("text_clean"))
 
 

@@ -208,3 +208,56 @@ def test_place_state_missing_paths_give_null(spark):
         "Px1", "Name", 4.5, 0, "https://site.test/", None, "https://r.test")
     problems = {x.capture_id: x.problem for x in cap.captures_validate(df).collect()}
     assert problems == {1: None, 2: "bad_json"}
+
+
+def test_csv_scan_pads_short_rows_and_skips_long_ones(spark, tmp_path):
+    from pyspark.sql import types as T
+    from placeworks.sources.csv import csv_scan
+    path = tmp_path / "t.csv"
+    # Made-up rows: a quoted multi-line field, a short row, an over-long row and N/A.
+    path.write_bytes("﻿code,name,num\n1,\"a\nb\",3\n2,short\n3,x,4,extra\n4,N/A,\n".encode("utf-8"))
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("name", T.StringType()),
+                           T.StructField("num", T.IntegerType())])
+    rows = sorted(tuple(r) for r in csv_scan(spark, str(path), schema).collect())
+    assert rows == [("1", "a\nb", 3), ("2", "short", None), ("4", None, None)]
+
+
+def test_csv_export_refuses_to_replace(spark, tmp_path):
+    import pytest
+    from placeworks.sources.csv import csv_append, csv_export, csv_scan
+    df = spark.createDataFrame([("c", ["x", "y"], True)], "code string, links array<string>, ok boolean")
+    out = str(tmp_path / "export")
+    csv_export(df, out, ["code", "links", "ok"])
+    with pytest.raises(Exception):
+        csv_export(df, out, ["code"])
+    csv_append(df, str(tmp_path / "ledger"))
+    csv_append(df, str(tmp_path / "ledger"))
+    from pyspark.sql import types as T
+    layout = T.StructType([T.StructField(c, T.StringType()) for c in ["code", "links", "ok"]])
+    back = csv_scan(spark, str(tmp_path / "ledger"), layout).collect()
+    assert [tuple(r) for r in back] == [("c", '["x","y"]', "True")] * 2
+
+
+def test_canonical_links(spark):
+    from placeworks.functions.urls import canonical_link
+    df = spark.createDataFrame([(
+        "/url?q=https://site.test/&opi=1", "https://img.placecdn.test/p/AF1=w408-h306",
+        "https://lh5.googleusercontent.com/p/AF1QipX=w100-h100", "https://www.google.com/maps/contrib/1234?hl=en",
+        "https://other.test/x")], "w string, g string, r string, u string, o string")
+    r = df.select(canonical_link("w", "website"), canonical_link("g", "gallery_photo"),
+                  canonical_link("r", "review_photo"), canonical_link("u", "reviewer"),
+                  canonical_link("o", "reviewer")).first()
+    assert tuple(r) == ("https://site.test/", "https://img.placecdn.test/p/AF1=s0",
+                        "https://lh3.ggpht.com/p/AF1QipX=s1024",
+                        "https://www.google.com/maps/contrib/1234/reviews?entry=ttu", None)
+
+
+def test_publish_schema_and_record_mask(spark):
+    df = spark.createDataFrame([("c", "n", "a", 1.0, 2.0, "h", "t")],
+                               "code string, brand_name string, address string, latitude double, longitude double, "
+                               "hour string, brand_type string")
+    out = pf.publish_schema(df)
+    assert out.columns == ["code", "orignalname", "fulladdress", "ordinatex", "ordinatey", "yelp_link"]
+    rec = spark.createDataFrame([tuple([None] * len(cap.RECORD_COLUMNS))], cap.place_records_schema())
+    masked = cap.place_record_project(rec, with_contacts=False, mask=("website",)).first()
+    assert masked.website == "*****" and "emails" not in masked.asDict()
