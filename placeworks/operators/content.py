@@ -88,22 +88,30 @@ def photo_parse(completions: DataFrame) -> DataFrame:
 SCORE_MAP = "map<string,double>"
 
 
-def score_map(score_text: Column) -> Column:
-    """'A###7.5###B###n/a###A###8' -> {A: 8.0}: pairs of name and number, the last readable score wins."""
+def score_map(score_text: Column, compat: bool = False) -> Column:
+    """'A###7.5###B###n/a###A###8' -> {A: 8.0}: pairs of name and number, the last readable score wins.
+
+    With ``compat`` names are not trimmed and an odd token count gives NULL
+    (the original job failed on such rows and dropped them).
+    """
     tokens = F.split(score_text, "###", -1)
     n = F.size(tokens)
     idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < n))
-    pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), strip(F.get(tokens, i)).alias("k"),
+    name = (lambda t: t) if compat else strip
+    pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), name(F.get(tokens, i)).alias("k"),
                                                  strip(F.get(tokens, i + 1)).try_cast("double").alias("v")))
     readable = F.filter(pairs, lambda p: p["v"].isNotNull())
     last = F.filter(readable, lambda p: ~F.exists(readable, lambda q: (q["k"] == p["k"]) & (q["i"] > p["i"])))
     entries = F.transform(last, lambda p: F.struct(p["k"].alias("key"), p["v"].alias("value")))
-    return F.when(F.coalesce(n, F.lit(0)) < 2, F.create_map().cast(SCORE_MAP)) \
+    result = F.when(F.coalesce(n, F.lit(0)) < 2, F.create_map().cast(SCORE_MAP)) \
         .otherwise(F.coalesce(F.map_from_entries(entries), F.create_map().cast(SCORE_MAP))).cast(SCORE_MAP)
+    return F.when(n % 2 == 1, F.lit(None).cast(SCORE_MAP)).otherwise(result) if compat else result
 
 
-def criteria_scores(parsed: DataFrame) -> DataFrame:
-    return parsed.select("code", "created_at", score_map(F.col("score_text")).alias("sub_score"))
+def criteria_scores(parsed: DataFrame, compat: bool = False) -> DataFrame:
+    """Score maps of parsed photo copy; with ``compat`` rows with an odd token count are dropped."""
+    out = parsed.select("code", "created_at", score_map(F.col("score_text"), compat).alias("sub_score"))
+    return out.filter(F.col("sub_score").isNotNull()) if compat else out
 
 
 def taxonomy_lists(taxonomy: DataFrame) -> DataFrame:

@@ -37,31 +37,46 @@ def faq_pairs(blocks: DataFrame) -> DataFrame:
         "code", "thread_id", "pos", "question", F.col("text").alias("answer"))
 
 
-def faq_tag(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+def faq_tag(pairs: DataFrame, blocks: DataFrame, compat: bool = False) -> DataFrame:
     """Tag questions Q1, Q2, ... per code by first appearance of their text (threads ordered by
-    fetched_at then thread_id); answers A1, A2, ... per tag in thread order then pos."""
+    fetched_at then thread_id); answers A1, A2, ... per tag in thread order then pos.
+
+    With ``compat`` a question takes the number of its *last* row in that
+    order ('a, a, b' gives Q2, Q2, Q3), as the original spreadsheet job did.
+    """
     thread_time = blocks.groupBy("thread_id").agg(F.min("fetched_at").alias("_t"))
-    threads = pairs.select("code", "thread_id", "question").distinct().join(thread_time, "thread_id", "left")
-    first_seen = threads.groupBy("code", "question").agg(F.min(F.struct("_t", "thread_id")).alias("_first"))
-    numbered = first_seen.withColumn(
-        "_q", F.dense_rank().over(Window.partitionBy("code").orderBy("_first")))
-    numbered = numbered.select(F.col("code").alias("_c"), F.col("question").alias("_qt"), "_q")
-    tagged = pairs.join(thread_time, "thread_id", "left")
-    tagged = tagged.join(numbered, (tagged["code"] == numbered["_c"])
-                         & tagged["question"].eqNullSafe(numbered["_qt"]), "left").drop("_c", "_qt")
-    w = Window.partitionBy("code", "_q").orderBy("_t", "thread_id", "pos")
-    tagged = tagged.withColumn("_a", F.row_number().over(w))
+    if compat:
+        rows = pairs.join(thread_time, "thread_id", "left")
+        rn = F.row_number().over(Window.partitionBy("code").orderBy("_t", "thread_id", "pos"))
+        rows = rows.withColumn("_rn", rn)
+        rows = rows.withColumn("_q", F.max("_rn").over(Window.partitionBy("code", "question")))
+        tagged = rows.withColumn("_a", F.row_number().over(Window.partitionBy("code", "_q").orderBy("_rn")))
+    else:
+        threads = pairs.select("code", "thread_id", "question").distinct().join(thread_time, "thread_id", "left")
+        first_seen = threads.groupBy("code", "question").agg(F.min(F.struct("_t", "thread_id")).alias("_first"))
+        numbered = first_seen.withColumn(
+            "_q", F.dense_rank().over(Window.partitionBy("code").orderBy("_first")))
+        numbered = numbered.select(F.col("code").alias("_c"), F.col("question").alias("_qt"), "_q")
+        tagged = pairs.join(thread_time, "thread_id", "left")
+        tagged = tagged.join(numbered, (tagged["code"] == numbered["_c"])
+                             & tagged["question"].eqNullSafe(numbered["_qt"]), "left").drop("_c", "_qt")
+        w = Window.partitionBy("code", "_q").orderBy("_t", "thread_id", "pos")
+        tagged = tagged.withColumn("_a", F.row_number().over(w))
     qtag = F.concat(F.lit("Q"), F.col("_q").cast("string"))
     return tagged.select("code", "thread_id", "pos", qtag.alias("question_tag"),
                          F.concat(qtag, F.lit(".A"), F.col("_a").cast("string")).alias("answer_tag"),
                          "question", "answer")
 
 
-def faq_long(tagged: DataFrame) -> DataFrame:
-    """Stack one Question row per tag and one Answer row per answer, likes ''."""
-    questions = tagged.groupBy("code", "question_tag").agg(F.first("question").alias("content")) \
-        .select("code", F.lit("Question").alias("type"), F.col("question_tag").alias("section"),
-                F.lit("").alias("likes"), "content")
+def faq_long(tagged: DataFrame, compat: bool = False) -> DataFrame:
+    """Stack one Question row per tag (one per answer with ``compat``) and one Answer row per
+    answer, likes ''."""
+    if compat:
+        questions = tagged.select("code", F.col("question_tag").alias("_tag"), F.col("question").alias("content"))
+    else:
+        questions = tagged.groupBy("code", F.col("question_tag").alias("_tag")).agg(F.first("question").alias("content"))
+    questions = questions.select("code", F.lit("Question").alias("type"), F.col("_tag").alias("section"),
+                                 F.lit("").alias("likes"), "content")
     answers = tagged.select("code", F.lit("Answer").alias("type"), F.col("answer_tag").alias("section"),
                             F.lit("").alias("likes"), F.col("answer").alias("content"))
     return questions.unionByName(answers)

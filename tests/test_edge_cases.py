@@ -261,3 +261,26 @@ def test_publish_schema_and_record_mask(spark):
     rec = spark.createDataFrame([tuple([None] * len(cap.RECORD_COLUMNS))], cap.place_records_schema())
     masked = cap.place_record_project(rec, with_contacts=False, mask=("website",)).first()
     assert masked.website == "*****" and "emails" not in masked.asDict()
+
+
+def test_compat_modes_follow_the_original_jobs(spark):
+    # FAQ numbering by last row: questions a, a, b.
+    blocks = spark.createDataFrame(
+        [("c", f"t{i}", p, txt, dt.datetime(2024, 1, i + 1)) for i, q in enumerate(["a", "a", "b"])
+         for p, txt in ((0, q), (1, f"ans{i}"))],
+        "code string, thread_id string, pos int, text string, fetched_at timestamp_ntz")
+    tags = sorted((r.question_tag, r.answer_tag)
+                  for r in fq.faq_tag(fq.faq_pairs(blocks), blocks, compat=True).collect())
+    assert tags == [("Q2", "Q2.A1"), ("Q2", "Q2.A2"), ("Q3", "Q3.A1")]
+    default = sorted((r.question_tag, r.answer_tag) for r in fq.faq_tag(fq.faq_pairs(blocks), blocks).collect())
+    assert default == [("Q1", "Q1.A1"), ("Q1", "Q1.A2"), ("Q2", "Q2.A1")]
+    long_rows = fq.faq_long(fq.faq_tag(fq.faq_pairs(blocks), blocks, compat=True), compat=True)
+    assert long_rows.filter("type = 'Question'").count() == 3
+    # Hours: a lone marker goes to the opening time only.
+    df = spark.createDataFrame([("c", "n", "Friday, 5 to 10 PM")], "code string, orignalname string, hour string")
+    r = hr.hours_explode(df, compat=True).first()
+    assert (r.openingHour, r.openingType, r.closingHour, r.closingType) == ("05:00", "PM", "10:00", "AM")
+    # Scores: an odd token count drops the row.
+    sc = spark.createDataFrame([("c", dt.datetime(2024, 1, 1), "A###7.5###B")],
+                               "code string, created_at timestamp_ntz, score_text string")
+    assert ct.criteria_scores(sc, compat=True).count() == 0
