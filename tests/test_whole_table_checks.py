@@ -235,3 +235,62 @@ def test_category_criteria_summary_from_published_photo_copy(spark, sf001):
     for key, vals in sums.items():
         assert got[key].places >= len(vals)
     assert all(g.min_score <= g.avg_score <= g.max_score for g in got.values())
+
+
+def test_place_duplicate_clusters_match_union_find(spark, sf001):
+    from placeworks.plans import quality
+    caps = _rows(sf001, "page_captures")
+    nodes, host_of, phones_of = set(), {}, {}
+    for c in caps:
+        if c["kind"] == "place" and c["status"] == 200:
+            st = _state(c["body"])
+            if st is None:
+                continue
+            p = _path(st, 6)
+            pid = _str(_path(p, 78))
+            if pid is None:
+                continue
+            nodes.add(pid)
+            w = _str(_path(p, 7, 0))
+            if w is not None and w.startswith("/url?q="):
+                w = w[7:]
+            if w is not None and "&opi" in w:
+                w = w.split("&opi")[0]
+            if w is not None and "//" in w:
+                host = w.split("//", 1)[1].split("/")[0].lower()
+                host_of.setdefault(pid, set()).add(host[4:] if host.startswith("www.") else host)
+    for c in caps:
+        if c["kind"] == "contact" and c["status"] == 200 and c["ref"] in nodes:
+            try:
+                v = json.loads(c["body"])
+            except (TypeError, ValueError):
+                continue
+            if isinstance(v, dict):
+                for ph in v.get("phones") or []:
+                    digits = re.sub(r"[^0-9]", "", ph or "")
+                    if len(digits) >= 7:
+                        phones_of.setdefault(c["ref"], set()).add(digits)
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    by_token = {}
+    for n in nodes:
+        for h in host_of.get(n, ()):
+            by_token.setdefault(("h", h), []).append(n)
+        for ph in phones_of.get(n, ()):
+            by_token.setdefault(("p", ph), []).append(n)
+    for members in by_token.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comp = {}
+    for n in nodes:
+        comp.setdefault(find(n), []).append(n)
+    expected = {n: (min(g), len(g)) for g in comp.values() for n in g}
+    got = {r.place_id: (r.cluster_id, r.cluster_size) for r in quality.place_duplicate_clusters(spark, sf001).collect()}
+    assert got == expected
+    assert any(size > 1 for _, size in expected.values())
