@@ -48,6 +48,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def bounded_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
+    """Sorted distinct values of a dimension column, refusing one larger than ``max_rows``."""
+    values = [r[0] for r in df.select(column).distinct().limit(max_rows + 1).collect()]
+    if len(values) > max_rows:
+        raise ValueError(f"{column} has more than {max_rows} values; it is not a dimension list")
+    return sorted(v for v in values if v is not None)
+
+
 def _split_items(text: Column, sep: str) -> Column:
     parts = F.transform(F.split(text, sep, -1), strip)
     return F.filter(parts, lambda p: p != "")
@@ -258,9 +266,7 @@ def prompt_build(kind: str, places: DataFrame, grouped: DataFrame, lists: DataFr
     choices = F.lit("")
     criteria = F.lit("")
     if kind == "overview" and categories is not None:
-        cats = bounded_broadcast(categories.agg(F.sort_array(F.collect_set("category")).alias("_all")))
-        rows = rows.withColumn("_one", F.lit(1)).join(cats.withColumn("_one", F.lit(1)), "_one", "left")
-        choices = F.array_join("_all", ", ")
+        choices = F.lit(", ".join(bounded_values(categories, "category")))
     if kind == "photo" and lists is not None:
         rows = rows.join(bounded_broadcast(lists), "category")
         choices = F.array_join("sub_categories", ", ")

@@ -126,21 +126,30 @@ def image_policy(urls: DataFrame, min_gen: int = 6, min_menu: int = 6) -> DataFr
 
 
 def image_stats(images: DataFrame) -> DataFrame:
-    """Types, mean images per place (half to even), places with every type, per-type averages."""
+    """Types, mean images per place (half to even), places with every type, per-type averages.
+
+    The ALL row is one aggregate over a table of at most (number of types + 1)
+    rows: the totals, and how many places have k distinct types for each k.
+    """
     per_type = images.groupBy("type").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("codes"))
     typed = per_type.select("type", F.lit(1).cast("bigint").alias("n_types"),
                             F.bround(F.col("rows") / F.col("codes"), 0).cast("bigint").alias("avg_rows"),
                             F.col("codes").cast("bigint").alias("places"))
-    code_types = images.groupBy("code").agg(F.count_distinct("type").alias("k"))
-    n_types = images.agg(F.count_distinct("type").alias("n_types"))
+    null = F.lit(None).cast("bigint")
     totals = images.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("codes"),
-                        F.count_distinct("type").alias("n_types"))
-    full = code_types.join(n_types, code_types["k"] == n_types["n_types"], "left_semi") \
-        .agg(F.count(F.lit(1)).alias("places"))
-    one = F.lit(1).alias("_one")
-    every = totals.select("*", one).join(full.select("*", one), "_one", "left").select(
+                        F.count_distinct("type").alias("n_types")) \
+        .select("rows", "codes", "n_types", null.alias("k"), null.alias("n"))
+    by_k = images.groupBy("code").agg(F.count_distinct("type").alias("k")).groupBy("k") \
+        .agg(F.count(F.lit(1)).alias("n")).select(null.alias("rows"), null.alias("codes"), null.alias("n_types"),
+                                                  "k", "n")
+    tiny = totals.unionByName(by_k).agg(
+        F.max("rows").alias("rows"), F.max("codes").alias("codes"), F.max("n_types").alias("n_types"),
+        F.collect_list(F.when(F.col("k").isNotNull(), F.struct("k", "n"))).alias("ks"))
+    with_all = F.aggregate(F.filter("ks", lambda x: x["k"] == F.col("n_types")), F.lit(0).cast("bigint"),
+                           lambda acc, x: acc + x["n"])
+    every = tiny.filter(F.col("n_types") > 0).select(
         F.lit("ALL").alias("type"), F.col("n_types").cast("bigint"),
         F.bround(F.col("rows") / F.col("codes"), 0).cast("bigint").alias("avg_rows"),
-        F.coalesce(F.col("places"), F.lit(0)).cast("bigint").alias("places"))
-    return typed.unionByName(every.filter(F.col("n_types") > 0))
+        with_all.cast("bigint").alias("places"))
+    return typed.unionByName(every)
