@@ -252,17 +252,22 @@ def reviewer_count_approx(reviews: DataFrame, lg_config_k: int = 14) -> DataFram
 
 
 FEED_COLUMNS = ["code", "reviews", "translated", "user_name", "user_reviews", "cat", "rating"]
-FEED_INPUT = ["page_no", "pos", "review_text", "review_translated", "user_name", "reviewer_meta", "aspect_spans",
-              "rating_label"]
+FEED_INPUT = ["page_no", "pos", "review_text", "review_translated", "owner_reply_translated", "user_name",
+              "reviewer_meta", "aspect_spans", "rating_label"]
 
 
-def review_feed_layout(latest: DataFrame, cap: int = 100) -> DataFrame:
-    """Seven-column review layout: first ``cap`` reviews per place, empty texts dropped after the cap."""
+def review_feed_layout(latest: DataFrame, cap: int = 100, compat: bool = False) -> DataFrame:
+    """Seven-column review layout: first ``cap`` reviews per place, empty texts dropped after the cap.
+
+    ``translated`` is the review's translation; with ``compat`` it is the owner
+    reply's translation, as the original export wrote it.
+    """
     first = top_n(latest, cap, [F.col("page_no").asc(), F.col("pos").asc(), F.col("review_id").asc()])
     kept = first.filter(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
     runs = digit_runs(F.col("reviewer_meta"))
     return kept.select(
-        "code", F.col("review_text").alias("reviews"), F.col("review_translated").alias("translated"),
+        "code", F.col("review_text").alias("reviews"),
+        F.col("owner_reply_translated" if compat else "review_translated").alias("translated"),
         "user_name", F.coalesce(nth_int(runs, 0), F.lit(0)).cast("int").alias("user_reviews"),
         aspects_text(F.col("aspect_spans")).alias("cat"),
         first_decimal(F.col("rating_label"), 0.0).alias("rating"))
