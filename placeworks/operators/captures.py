@@ -29,10 +29,15 @@ def _g(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
-def captures_validate(captures: DataFrame) -> DataFrame:
-    """Classify each capture as usable or not, with the first problem found."""
-    parsed = with_parsed_state(captures.select("capture_id", "kind", "status", "body"))
-    parsed = parsed.select("capture_id", "kind", "status", "body", "_outer", "_inner",
+def captures_validate(captures: DataFrame, keep_columns: bool = False) -> DataFrame:
+    """Classify each capture as usable or not, with the first problem found.
+
+    With ``keep_columns`` every capture column is kept next to the verdict, so
+    clean and quarantined captures can be written from one pass.
+    """
+    columns = captures.columns if keep_columns else ["capture_id", "kind", "status", "body"]
+    parsed = with_parsed_state(captures.select(*columns))
+    parsed = parsed.select(*columns, "_outer", "_inner",
                            F.try_variant_get(place_array(F.col("_inner")), "$[78]", "variant").alias("_pid"))
     outer = F.col("_outer")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(outer), F.lit("OBJECT")), F.lit(False))
@@ -44,6 +49,8 @@ def captures_validate(captures: DataFrame) -> DataFrame:
         .when((F.col("kind") == "place") & ~is_json_string(F.col("_pid")), F.lit("no_place_id"))
         .when((F.col("kind") == "contact") & ~is_object, F.lit("not_object"))
     )
+    if keep_columns:
+        return parsed.select(*columns, problem.isNull().alias("valid"), problem.alias("problem"))
     return parsed.select("capture_id", "kind", problem.isNull().alias("valid"), problem.alias("problem"))
 
 

@@ -11,18 +11,32 @@ from placeworks.sources.tables import Tables
 
 
 def captures_validate(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
-    """Classify every capture; write usable ones to ``captures_clean`` and the rest, with their
-    problem, to ``captures_quarantine``.  A bad capture never fails the job."""
+    """Classify every capture and write it, with its problem, to ``captures`` partitioned by
+    ``valid``: the ``valid=true`` folder is the clean table, ``valid=false`` the quarantine.
+
+    One pass, no shuffle: each capture is parsed once and written where it
+    belongs.  A bad capture never fails the job.
+    """
     t = Tables(spark, data_dir)
-    captures = t.page_captures
-    verdict = cap.captures_validate(captures)
+    checked = cap.captures_validate(t.page_captures, keep_columns=True)
     sink = sink or RunSink.fresh(spark, "captures_validate")
-    checked = sink.write_table("captures_checked", verdict)
-    clean = captures.join(checked.filter("valid").select("capture_id"), "capture_id", "left_semi")
-    sink.write_table("captures_clean", clean)
-    bad = captures.join(checked.filter(~F.col("valid")).select("capture_id", "problem"), "capture_id")
-    sink.write_table("captures_quarantine", bad)
-    return checked
+    written = sink.write_table("captures", checked, partition_by=["valid"])
+    return written.select("capture_id", "kind", "valid", "problem")
+
+
+def _checked(spark: SparkSession, sink: RunSink) -> DataFrame:
+    rows = spark.read.parquet(sink.table_path("captures"))
+    return rows.withColumn("valid", F.col("valid").cast("boolean"))
+
+
+def clean_captures(spark: SparkSession, sink: RunSink) -> DataFrame:
+    """The usable captures a validation run wrote."""
+    return _checked(spark, sink).filter("valid").drop("valid", "problem")
+
+
+def quarantined_captures(spark: SparkSession, sink: RunSink) -> DataFrame:
+    """The unusable captures a validation run wrote, with their problem."""
+    return _checked(spark, sink).filter(~F.col("valid")).drop("valid")
 
 
 def place_state_extract(spark: SparkSession, data_dir: str) -> DataFrame:

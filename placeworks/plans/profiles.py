@@ -86,20 +86,23 @@ def profiles_upsert_into(spark: SparkSession, updates: DataFrame, table_path: st
     """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
+    versions, taken = [], []
     if fs.exists(jvm_path):
         for st in fs.listStatus(jvm_path):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
+            if name.startswith("v=") and name[2:].isdigit():
+                taken.append(int(name[2:]))
+                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    versions.append(int(name[2:]))
     cols = [f.name for f in SCHEMAS["place_profiles"].fields]
     merged = valid_key_filter(updates).select(cols)
     if versions:
         current = spark.read.parquet(f"{table_path}/v={max(versions)}").select(cols)
         merged = current.unionByName(merged)
     state = latest_by(merged, ["code"], "fetched_at")
-    nxt = (max(versions) + 1) if versions else 0
-    state.write.mode("overwrite").parquet(f"{table_path}/v={nxt}")
+    # A version folder left by a failed merge is skipped, never overwritten.
+    nxt = (max(taken) + 1) if taken else 0
+    state.write.mode("errorifexists").parquet(f"{table_path}/v={nxt}")
     return spark.read.parquet(f"{table_path}/v={nxt}")
 
 

@@ -48,13 +48,15 @@ class RunSink:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
-    def write_table(self, name: str, df: DataFrame, mode: str = "overwrite",
+    def write_table(self, name: str, df: DataFrame, mode: str = "errorifexists",
                     partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` of this run; an existing table is never replaced."""
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))
-        return self.spark.read.parquet(self.table_path(name))
+        # Read back with the written schema, so partition columns keep their types.
+        return self.spark.read.schema(df.schema).parquet(self.table_path(name)).select(df.columns)
 
     def append_ledger(self, rows: DataFrame) -> DataFrame:
         rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \

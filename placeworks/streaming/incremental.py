@@ -6,10 +6,11 @@ since the last one and stops.  Progress (which files were consumed, and for
 the dedupe its aggregation state) lives in a checkpoint folder below the
 shared checkpoint directory, so a stopped run resumes where it left off.
 
-Sinks are idempotent per micro-batch: each batch writes its rows into a folder
-named by its batch id with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it.  When a batch decides which
-keys are new, it reads the ledger without its own batch folder.
+Sinks are exactly-once per micro-batch without deleting anything: each
+attempt writes into its own folder, then creates a commit marker for its batch
+id (create-if-absent, so only one attempt can commit).  A batch replayed after
+a failure finds its marker and does nothing; readers read committed attempts
+only, so a half-written attempt is never seen.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placeworks.operators.keys import valid_key_filter
 from placeworks.operators.ledger import done_keys
@@ -43,6 +45,53 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+class BatchOutputs:
+    """Committed per-batch outputs below ``base``: ``attempts/<batch>-<attempt>/<name>`` plus a
+    marker ``commits/<batch>-<attempt>`` for the one attempt of each batch that committed."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self.fs = self._path(self.base).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _commits(self) -> dict[int, str]:
+        folder = self._path(f"{self.base}/commits")
+        if not self.fs.exists(folder):
+            return {}
+        out = {}
+        for st in self.fs.listStatus(folder):
+            batch, _, attempt = st.getPath().getName().partition("-")
+            if batch.isdigit():
+                out.setdefault(int(batch), attempt)
+        return out
+
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self._commits()
+
+    def new_attempt(self, batch_id: int) -> str:
+        return f"{batch_id}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, attempt: str, name: str) -> str:
+        return f"{self.base}/attempts/{attempt}/{name}"
+
+    def commit(self, attempt: str) -> bool:
+        """Create the batch's marker; False when another attempt committed first."""
+        marker = self._path(f"{self.base}/commits/{attempt}")
+        batch = attempt.partition("-")[0]
+        if any(k == int(batch) for k in self._commits()):
+            return False
+        self.fs.create(marker, False).close()
+        return True
+
+    def read(self, name: str, schema) -> DataFrame:
+        paths = [self.path(f"{b}-{a}", name) for b, a in sorted(self._commits().items())]
+        paths = [p for p in paths if _exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
 def stage_output(stage: str, rows: DataFrame) -> DataFrame:
     """The stage's run job applied to the given source rows."""
     from placeworks.plans.places import faq_table, features_table, geocode_locations
@@ -64,42 +113,37 @@ def incremental_stage_run(spark: SparkSession, source_path: str, stage: str, bas
     returns the ledger rows appended so far under ``root``.
     """
     source = SCHEMAS[STAGE_SOURCES[stage]]
-    ledger_dir = f"{root}/ledger/stage={stage}"
-    output_dir = f"{root}/output/stage={stage}"
+    outputs = BatchOutputs(spark, f"{root}/stage={stage}")
+    ledger_schema = LEDGER_SCHEMA
     reader = spark.readStream.schema(source)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(source_path))
 
-    def appended(exclude_batch: int | None) -> DataFrame:
-        if not _exists(spark, ledger_dir):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        rows = spark.read.parquet(ledger_dir)
-        if exclude_batch is not None:
-            rows = rows.filter(F.col("batch_id") != exclude_batch)
-        return rows.select([f.name for f in LEDGER_SCHEMA.fields if f.name != "stage"]) \
-            .withColumn("stage", F.lit(stage)).select([f.name for f in LEDGER_SCHEMA.fields])
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = base_ledger.unionByName(appended(batch_id))
+        if outputs.committed(batch_id):
+            return
+        attempt = outputs.new_attempt(batch_id)
+        known = base_ledger.unionByName(outputs.read("ledger", ledger_schema))
         done = done_keys(known, stage).select(F.col("key").alias("code"))
         rows = valid_key_filter(batch).join(done, "code", "left_anti").persist()
         keys = rows.select("code").distinct()
         out = stage_output(stage, rows)
-        out.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{output_dir}/batch_id={batch_id}").select("code").distinct() \
+        out.write.mode("errorifexists").parquet(outputs.path(attempt, "output"))
+        written = spark.read.parquet(outputs.path(attempt, "output")).select("code").distinct() \
             .withColumn("_ok", F.lit(True))
         judged = keys.join(written, "code", "left")
         ledger = ledger_rows(judged, stage, F.coalesce(F.col("_ok"), F.lit(False)), F.lit(STAGE_REASONS[stage]),
-                             batch_id, key_col="code").drop("stage")
-        ledger.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
+                             batch_id, key_col="code")
+        ledger.write.mode("errorifexists").parquet(outputs.path(attempt, "ledger"))
         rows.unpersist()
+        outputs.commit(attempt)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{root}/checkpoint/stage={stage}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return appended(None)
+    return outputs.read("ledger", ledger_schema)
 
 
 def review_stream_dedupe(spark: SparkSession, source_path: str, root: str,
@@ -117,19 +161,23 @@ def review_stream_dedupe(spark: SparkSession, source_path: str, root: str,
     stream = reader.parquet(stream_path(source_path))
     rest = [c for c in DEDUPE_COLUMNS if c not in ("review_id", "fetched_at")]
     earliest = stream.groupBy("review_id").agg(F.min(F.struct("fetched_at", *rest)).alias("_r"))
-    changes_dir = f"{root}/changes"
+    outputs = BatchOutputs(spark, f"{root}/changes")
+    schema = SCHEMAS["review_feed"]
+    change_schema = T.StructType([schema[c] for c in DEDUPE_COLUMNS])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if outputs.committed(batch_id):
+            return
+        attempt = outputs.new_attempt(batch_id)
         batch.select("review_id", "_r.*").select(DEDUPE_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+            .write.mode("errorifexists").parquet(outputs.path(attempt, "rows"))
+        outputs.commit(attempt)
 
     query = (earliest.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _exists(spark, changes_dir):
-        return spark.createDataFrame([], SCHEMAS["review_feed"]).select(DEDUPE_COLUMNS)
-    changes = spark.read.parquet(changes_dir).select(DEDUPE_COLUMNS)
+    changes = outputs.read("rows", change_schema).select(DEDUPE_COLUMNS)
     current = changes.groupBy("review_id").agg(F.min(F.struct("fetched_at", *rest)).alias("_r")) \
         .select("review_id", "_r.*").select(DEDUPE_COLUMNS)
     version = f"{root}/result/run={uuid.uuid4().hex[:12]}"

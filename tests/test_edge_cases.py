@@ -284,3 +284,15 @@ def test_compat_modes_follow_the_original_jobs(spark):
     sc = spark.createDataFrame([("c", dt.datetime(2024, 1, 1), "A###7.5###B")],
                                "code string, created_at timestamp_ntz, score_text string")
     assert ct.criteria_scores(sc, compat=True).count() == 0
+
+
+def test_captures_validate_writes_clean_and_quarantine(spark, sf001):
+    from placeworks.plans import captures as plan
+    from placeworks.sources.sinks import RunSink
+    sink = RunSink.fresh(spark, "validate-test")
+    verdict = plan.captures_validate(spark, sf001, sink)
+    clean = plan.clean_captures(spark, sink)
+    bad = plan.quarantined_captures(spark, sink)
+    assert clean.count() + bad.count() == verdict.count()
+    assert clean.count() == verdict.filter("valid").count() > 0
+    assert bad.filter("problem is null").count() == 0 and "body" in clean.columns
