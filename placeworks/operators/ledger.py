@@ -54,22 +54,25 @@ def ledger_latest_status(ledger: DataFrame) -> DataFrame:
 
 def stage_progress(sources: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:
     """Per stage: distinct valid source codes, how many a rerun skips, how many are pending,
-    and the number of failed ledger rows."""
-    parts = []
+    and the number of failed ledger rows.
+
+    All sources are stacked as (stage, code) and matched against the finished
+    keys in one join, then counted in one aggregate.
+    """
+    keys = None
     for stage, source in sources.items():
-        keys = valid_key_filter(source.select("code")).distinct()
-        done = done_keys(ledger, stage, stage in SUCCESS_ONLY_STAGES).select(
-            F.col("key").alias("_done_key"))
-        marked = keys.join(done, keys["code"] == done["_done_key"], "left")
-        counts = marked.agg(F.count(F.lit(1)).alias("total"),
-                            F.count_if(F.col("_done_key").isNull()).alias("pending"))
-        parts.append(counts.select(F.lit(stage).alias("stage"), "total", "pending"))
-    totals = parts[0]
-    for p in parts[1:]:
-        totals = totals.unionByName(p)
+        part = valid_key_filter(source.select("code")).select(F.lit(stage).alias("stage"), "code")
+        keys = part if keys is None else keys.unionByName(part)
+    keys = keys.distinct()
+    finished = ledger.filter(F.col("key").isNotNull() & (
+        ~F.col("stage").isin(*SUCCESS_ONLY_STAGES) | (F.col("status") == "success"))) \
+        .select(F.col("stage").alias("_stage"), F.col("key").alias("_key")).distinct()
+    marked = keys.join(finished, (keys["stage"] == finished["_stage"]) & (keys["code"] == finished["_key"]), "left")
+    counts = marked.groupBy("stage").agg(F.count(F.lit(1)).alias("total"),
+                                         F.count_if(F.col("_key").isNull()).alias("pending"))
     failed = ledger.filter(F.col("status") == "failed").groupBy("stage") \
         .agg(F.count(F.lit(1)).alias("failed_rows"))
-    return totals.join(failed, "stage", "left").select(
+    return counts.join(failed, "stage", "left").select(
         "stage", F.col("total").cast("bigint"),
         (F.col("total") - F.col("pending")).cast("bigint").alias("skipped"),
         F.col("pending").cast("bigint"),

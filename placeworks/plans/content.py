@@ -50,7 +50,9 @@ def taxonomy_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_attributes_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     codes = t.completions.select("code").filter(F.col("code").isNotNull()).distinct()
-    profiles = latest_by(t.place_profiles.filter(F.col("code").isNotNull()), ["code"], "fetched_at") \
+    rows = t.place_profiles.select("code", "fetched_at", "orignalname", "fulladdress") \
+        .filter(F.col("code").isNotNull())
+    profiles = latest_by(rows, ["code"], "fetched_at") \
         .select("code", F.col("orignalname").alias("name"), F.col("fulladdress").alias("address"))
     cats = _accepted(t).select("code", "category")
     return codes.join(profiles, "code", "left").join(cats, "code", "left").select("code", "name", "address",
@@ -126,7 +128,7 @@ def menu_content_run(spark: SparkSession, data_dir: str, sink: RunSink | None =
 
 
 def _prompt_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
-    latest = pf.latest_profiles(t.place_profiles).select(
+    latest = pf.latest_profiles(t.place_profiles, ["orignalname", "fulladdress", "brand_type"]).select(
         "code", F.col("orignalname").alias("name"), F.col("fulladdress").alias("address"),
         F.col("brand_type").alias("category"))
     return latest, t.taxonomy
@@ -197,14 +199,15 @@ def batch_generate(spark: SparkSession, data_dir: str, backend=extractive_backen
     return sink.write_table("completions", stamped)
 
 
+COPY_STAGES = {"overview": "overview", "photo": "photo_copy", "menu": "menu_copy"}
+
+
 def stage_sources(t: Tables) -> dict[str, DataFrame]:
     comp = t.completions
     return {
         "profile": t.place_profiles, "gallery": t.photo_tiles, "reviews": t.review_feed,
         "features": t.about_items, "faq": t.faq_blocks, "geocode": t.geo_components,
-        "overview": comp.filter(F.col("kind") == "overview"),
-        "photo_copy": comp.filter(F.col("kind") == "photo"),
-        "menu_copy": comp.filter(F.col("kind") == "menu"),
+        **{stage: comp.filter(F.col("kind") == kind) for kind, stage in COPY_STAGES.items()},
     }
 
 

@@ -92,24 +92,26 @@ def review_category_classify(spark: SparkSession, data_dir: str, features: int =
 
 
 def place_publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per profiled place, which publication stages it passed and whether it is ready."""
+    """Per profiled place, which publication stages it passed and whether it is ready.
+
+    The codes each stage passes are stacked as (code, stage) and folded into
+    one row of flags per code by a single aggregate, then joined once.
+    """
     t = Tables(spark, data_dir)
     codes = valid_key_filter(t.place_profiles.select("code")).distinct()
-
-    def flag(df: DataFrame, name: str) -> DataFrame:
-        return df.select("code").distinct().withColumn(name, F.lit(True))
-
-    profile_ok = pf.profile_gate(t.place_profiles).filter("passed")
     images, _ = gallery_images(t.photo_tiles)
-    kept, _ = rv.min_reviews_gate(t.review_feed)
+    kept, _ = rv.min_reviews_gate(t.review_feed.select("code", "review_id"))
     parts = {
-        "profile_ok": profile_ok, "gallery_ok": images, "reviews_ok": kept,
-        "faq_ok": faq_table(t.faq_blocks), "location_ok": geocode_locations(t.geo_components),
+        "profile_ok": pf.profile_gate(t.place_profiles).filter("passed"), "gallery_ok": images,
+        "reviews_ok": kept, "faq_ok": faq_table(t.faq_blocks), "location_ok": geocode_locations(t.geo_components),
         "overview_ok": ct.accepted_overviews(t.completions, t.taxonomy),
     }
-    out = codes
+    stacked = None
     for name, df in parts.items():
-        out = out.join(flag(df, name), "code", "left")
+        part = df.select("code", F.lit(name).alias("_stage"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    passed = stacked.groupBy("code").agg(*[F.bool_or(F.col("_stage") == n).alias(n) for n in parts])
+    out = codes.join(passed, "code", "left")
     flags = {n: F.coalesce(F.col(n), F.lit(False)) for n in parts}
     ready = flags["profile_ok"] & flags["gallery_ok"] & flags["location_ok"] & flags["overview_ok"]
     return out.select("code", *[v.alias(k) for k, v in flags.items()], ready.alias("ready"))
