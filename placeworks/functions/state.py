@@ -15,24 +15,11 @@ from pyspark.sql import functions as F
 STATE_PREFIX = ")]}'"
 
 
-def vget(v: Column, path: str, dtype: str | None = None) -> Column:
-    """``try_variant_get(v, path[, dtype])`` as a column."""
-    return F.try_variant_get(v, path, dtype) if dtype else F.try_variant_get(v, path, "variant")
-
 
 def is_json_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
-def parse_state(body: Column) -> dict[str, Column]:
-    """Columns describing a body: the parsed outer JSON, the state string and the place array."""
-    outer = F.try_parse_json(body)
-    state_v = F.try_variant_get(outer, "$[3][6]", "variant")
-    state_s = F.when(is_json_string(state_v), F.try_variant_get(outer, "$[3][6]", "string"))
-    inner = F.when(F.startswith(state_s, F.lit(STATE_PREFIX)),
-                   F.try_parse_json(F.substring(state_s, len(STATE_PREFIX) + 1, 1 << 30)))
-    return {"outer": outer, "inner": inner}
-
 
 def place_array(inner: Column) -> Column:
     return F.try_variant_get(inner, "$[6]", "variant")

@@ -33,10 +33,6 @@ def collapse_ws(c: Column | str) -> Column:
     return strip(F.regexp_replace(col(c), rf"(?U){WS}+", " "))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    c = col(c)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
-
 
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or white-space-only text."""
@@ -44,10 +40,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (strip(c) == "")
 
 
-def space_tokens(c: Column | str) -> Column:
-    """Python's ``text.split(' ')``: split on single spaces, empty parts kept."""
-    return F.split(col(c), " ", -1)
-
 
 def _fold(text: str | None) -> str | None:
     if text is None:

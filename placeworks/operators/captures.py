@@ -334,3 +334,8 @@ def place_record_project(records: DataFrame, with_contacts: bool = True, mask: t
         else:
             out.append(F.col(c))
     return records.select(out)
+
+
+def contact_error_counts(contacts: DataFrame) -> DataFrame:
+    """How many contact replies fell in each class (ok and each error kind)."""
+    return contacts.groupBy("contact_status").agg(F.count(F.lit(1)).cast("bigint").alias("replies"))

@@ -175,9 +175,6 @@ def accepted_overviews(completions: DataFrame, taxonomy: DataFrame) -> DataFrame
     return overview_verdict(parsed, category_labels(taxonomy)).filter("accepted").drop("accepted", "reason")
 
 
-OVERVIEW_COLUMNS = ["code", "content", "type", "category", "input_token", "output_token"]
-
-
 def overview_rows(accepted: DataFrame) -> DataFrame:
     return accepted.select("code", "content", F.lit(OVERVIEW_TYPE).alias("type"), "category",
                            F.col("input_token").cast("int"), F.col("output_token").cast("int"))

@@ -64,3 +64,29 @@ def csv_append(df: DataFrame, path: str) -> None:
 def csv_export(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write a final table in a fixed column order; an existing export is never replaced."""
     _flat(df.select(*columns)).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+
+
+# The curated lists: file name, the kind of label it holds, and whether rows name a parent category.
+TAXONOMY_FILES = [("category.csv", "category", False), ("catesub.csv", "sub_category", True),
+                  ("danhmucdanhgia.csv", "criterion", True), ("features.csv", "feature", True)]
+
+
+def taxonomy_scan(spark: SparkSession, folder: str, files=TAXONOMY_FILES) -> DataFrame:
+    """Load the category taxonomy from its CSV lists as (kind, category, label, seq).
+
+    Each list is read as one partition (multi-line CSV files are not split), so
+    ``seq`` follows file order; sequences of later files continue after
+    earlier ones.  Labels keep their spaces; consumers trim them.
+    """
+    parts = []
+    for offset, (name, kind, has_parent) in enumerate(files):
+        cols = [T.StructField("category", T.StringType()), T.StructField("label", T.StringType())] if has_parent \
+            else [T.StructField("label", T.StringType())]
+        rows = csv_scan(spark, f"{folder.rstrip('/')}/{name}", T.StructType(cols)).coalesce(1)
+        parent = F.col("category") if has_parent else F.lit(None).cast("string")
+        parts.append(rows.select(F.lit(kind).alias("kind"), parent.alias("category"), "label",
+                                 (F.monotonically_increasing_id() + F.lit(offset * 1_000_000)).cast("int").alias("seq")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("label").isNotNull())

@@ -29,6 +29,15 @@ def ledger_rows(keys: DataFrame, stage: str, ok: Column, reason: Column, run_id:
     )
 
 
+def route_outcomes(df: DataFrame, ok: Column, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """Split results into the success rows and the failed rows (with a ``reason``): every row
+    lands in exactly one of the two."""
+    judged = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    success = judged.filter(F.col("_ok")).drop("_ok")
+    failed = judged.filter(~F.col("_ok")).drop("_ok").withColumn("reason", reason.cast("string"))
+    return success, failed
+
+
 class RunSink:
     """Where one run writes its tables and ledger rows."""
 

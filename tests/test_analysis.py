@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against brute force, exact recomputation or round trips."""
 
-import datetime as dt
 import itertools
 import os
 import random

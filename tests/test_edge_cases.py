@@ -296,3 +296,21 @@ def test_captures_validate_writes_clean_and_quarantine(spark, sf001):
     assert clean.count() + bad.count() == verdict.count()
     assert clean.count() == verdict.filter("valid").count() > 0
     assert bad.filter("problem is null").count() == 0 and "body" in clean.columns
+
+
+def test_route_outcomes_and_taxonomy_scan(spark, tmp_path):
+    from placeworks.operators.content import taxonomy_lists
+    from placeworks.sources.csv import taxonomy_scan
+    from placeworks.sources.sinks import route_outcomes
+    df = spark.createDataFrame([("a", 7), ("b", 3), ("c", None)], "code string, n int")
+    ok, failed = route_outcomes(df, F.col("n") > 5, F.lit("too few"))
+    assert [r.code for r in ok.collect()] == ["a"]
+    assert sorted((r.code, r.reason) for r in failed.collect()) == [("b", "too few"), ("c", "too few")]
+    # Small made-up taxonomy lists in the curated CSV layout.
+    (tmp_path / "category.csv").write_text("category\nCafe\nPark \n")
+    (tmp_path / "catesub.csv").write_text('category,sub_category\nCafe,Espresso Bar\nCafe,"Tea, Room"\nPark,Garden\n')
+    (tmp_path / "danhmucdanhgia.csv").write_text("cat,sub_cat\nCafe,Value\n")
+    (tmp_path / "features.csv").write_text("main_feature,feature\nParking,Free lot\n")
+    lists = {r.category: (r.category_pos, r.sub_categories, r.criteria)
+             for r in taxonomy_lists(taxonomy_scan(spark, str(tmp_path))).collect()}
+    assert lists == {"Cafe": (1, ["Espresso Bar", "Tea, Room"], ["Value"]), "Park": (2, ["Garden"], [])}
