@@ -83,3 +83,8 @@ def place_code_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.place_records_export(Tables(spark, data_dir).page_captures)
+
+
+def contact_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored contact replies fell in each class: data, or each known error kind."""
+    return cap.contact_error_counts(cap.contact_responses_classify(Tables(spark, data_dir).page_captures))
