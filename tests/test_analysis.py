@@ -5,6 +5,8 @@ import os
 import random
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from placeworks.operators import similarity as sim
@@ -132,12 +134,20 @@ def test_schemas_cover_every_listing_table(spark, sf001):
         assert t.read(name).schema == SCHEMAS[name]
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001):
-    from placeworks.plans import reviews
-    a = reviews.reviews_group(spark, sf001).collect()
+@pytest.mark.parametrize("job", ["reviews_group", "reviews_top_n", "faq_tag", "image_policy", "geocode_pivot",
+                                 "ledger_latest_status", "place_records_export", "search_top_links"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    from placeworks.plans import captures, content, places, reviews, search
+    jobs = {"reviews_group": reviews.reviews_group, "reviews_top_n": reviews.reviews_top_n,
+            "faq_tag": places.faq_tag, "image_policy": places.image_policy, "geocode_pivot": places.geocode_pivot,
+            "ledger_latest_status": content.ledger_latest_status,
+            "place_records_export": captures.place_records_export, "search_top_links": search.search_top_links}
+    a = jobs[job](spark, sf001).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        b = reviews.reviews_group(spark, sf001).collect()
+        b = jobs[job](spark, sf001).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert sorted(a) == sorted(b)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
