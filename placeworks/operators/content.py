@@ -198,24 +198,38 @@ PHOTO_COLUMNS = ["code", "content", "type", "subcate1", "subcate2", "subcate3",
                  "output_token"]
 
 
-def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame) -> DataFrame:
+def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame, compat: bool = False) -> DataFrame:
     """Validate parsed photo copy against its place's category: content length and the
-    sub-category cascade (first label required, later ones NULL once one is invalid)."""
+    sub-category cascade (first label required, later ones NULL once one is invalid).
+
+    Labels have '*' removed and are trimmed before they are checked.  With
+    ``compat`` the original job's rules apply instead: labels are checked with
+    their '*' still on, a cascade that runs past the last label or an odd score
+    list rejects the row, and score names are not trimmed.
+    """
     lists = bounded_broadcast(lists.select("category", "sub_categories"))
     rows = parsed.join(categories.select("code", "category"), "code").join(lists, "category", "left")
     clean = F.transform("labels", lambda x: strip(F.replace(x, F.lit("*"), F.lit(""))))
+    checked = F.col("labels") if compat else clean
     valid = F.coalesce(F.col("sub_categories"), F.array().cast("array<string>"))
+    c1, c2, c3 = F.get(checked, 0), F.get(checked, 1), F.get(checked, 2)
+    ok1 = F.coalesce(F.array_contains(valid, c1), F.lit(False))
+    ok2 = F.coalesce(F.array_contains(valid, c2), F.lit(False))
+    ok3 = F.coalesce(F.array_contains(valid, c3), F.lit(False))
     l1, l2, l3 = F.get(clean, 0), F.get(clean, 1), F.get(clean, 2)
-    ok1 = F.coalesce(F.array_contains(valid, l1), F.lit(False))
-    ok2 = F.coalesce(F.array_contains(valid, l2), F.lit(False))
-    ok3 = F.coalesce(F.array_contains(valid, l3), F.lit(False))
     reason = (F.when(content_parts(F.col("content")) <= MIN_CONTENT_PARTS, F.lit("short content"))
               .when(~ok1, F.lit("invalid first sub-category")))
+    if compat:
+        n_labels = F.size("labels")
+        odd_scores = F.size(F.split(F.col("score_text"), "###", -1)) % 2 == 1
+        reason = (reason.when((n_labels < 2) | (ok2 & (n_labels < 3)), F.lit("too few sub-categories"))
+                  .when(odd_scores, F.lit("odd score list")))
     return rows.select(
         "code", "created_at", "content", F.lit(PHOTO_TYPE).alias("type"),
         l1.alias("subcate1"), F.when(ok2, l2).alias("subcate2"), F.when(ok2 & ok3, l3).alias("subcate3"),
-        score_map(F.col("score_text")).alias("sub_score"), F.col("input_token").cast("int"),
-        F.col("output_token").cast("int"), "category", reason.alias("reason"), reason.isNull().alias("accepted"))
+        F.coalesce(score_map(F.col("score_text"), compat), F.create_map().cast(SCORE_MAP)).alias("sub_score"),
+        F.col("input_token").cast("int"), F.col("output_token").cast("int"), "category",
+        reason.alias("reason"), reason.isNull().alias("accepted"))
 
 
 def accepted_photos(completions: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -314,3 +314,23 @@ def test_route_outcomes_and_taxonomy_scan(spark, tmp_path):
     lists = {r.category: (r.category_pos, r.sub_categories, r.criteria)
              for r in taxonomy_lists(taxonomy_scan(spark, str(tmp_path))).collect()}
     assert lists == {"Cafe": (1, ["Espresso Bar", "Tea, Room"], ["Value"]), "Park": (2, ["Garden"], [])}
+
+
+def test_photo_verdict_default_and_compat(spark):
+    words = " ".join(["w"] * 101)
+    parsed = spark.createDataFrame([
+        ("star", dt.datetime(2024, 1, 1), words, ["*Espresso Bar*", "Garden", "Tea Room"], "A###7", 1, 2),
+        ("short", dt.datetime(2024, 1, 1), words, ["Espresso Bar", "Tea Room"], "A###7", 1, 2),
+        ("odd", dt.datetime(2024, 1, 1), words, ["Espresso Bar", "Garden"], "A###7###B", 1, 2)],
+        "code string, created_at timestamp_ntz, content string, labels array<string>, score_text string, "
+        "input_token int, output_token int")
+    cats = spark.createDataFrame([(c, "Cafe") for c in ("star", "short", "odd")], "code string, category string")
+    lists = spark.createDataFrame([("Cafe", ["Espresso Bar", "Tea Room"])],
+                                  "category string, sub_categories array<string>")
+    default = {r.code: (r.accepted, r.subcate1, r.subcate2, r.subcate3)
+               for r in ct.photo_verdict(parsed, cats, lists).collect()}
+    assert default == {"star": (True, "Espresso Bar", None, None), "short": (True, "Espresso Bar", "Tea Room", None),
+                       "odd": (True, "Espresso Bar", None, None)}
+    compat = {r.code: (r.accepted, r.reason) for r in ct.photo_verdict(parsed, cats, lists, compat=True).collect()}
+    assert compat == {"star": (False, "invalid first sub-category"), "short": (False, "too few sub-categories"),
+                      "odd": (False, "odd score list")}
