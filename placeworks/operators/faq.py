@@ -46,11 +46,13 @@ def faq_tag(pairs: DataFrame, blocks: DataFrame, compat: bool = False) -> DataFr
     """
     thread_time = blocks.groupBy("thread_id").agg(F.min("fetched_at").alias("_t"))
     if compat:
-        rows = pairs.join(thread_time, "thread_id", "left")
-        rn = F.row_number().over(Window.partitionBy("code").orderBy("_t", "thread_id", "pos"))
-        rows = rows.withColumn("_rn", rn)
-        rows = rows.withColumn("_q", F.max("_rn").over(Window.partitionBy("code", "question")))
-        tagged = rows.withColumn("_a", F.row_number().over(Window.partitionBy("code", "_q").orderBy("_rn")))
+        rows = _number_answers(pairs.join(thread_time, "thread_id", "left"), ["code"]) \
+            .withColumnRenamed("_a", "_rn")
+        last = rows.groupBy("code", "question").agg(F.max("_rn").alias("_q")) \
+            .select(F.col("code").alias("_lc"), F.col("question").alias("_lq"), "_q")
+        rows = rows.join(last, (F.col("code") == F.col("_lc")) & F.col("question").eqNullSafe(F.col("_lq"))) \
+            .drop("_lc", "_lq")
+        tagged = _number_answers(rows, ["code", "_q"])
     else:
         threads = pairs.select("code", "thread_id", "question").distinct().join(thread_time, "thread_id", "left")
         first_seen = threads.groupBy("code", "question").agg(F.min(F.struct("_t", "thread_id")).alias("_first"))
@@ -60,14 +62,29 @@ def faq_tag(pairs: DataFrame, blocks: DataFrame, compat: bool = False) -> DataFr
         tagged = pairs.join(thread_time, "thread_id", "left")
         tagged = tagged.join(numbered, (tagged["code"] == numbered["_c"])
                              & tagged["question"].eqNullSafe(numbered["_qt"]), "left").drop("_c", "_qt")
-        w = Window.partitionBy("code", "_q").orderBy("_t", "thread_id", "pos")
-        tagged = tagged.withColumn("_a", F.row_number().over(w))
+        tagged = _number_answers(tagged, ["code", "_q"])
     qtag = F.concat(F.lit("Q"), F.col("_q").cast("string"))
     return tagged.select("code", "thread_id", "pos", qtag.alias("question_tag"),
                          F.concat(qtag, F.lit(".A"), F.col("_a").cast("string")).alias("answer_tag"),
                          "question", "answer")
 
 
+def _number_answers(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Number rows 1, 2, ... within ``group`` in (thread time, thread, pos) order.
+
+    Numbers are built from per-thread counts: a window over each group's
+    threads (one row per thread) gives every thread its offset, and a window
+    over each thread's own answers gives the rank inside it.  No task has to
+    sort all answers of a group at once, however many threads it holds.
+    """
+    threads = rows.groupBy(*group, "_t", "thread_id").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_t", "thread_id").rowsBetween(Window.unboundedPreceding, -1)
+    threads = threads.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = F.row_number().over(Window.partitionBy(*group, "thread_id").orderBy("pos"))
+    ranked = rows.withColumn("_in", within).join(threads, [*group, "_t", "thread_id"])
+    return ranked.withColumn("_a", (F.col("_off") + F.col("_in")).cast("int")).drop("_off", "_in")
+
+
 def faq_long(tagged: DataFrame, compat: bool = False) -> DataFrame:
     """Stack one Question row per tag (one per answer with ``compat``) and one Answer row per
     answer, likes ''."""

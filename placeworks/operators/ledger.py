@@ -8,7 +8,7 @@ the same input does nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.operators.keys import valid_key_filter
@@ -40,16 +40,22 @@ def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     """Latest outcome per (stage, key), with the number of attempts.
 
     Ties on ``written_at`` go to success, then the greatest run id, then the
-    smallest reason (NULL first).
+    smallest reason (NULL first).  The pick is one aggregate: the minimum of a
+    struct whose fields order rows exactly that way, so a key written many
+    times is reduced map-side before the shuffle.
     """
     rows = ledger.filter(F.col("key").isNotNull())
-    w = Window.partitionBy("stage", "key")
-    ranked = rows.withColumn("attempts", F.count(F.lit(1)).over(w)).withColumn(
-        "_rn", F.row_number().over(w.orderBy(
-            F.col("written_at").desc(), (F.col("status") == "success").desc_nulls_last(),
-            F.col("run_id").desc(), F.col("reason").asc_nulls_first())))
-    return ranked.filter("_rn = 1").select("stage", "key", "status", "reason", "run_id",
-                                           "written_at", F.col("attempts").cast("bigint"))
+    order = F.struct(
+        (-F.unix_micros(F.col("written_at").cast("timestamp"))).alias("w"),
+        F.when(F.col("status") == "success", 0).otherwise(1).alias("s"),
+        (-F.col("run_id")).alias("r"),
+        F.col("reason").isNotNull().alias("n"),
+        F.col("reason").alias("x"),
+        F.col("status").alias("status"), F.col("reason").alias("reason"), F.col("run_id").alias("run_id"),
+        F.col("written_at").alias("written_at"))
+    picked = rows.groupBy("stage", "key").agg(F.min(order).alias("_p"), F.count(F.lit(1)).alias("attempts"))
+    return picked.select("stage", "key", "_p.status", "_p.reason", "_p.run_id", "_p.written_at",
+                         F.col("attempts").cast("bigint"))
 
 
 def stage_progress(sources: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:
