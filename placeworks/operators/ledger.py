@@ -78,8 +78,12 @@ def stage_progress(sources: dict[str, DataFrame], ledger: DataFrame) -> DataFram
                                          F.count_if(F.col("_key").isNull()).alias("pending"))
     failed = ledger.filter(F.col("status") == "failed").groupBy("stage") \
         .agg(F.count(F.lit(1)).alias("failed_rows"))
-    return counts.join(failed, "stage", "left").select(
-        "stage", F.col("total").cast("bigint"),
-        (F.col("total") - F.col("pending")).cast("bigint").alias("skipped"),
-        F.col("pending").cast("bigint"),
-        F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint").alias("failed_rows"))
+    # Every stage gets a row, also one whose source holds no valid code.
+    stages = ledger.sparkSession.createDataFrame([(s,) for s in sources], "stage string")
+    zero = F.lit(0).cast("bigint")
+    out = stages.join(counts, "stage", "left").join(failed, "stage", "left")
+    total = F.coalesce(F.col("total"), zero)
+    pending = F.coalesce(F.col("pending"), zero)
+    return out.select("stage", total.cast("bigint").alias("total"), (total - pending).cast("bigint").alias("skipped"),
+                      pending.cast("bigint").alias("pending"),
+                      F.coalesce(F.col("failed_rows"), zero).cast("bigint").alias("failed_rows"))

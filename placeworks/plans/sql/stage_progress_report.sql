@@ -15,6 +15,10 @@ done AS (
 counts AS (
   SELECT k.stage, count(*) AS total, count(*) FILTER (WHERE d.key IS NULL) AS pending
   FROM keys k LEFT JOIN done d ON d.stage = k.stage AND d.key = k.code GROUP BY k.stage),
-failed AS (SELECT stage, count(*) AS n FROM run_ledger WHERE status = 'failed' GROUP BY stage)
-SELECT c.stage, c.total, c.total - c.pending AS skipped, c.pending, coalesce(f.n, 0) AS failed_rows
-FROM counts c LEFT JOIN failed f ON f.stage = c.stage
+failed AS (SELECT stage, count(*) AS n FROM run_ledger WHERE status = 'failed' GROUP BY stage),
+stages AS (
+  SELECT unnest(['profile', 'gallery', 'reviews', 'features', 'faq', 'geocode', 'overview', 'photo_copy',
+                 'menu_copy']) AS stage)
+SELECT s.stage, coalesce(c.total, 0) AS total, coalesce(c.total - c.pending, 0) AS skipped,
+       coalesce(c.pending, 0) AS pending, coalesce(f.n, 0) AS failed_rows
+FROM stages s LEFT JOIN counts c ON c.stage = s.stage LEFT JOIN failed f ON f.stage = s.stage
