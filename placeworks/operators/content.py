@@ -99,8 +99,8 @@ SCORE_MAP = "map<string,double>"
 def score_map(score_text: Column, compat: bool = False) -> Column:
     """'A###7.5###B###n/a###A###8' -> {A: 8.0}: pairs of name and number, the last readable score wins.
 
-    With ``compat`` names are not trimmed and an odd token count gives NULL
-    (the original job failed on such rows and dropped them).
+    With ``compat`` names are not trimmed and an odd token count gives NULL,
+    so such rows are dropped, matching previously published tables.
     """
     tokens = F.split(score_text, "###", -1)
     n = F.size(tokens)
@@ -203,7 +203,7 @@ def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame, co
     sub-category cascade (first label required, later ones NULL once one is invalid).
 
     Labels have '*' removed and are trimmed before they are checked.  With
-    ``compat`` the original job's rules apply instead: labels are checked with
+    ``compat`` the rules of previously published tables apply: labels are checked with
     their '*' still on, a cascade that runs past the last label or an odd score
     list rejects the row, and score names are not trimmed.
     """

@@ -42,7 +42,7 @@ def faq_tag(pairs: DataFrame, blocks: DataFrame, compat: bool = False) -> DataFr
     fetched_at then thread_id); answers A1, A2, ... per tag in thread order then pos.
 
     With ``compat`` a question takes the number of its *last* row in that
-    order ('a, a, b' gives Q2, Q2, Q3), as the original spreadsheet job did.
+    order ('a, a, b' gives Q2, Q2, Q3), matching previously published tables.
     """
     thread_time = blocks.groupBy("thread_id").agg(F.min("fetched_at").alias("_t"))
     if compat:

@@ -90,7 +90,7 @@ def _range(day: Column, r: Column, compat: bool = False) -> Column:
     marks = F.regexp_extract_all(r, F.lit(_MARKER), 1)
     t0, t1 = F.get(times, 0), F.get(times, 1)
     ot = F.coalesce(F.get(marks, 0), F.lit("AM"))
-    # A lone marker belongs to both ends; the original job gave it to the opening time only.
+    # A lone marker belongs to both ends; with compat it goes to the opening time only.
     ct = F.coalesce(F.get(marks, 1), F.lit("AM")) if compat else \
         F.coalesce(F.get(marks, 1), F.get(marks, 0), F.lit("AM"))
     ok = (F.size(times) == 2) & _valid_12(t0) & _valid_12(t1)
@@ -100,7 +100,7 @@ def _range(day: Column, r: Column, compat: bool = False) -> Column:
 def hours_ranges(hours: Column, compat: bool = False) -> Column:
     """All (day, opening, closing) ranges of one weekly hours text, as an array of structs.
 
-    With ``compat`` the original job's rules apply: a lone AM/PM marker goes to
+    With ``compat`` the rules of previously published tables apply: a lone AM/PM marker goes to
     the opening time (closing AM), and a day part with characters other than
     letters, spaces and parentheses (a note with an apostrophe) loses that day.
     """

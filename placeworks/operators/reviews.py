@@ -260,7 +260,7 @@ def review_feed_layout(latest: DataFrame, cap: int = 100, compat: bool = False)
     """Seven-column review layout: first ``cap`` reviews per place, empty texts dropped after the cap.
 
     ``translated`` is the review's translation; with ``compat`` it is the owner
-    reply's translation, as the original export wrote it.
+    reply's translation, matching previously published tables.
     """
     first = top_n(latest, cap, [F.col("page_no").asc(), F.col("pos").asc(), F.col("review_id").asc()])
     kept = first.filter(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
