@@ -80,13 +80,20 @@ def test_featured_reviews_extract_matches_json_reading(spark, sf001):
         items = _path(p, 175, 9, 0, 0) if isinstance(p, list) else None
         for i, item in enumerate(items if isinstance(items, list) else []):
             r = _path(item, 0)
+            o = _path(r, 3)
             guide = _str(_path(r, 1, 4, 0, 12, 0))
-            expected.append((c["capture_id"], i, _str(_path(r, 0)), _int(_path(r, 2, 0, 0)),
-                             _str(_path(r, 2, 15, 0, 0)),
-                             _ts(_path(r, 1, 2) if _path(r, 1, 2) is not None else _path(r, 1, 3)),
-                             guide is not None and "local " in guide.lower()))
-    got = [(r.capture_id, r.pos, r.review_id, r.rating, r.review_text, r.published_at_date, r.is_local_guide)
-           for r in captures.featured_reviews_extract(spark, sf001).collect()]
+            photos = _path(r, 2, 2)
+            photo_urls = [_str(_path(ph, 1, 6, 0)) for ph in (photos if isinstance(photos, list) else [])]
+            expected.append((
+                c["capture_id"], _str(_path(p, 78)), i, _str(_path(r, 0)), _int(_path(r, 2, 0, 0)),
+                _str(_path(r, 2, 15, 0, 0)), _str(_path(r, 2, 15, 1, 0)), _str(_path(r, 1, 6)),
+                _ts(_path(r, 1, 2) if _path(r, 1, 2) is not None else _path(r, 1, 3)),
+                _str(_path(o, 14, 0, 0)), _str(_path(o, 14, 1, 0)),
+                _str(_path(o, 3)) if _path(o, 3) is not None else _str(_path(o, 4)),
+                _ts(_path(o, 1) if _path(o, 1) is not None else _path(o, 2)),
+                _int(_path(r, 4, 1)), _int(_path(r, 1, 4, 0, 1)), _int(_path(r, 1, 4, 0, 2)),
+                guide is not None and "local " in guide.lower(), [u for u in photo_urls if u is not None]))
+    got = [tuple(r) for r in captures.featured_reviews_extract(spark, sf001).collect()]
     assert len(got) == len(expected) > 0
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
