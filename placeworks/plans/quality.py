@@ -78,7 +78,7 @@ def review_category_classify(spark: SparkSession, data_dir: str, features: int =
     tokenizer = RegexTokenizer(inputCol="content", outputCol="_tokens", pattern="\\W+", minTokenLength=2)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred", maxIter=30,
+    lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred", maxIter=15,
                             regParam=0.01, elasticNetParam=0.0, family="multinomial")
     if train.limit(1).count() == 0:
         fallback = categories[0] if categories else None
