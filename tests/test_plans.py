@@ -60,3 +60,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_top_n_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(reviews.reviews_top_n(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", sorted(PURE_JOBS))
+def test_no_window_without_partitioning(spark, sf001, name):
+    plan = PURE_JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # A window spec whose first element is an ordering has no PARTITION BY: all rows in one task.
+    assert not re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC) NULLS", plan)
