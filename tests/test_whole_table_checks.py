@@ -301,3 +301,54 @@ def test_place_duplicate_clusters_match_union_find(spark, sf001):
     got = {r.place_id: (r.cluster_id, r.cluster_size) for r in quality.place_duplicate_clusters(spark, sf001).collect()}
     assert got == expected
     assert any(size > 1 for _, size in expected.values())
+
+
+def _feed_clean(text):
+    if text is None:
+        return None
+    t = "".join(" " if ch.isspace() else ch for ch in text)
+    return t.replace("'", "").replace('"', "").strip()
+
+
+def test_review_text_clean_feed_mode(spark, sf001):
+    expected = sorted(((r["review_id"], _feed_clean(r["review_text"])) for r in _rows(sf001, "review_feed")),
+                      key=repr)
+    got = sorted(((r.review_id, r.text_clean) for r in reviews.review_text_clean(spark, sf001, "feed").collect()),
+                 key=repr)
+    assert got == expected
+
+
+def test_compact_text_drops_stop_words_and_keeps_negations(spark, sf001):
+    rows = reviews.review_text_compact(spark, sf001).collect()
+    assert rows
+    words = {w for r in rows if r.text_compact is not None for w in r.text_compact.split(" ") if w}
+    assert not words & {"the", "and", "was", "is"}
+    assert all(w == w.lower() and w.isascii() for w in words)
+    df = spark.createDataFrame([("r", dt.datetime(2024, 1, 1), "The food was NOT good, and never cheap.")],
+                               "review_id string, fetched_at timestamp_ntz, review_text string")
+    from placeworks.operators.reviews import review_text_compact
+    assert review_text_compact(df).first().text_compact == "food not good , never cheap ."
+
+
+def test_names_english_through_a_translator(spark):
+    import pandas as pd
+    from placeworks.operators import profiles as pf
+    from placeworks.plans.profiles import names_english_from
+    df = spark.createDataFrame([("c1", dt.datetime(2024, 1, 1), "寿司バー"), ("c2", dt.datetime(2024, 1, 1), "Cafe Uno")],
+                               "code string, fetched_at timestamp_ntz, orignalname string")
+
+    def translate(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: "Sushi (Sushi) Bar 寿司" if n == "寿司バー" else n)
+
+    got = {r.code: r.englishname for r in names_english_from(pf.names_clean(df), translate).collect()}
+    assert got == {"c1": "Sushi Bar", "c2": None}
+
+
+def test_batch_generate_one_completion_per_prompt(spark, sf001):
+    gen = content.batch_generate(spark, sf001)
+    prompts = content.prompt_build(spark, sf001)
+    assert gen.count() == prompts.count() > 0
+    keys = {(r.code, r.kind) for r in gen.collect()}
+    assert keys == {(r.code, r.kind) for r in prompts.collect()}
+    overview = {r.code: r.response for r in gen.filter("kind = 'overview'").collect()}
+    assert all("Brand Category:" in v for v in overview.values())
