@@ -182,7 +182,9 @@ def top_n(df: DataFrame, n: int, order: list[Column], part: str = "code") -> Dat
 def reviews_top_n(reviews: DataFrame, n: int = 100, sort: str = "relevance") -> DataFrame:
     if sort not in SORT_MODES:
         raise ValueError(f"unknown review sort {sort!r}; expected one of {SORT_MODES}")
-    latest = latest_reviews(reviews, ["page_no", "pos", "rating_label", "relative_date", "lang"])
+    needs = {"relevance": [], "newest": ["relative_date", "lang"], "highest": ["rating_label"],
+             "lowest": ["rating_label"]}[sort]
+    latest = latest_reviews(reviews, ["page_no", "pos", *needs])
     ties = [F.col("page_no").asc(), F.col("pos").asc(), F.col("review_id").asc()]
     if sort == "relevance":
         order = ties
