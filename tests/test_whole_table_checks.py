@@ -352,3 +352,26 @@ def test_batch_generate_one_completion_per_prompt(spark, sf001):
     assert keys == {(r.code, r.kind) for r in prompts.collect()}
     overview = {r.code: r.response for r in gen.filter("kind = 'overview'").collect()}
     assert all("Brand Category:" in v for v in overview.values())
+
+
+def _rating(label):
+    m = re.search(r"(\d+(?:[.,]\d+)?)", label or "")
+    return float(m.group(1).replace(",", ".")) if m else 0.0
+
+
+def test_reviews_top_n_by_rating(spark, sf001):
+    latest = {}
+    for r in _rows(sf001, "review_feed"):
+        k = (r["code"], r["review_id"])
+        if k not in latest or r["fetched_at"] > latest[k]["fetched_at"]:
+            latest[k] = r
+    by_code = {}
+    for (code, rid), r in latest.items():
+        by_code.setdefault(code, []).append(r)
+    for mode, sign in (("highest", -1), ("lowest", 1)):
+        expected = set()
+        for code, rows in by_code.items():
+            rows.sort(key=lambda r: (sign * _rating(r["rating_label"]), r["page_no"], r["pos"], r["review_id"]))
+            expected |= {(code, i + 1, r["review_id"]) for i, r in enumerate(rows[:20])}
+        got = {(r.code, r.rank, r.review_id) for r in reviews.reviews_top_n(spark, sf001, 20, mode).collect()}
+        assert got == expected
