@@ -56,6 +56,11 @@ def bounded_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
     return sorted(v for v in values if v is not None)
 
 
+def unique_completions(completions: DataFrame) -> DataFrame:
+    """Completions with exact copies collapsed (copies share code, created_at and kind)."""
+    return completions.dropDuplicates(["code", "created_at", "kind"])
+
+
 def _split_items(text: Column, sep: str) -> Column:
     parts = F.transform(F.split(text, sep, -1), strip)
     return F.filter(parts, lambda p: p != "")
@@ -64,7 +69,7 @@ def _split_items(text: Column, sep: str) -> Column:
 def overview_parse(completions: DataFrame) -> DataFrame:
     """Page content, category, pros and cons of overview completions that hold all markers."""
     r = F.col("response")
-    rows = completions.filter((F.col("kind") == "overview") & r.isNotNull() & r.contains(CATEGORY_MARK)
+    rows = unique_completions(completions).filter((F.col("kind") == "overview") & r.isNotNull() & r.contains(CATEGORY_MARK)
                               & r.contains(PROS_MARK) & r.contains(CONS_MARK))
     before = strip(F.substring_index(r, CATEGORY_MARK, 1))
     content = F.replace(strip(F.replace(before, F.lit(OVERVIEW_CONTENT), F.lit(""))), F.lit("\n"), F.lit(" "))
@@ -81,7 +86,7 @@ def overview_parse(completions: DataFrame) -> DataFrame:
 def photo_parse(completions: DataFrame) -> DataFrame:
     """Content, proposed sub-category labels and raw score text of photo completions."""
     r = F.col("response")
-    rows = completions.filter((F.col("kind") == "photo") & r.isNotNull() & r.contains(SUBCATEGORY_MARK)
+    rows = unique_completions(completions).filter((F.col("kind") == "photo") & r.isNotNull() & r.contains(SUBCATEGORY_MARK)
                               & r.contains(SCORE_MARK))
     before = strip(F.substring_index(r, SUBCATEGORY_MARK, 1))
     content = F.replace(strip(F.replace(before, F.lit(PHOTO_CONTENT), F.lit(""))), F.lit("\n"), F.lit(" "))

@@ -24,12 +24,18 @@ def clean_faq_text(c: Column) -> Column:
     return F.when(text == "And", F.lit("")).otherwise(text)
 
 
+def unique_blocks(blocks: DataFrame) -> DataFrame:
+    """FAQ blocks with exact copies collapsed (copies share thread_id and pos)."""
+    return blocks.dropDuplicates(["thread_id", "pos"])
+
+
 def faq_text_clean(blocks: DataFrame) -> DataFrame:
-    return blocks.select("code", "thread_id", "pos", clean_faq_text(F.col("text")).alias("text"))
+    return unique_blocks(blocks).select("code", "thread_id", "pos", clean_faq_text(F.col("text")).alias("text"))
 
 
 def faq_pairs(blocks: DataFrame) -> DataFrame:
     """One row per answer block with its thread's question (pos 0), texts as given."""
+    blocks = unique_blocks(blocks)
     questions = blocks.filter(F.col("pos") == 0).groupBy("thread_id") \
         .agg(F.min(F.col("text")).alias("question"))
     answers = blocks.filter(F.col("pos") > 0)

@@ -7,7 +7,7 @@ SELECT code, created_at,
           'Brand Criteria Score:', 1), '^\s+|\s+$', '', 'g'), '###'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g'))
     AS labels,
   regexp_replace(substr(response, strpos(response, 'Brand Criteria Score:') + 21), '^\s+|\s+$', '', 'g') AS score_text
-FROM completions
+FROM (SELECT DISTINCT ON (code, created_at, kind) * FROM completions)
 WHERE kind = 'photo' AND response IS NOT NULL AND contains(response, 'Brand Sub-Category:')
   AND contains(response, 'Brand Criteria Score:')
 ),

@@ -1,7 +1,7 @@
 -- Long FAQ table: one Question row per tag and one Answer row per answer, likes ''.
 WITH tagged AS (
 WITH b AS (
-  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM faq_blocks WHERE length(code) = 36),
+  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks) WHERE length(code) = 36),
 c AS (
   SELECT code, thread_id, pos, fetched_at,
          regexp_replace(CASE WHEN contains(t, '(Translated) ')

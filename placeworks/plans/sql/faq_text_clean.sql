@@ -1,5 +1,5 @@
 -- FAQ texts: translated part kept, quotes, commas and control breaks deleted, a bare 'And' emptied.
-WITH b AS (SELECT code, thread_id, pos, coalesce(text, '') AS t FROM faq_blocks),
+WITH b AS (SELECT code, thread_id, pos, coalesce(text, '') AS t FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks)),
 c AS (
   SELECT code, thread_id, pos,
          CASE WHEN contains(t, '(Translated) ') THEN replace(split_part(t, '(Original)', 1), '(Translated) ', '')

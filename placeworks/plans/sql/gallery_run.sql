@@ -1,6 +1,6 @@
 -- Published gallery: MAIN + up to 29 IMAGE from general photos, up to 30 MENU photos.
 WITH latest AS (
-  SELECT t.* FROM photo_tiles t
+  SELECT DISTINCT ON (t.code, t.tab, t.pos) t.* FROM photo_tiles t
   JOIN (SELECT code, max(fetched_at) AS m FROM photo_tiles GROUP BY code) x ON t.code = x.code AND t.fetched_at = x.m),
 u AS (
   SELECT code, tab, pos, CASE WHEN strpos(style, 'url("') > 0 THEN substr(style, strpos(style, 'url("') + 5) END AS after

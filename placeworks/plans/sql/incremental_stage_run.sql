@@ -13,7 +13,7 @@ FROM latest WHERE item IS NOT NULL AND regexp_replace(item, '^\s+|\s+$', '', 'g'
 faq AS (
 WITH tagged AS (
 WITH b AS (
-  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM faq_blocks WHERE length(code) = 36),
+  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks) WHERE length(code) = 36),
 c AS (
   SELECT code, thread_id, pos, fetched_at,
          regexp_replace(CASE WHEN contains(t, '(Translated) ')
@@ -75,7 +75,7 @@ WHERE lv0_or <> 'N/A' OR lv1_or <> 'N/A' OR lv2_or <> 'N/A' OR lv3_or <> 'N/A' O
 ),
 src AS (
   SELECT DISTINCT 'features' AS stage, code FROM about_items WHERE length(code) = 36 UNION ALL
-  SELECT DISTINCT 'faq', code FROM faq_blocks WHERE length(code) = 36 UNION ALL
+  SELECT DISTINCT 'faq', code FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks) WHERE length(code) = 36 UNION ALL
   SELECT DISTINCT 'geocode', code FROM geo_components WHERE length(code) = 36),
 new AS (
   SELECT * FROM src s WHERE NOT EXISTS (

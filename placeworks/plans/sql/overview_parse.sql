@@ -1,6 +1,6 @@
 -- Content, category, pros and cons of overview completions holding all three markers.
 WITH r AS (
-  SELECT code, created_at, response FROM completions
+  SELECT code, created_at, response FROM (SELECT DISTINCT ON (code, created_at, kind) * FROM completions)
   WHERE kind = 'overview' AND response IS NOT NULL AND contains(response, 'Brand Category:')
     AND contains(response, 'Brand Advantage:') AND contains(response, 'Brand Disadvantage:')),
 p AS (

@@ -25,7 +25,7 @@ SELECT code, reason IS NULL AS passed, reason FROM g
 ),
 gallery AS (
 WITH latest AS (
-  SELECT t.* FROM photo_tiles t
+  SELECT DISTINCT ON (t.code, t.tab, t.pos) t.* FROM photo_tiles t
   JOIN (SELECT code, max(fetched_at) AS m FROM photo_tiles GROUP BY code) x ON t.code = x.code AND t.fetched_at = x.m),
 u AS (
   SELECT code, tab, pos, CASE WHEN strpos(style, 'url("') > 0 THEN substr(style, strpos(style, 'url("') + 5) END AS after
@@ -60,7 +60,7 @@ FROM mn m WHERE cnt >= 6 AND n <= 30 AND m.code IN (SELECT code FROM kept)
 faq AS (
 WITH tagged AS (
 WITH b AS (
-  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM faq_blocks WHERE length(code) = 36),
+  SELECT code, thread_id, pos, fetched_at, coalesce(text, '') AS t FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks) WHERE length(code) = 36),
 c AS (
   SELECT code, thread_id, pos, fetched_at,
          regexp_replace(CASE WHEN contains(t, '(Translated) ')

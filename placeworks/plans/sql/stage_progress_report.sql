@@ -4,7 +4,7 @@ WITH src AS (
   SELECT 'gallery', code FROM photo_tiles UNION ALL
   SELECT 'reviews', code FROM review_feed UNION ALL
   SELECT 'features', code FROM about_items UNION ALL
-  SELECT 'faq', code FROM faq_blocks UNION ALL
+  SELECT 'faq', code FROM (SELECT DISTINCT ON (thread_id, pos) * FROM faq_blocks) UNION ALL
   SELECT 'geocode', code FROM geo_components UNION ALL
   SELECT CASE kind WHEN 'overview' THEN 'overview' WHEN 'photo' THEN 'photo_copy' WHEN 'menu' THEN 'menu_copy' END, code
   FROM completions WHERE kind IN ('overview', 'photo', 'menu')),
