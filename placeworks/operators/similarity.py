@@ -1,17 +1,9 @@
-"""Near-copy reviews and linked-place clusters.
-
-Near copies: MinHash over word 3-shingles with LSH banding.  With ``bands``
+"""Near-copy texts: MinHash over word 3-shingles with LSH banding.  With ``bands``
 bands of ``rows`` hashes, a pair of Jaccard similarity s becomes a candidate
 with probability 1 - (1 - s^rows)^bands; the defaults (10 x 4) catch pairs at
 0.9 with probability > 0.9999 while pairs of unrelated texts almost never
 collide.  Every candidate is then scored with its exact Jaccard index, so no
 reported pair is below the threshold.
-
-Clusters: connected components by iterated minimum-label propagation over a
-bipartite place <-> token (website host, phone) graph.  Each round is two
-aggregations and two joins; labels are cached between rounds and lineage is
-cut with a checkpoint in the shared checkpoint folder every few rounds, so a
-lost executor replays at most that many rounds.
 """
 
 from __future__ import annotations
@@ -20,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.functions.text import WS
-from placeworks.session import cut_lineage
 
 
 def shingle_sets(docs: DataFrame, text_col: str = "review_text", min_words: int = 10, k: int = 3) -> DataFrame:
@@ -65,33 +56,3 @@ def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.7, bands: int
     scored = cand.join(sa, "doc_a").join(sb, "doc_b").select(
         "doc_a", "doc_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 50, checkpoint_every: int = 4) -> DataFrame:
-    """Components of a bipartite graph given as (node, token) edges.
-
-    Returns (node, label) where label is the smallest node id in the
-    component.  Tokens shared by many nodes (a chain's website) are handled
-    by aggregation, never by pairing their nodes.  Labels are cached between
-    rounds and checkpointed every ``checkpoint_every`` rounds, which bounds
-    the lineage a lost executor has to replay.
-    """
-    edges = edges.select("node", "token").distinct().persist()
-    labels = edges.groupBy("node").agg(F.min("node").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        token_min = edges.join(labels, "node").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(token_min, "token").groupBy("node").agg(F.min("tlabel").alias("nlabel"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("_changed"))
-        updated = cut_lineage(updated) if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels

@@ -15,6 +15,7 @@ from placeworks.operators import content as ct
 from placeworks.operators import profiles as pf
 from placeworks.operators import reviews as rv
 from placeworks.operators import similarity as sim
+from placeworks.operators.graph import connected_components
 from placeworks.operators.keys import valid_key_filter
 from placeworks.plans.places import faq_table, gallery_images, geocode_locations
 from placeworks.session import work_root
@@ -47,14 +48,13 @@ def place_link_edges(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def place_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of places linked, directly or through others, by a website host or contact phone."""
-    work_root(spark)
-    edges, nodes = place_link_edges(Tables(spark, data_dir).page_captures)
-    # Every node also links to a private token, so places without links become singletons.
-    own = nodes.select("node", F.concat(F.lit("self:"), F.col("node")).alias("token"))
-    labels = sim.connected_components(edges.unionByName(own))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("place_id"), F.col("label").alias("cluster_id"),
-                                              "cluster_size")
+    edges, places = place_link_edges(Tables(spark, data_dir).page_captures)
+    # Hosts and phones are nodes as well; U+FFFF puts them behind every place, so a root is a place.
+    roots = connected_components(edges.select("node", F.concat(F.lit("\uffff"), "token").alias("token")))
+    clusters = places.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "root").select(F.col("node").alias("place_id"), F.col("root").alias("cluster_id"),
+                                               "cluster_size")
 
 
 def holdout(code_col: str = "code", percent: int = 20) -> F.Column:

@@ -2,14 +2,13 @@
 
 Jobs that persist intermediate results (run outputs, ledgers, streaming
 checkpoints) write below the folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session; only a
-local-mode session without one gets a fresh private folder, so that tests
-and single-machine runs work without configuration.
+``spark.checkpoint.dir``.  The setting is read from the session; a session
+without one gets a fresh private folder, so that tests and single-machine
+runs work without configuration.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,38 +39,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only in local mode."""
+    """The shared work folder: ``spark.checkpoint.dir``, or a fresh private folder where it is unset.
+
+    Every executor must reach the folder, so a cluster has to name one.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="placeworks-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="placeworks-"))
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run below the shared work folder."""
-    root = work_root(spark)
-    path = f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh folder for one job run; whatever writes there first creates it."""
+    return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet table at ``path`` and read it back.
+
+    Later steps read the table instead of repeating its plan, also after an executor is lost.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -56,34 +56,6 @@ def test_near_duplicates_against_brute_force(spark):
     assert high and sum(p in got for p in high) >= 0.95 * len(high)
 
 
-def test_connected_components_against_union_find(spark):
-    rng = random.Random(3)
-    edges = [(f"p{rng.randint(0, 60):03d}", f"t{rng.randint(0, 45)}") for _ in range(70)]
-    nodes = sorted({n for n, _ in edges} | {f"p{i:03d}" for i in range(61)})
-    edges += [(n, "self:" + n) for n in nodes]
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-    by_token = {}
-    for n, t in edges:
-        by_token.setdefault(t, []).append(n)
-    for members in by_token.values():
-        for m in members[1:]:
-            a, b = find(members[0]), find(m)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = {}
-    for n in nodes:
-        groups.setdefault(find(n), []).append(n)
-    expected = {n: min(g) for g in groups.values() for n in g}
-    df = spark.createDataFrame(edges, "node string, token string")
-    got = {r.node: r.label for r in sim.connected_components(df).collect()}
-    assert got == expected
-
-
 def test_reviewer_estimate_is_exact_below_one_hundred(spark):
     rows = [("a", f"r{i}", f"u{i % 40}") for i in range(90)] + [("b", f"s{i}", None) for i in range(5)] + \
            [("c", f"x{i}", f"v{i}") for i in range(3000)]
