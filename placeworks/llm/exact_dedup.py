@@ -49,7 +49,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         groups = cut.groupBy("group", "head", "ended").agg(
             F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row")).alias("last"))
         groups = stored(groups.filter("group_size > 1"), f"{run_dir}/groups_{depth}")
-        split = stored(cut.join(groups, ["group", "head", "ended"]).select(
+        # Always a merge join: the groups grow with the texts, so a broadcast would only suit small inputs.
+        split = stored(cut.join(groups.hint("merge"), ["group", "head", "ended"]).select(
             "row", "doc_id", F.col("last.row").alias("group"), F.col("last.doc_id").alias("keep_id"), "group_size",
             "ended", F.expr(f"substring(rest, {width + 1})").alias("rest")), f"{run_dir}/split_{depth}")
         found = found.unionByName(split.filter("ended").select(
