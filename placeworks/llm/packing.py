@@ -19,39 +19,46 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeworks.llm.tokens import WordEncoder, document_ids, shared_encoder
+from placeworks.llm.tokens import WordEncoder, document_ids, id_bytes, shared_encoder
 from placeworks.session import new_run_dir, stored
 
 WINDOW = 2048
 SHARD_DOCUMENTS = 512
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
-_SKETCH = np.random.Generator(np.random.PCG64(5)).permuted(np.tile(np.arange(1 << 16, dtype=np.int32), (2, 1)), axis=1)
+_SKETCH = np.random.Generator(np.random.PCG64(5)).integers(1 << 31, size=1 << 16, dtype=np.int32)
+_ROWS = 1000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], words: Broadcast[WordEncoder]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _tokenize(batches: Iterator[pa.RecordBatch], words: Broadcast[WordEncoder], width: int) -> Iterator[pa.RecordBatch]:
+    """Ids and sketch per document; behind them one row that counts the documents that hold each token."""
+    names = ["doc_id", "sketch", "ids", "counts"]
+    seen = np.zeros(words.value.tokenizer.get_vocab_size(), np.uint16)
+    held, total, documents = seen.copy(), np.zeros(len(seen), "<i8"), 0
+    for part in (batch.slice(at, _ROWS) for batch in batches for at in range(0, batch.num_rows, _ROWS)):
         arrays, sketches = [], []
-        for ids in document_ids(batch["text"], words.value):
-            first, second = (_SKETCH[:, ids & 0xFFFF]).min(axis=1).tolist()
-            arrays.append(ids.tobytes())
-            sketches.append(first << 16 | second)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "sketch": pa.array(sketches, pa.int64()),
-                                          "ids": pa.array(arrays, pa.binary())})
-
-
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: int) -> Iterator[pa.RecordBatch]:
-    total, seen = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
-    for batch in batches:
-        for data in batch["ids"]:
-            ids = np.frombuffer(data.as_buffer(), "<u4")
-            seen[ids] = True
-            total += seen
-            seen[ids] = False
+        for ids in document_ids(part["text"], words.value):
+            seen[ids] = 1
+            held += seen
+            seen[ids] = 0
+            arrays.append(ids.astype(f"<u{width}").tobytes())
+            sketches.append(int(_SKETCH[ids & 0xFFFF].min()))
+        documents += len(arrays)
+        if documents > (1 << 16) - 1 - _ROWS:
+            total, documents = total + held, 0
+            held[:] = 0
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sketches, pa.int64()), pa.array(arrays, pa.binary()),
+                                          pa.nulls(len(arrays), pa.binary())], names)
+    counts = pa.array([(total + held).astype("<i8").tobytes()], pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counts], names)
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(row.as_buffer(), "<i8") for batch in batches for row in batch["counts"])
     held = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"token": pa.array(held), "documents": pa.array(total[held])})
+    yield pa.RecordBatch.from_pydict({"token": pa.array(held), "documents": pa.array(np.atleast_1d(total)[held])})
 
 
 class Shard:
@@ -125,11 +132,12 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], idf: np.ndarray, mean: float, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], idf: np.ndarray, mean: float, width: int,
+          keep_ids: bool) -> Iterator[pa.RecordBatch]:
     packer, waiting = Packer(idf, mean, TaskContext.get().partitionId(), keep_ids), []
     for batch in batches:
         for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-            waiting.append((doc_id, np.frombuffer(data.as_py(), "<u4")))
+            waiting.append((doc_id, np.frombuffer(data.as_py(), f"<u{width}").astype("<u4")))
             if len(waiting) == SHARD_DOCUMENTS:
                 yield packer.add(waiting)
                 waiting = []
@@ -146,16 +154,17 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool
     the end id; rows that share an id are documents of their own; an empty table gives no piece.
     """
     words = shared_encoder(docs.sparkSession, tokenizer)
-    vocabulary = words.value.tokenizer.get_vocab_size()
+    vocabulary, width = words.value.tokenizer.get_vocab_size(), id_bytes(words.value)
     run_dir = new_run_dir(docs.sparkSession, "packing")
-    tokens = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda rows: _tokenize(rows, words), "doc_id long, sketch long, ids binary"), f"{run_dir}/tokens")
+    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        lambda b: _tokenize(b, words, width), "doc_id long, sketch long, ids binary, counts binary"), f"{run_dir}/tokens")
     # At most a row per entry of the vocabulary comes to the driver.
-    counts = tokens.select("ids").mapInArrow(lambda rows: _count(rows, vocabulary), "token long, documents long") \
+    counts = rows.filter("counts IS NOT NULL").select("counts").mapInArrow(_add_counts, "token long, documents long") \
         .groupBy("token").agg(F.sum("documents").alias("documents")).collect()
-    total, mean = tokens.agg(F.count(F.lit(1)), F.avg(F.octet_length("ids") / 4)).first()
+    tokens = rows.filter("ids IS NOT NULL").drop("counts")
+    total, mean = tokens.agg(F.count(F.lit(1)), F.avg(F.octet_length("ids") / width)).first()
     frequency = np.zeros(vocabulary)
     frequency[[r.token for r in counts]] = [r.documents for r in counts]
     idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
     near = tokens.repartitionByRange("sketch", "doc_id").sortWithinPartitions("sketch", "doc_id")
-    return near.mapInArrow(lambda rows: _pack(rows, idf, float(mean or 1), keep_ids), PIECES)
+    return near.mapInArrow(lambda b: _pack(b, idf, float(mean or 1), width, keep_ids), PIECES)

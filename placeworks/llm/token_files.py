@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeworks.llm.shared_files import create, open_file
-from placeworks.llm.tokens import WordEncoder, document_ids, shared_encoder
+from placeworks.llm.tokens import WordEncoder, document_ids, id_bytes, shared_encoder
 from placeworks.session import new_run_dir, stored
 
 MAGIC = b"TOKENS01"
@@ -41,11 +41,6 @@ SAMPLED_DOCUMENTS, SAMPLED_CHARS = 1000, 20_000
 _ROWS = 5000
 
 
-def id_bytes(words: WordEncoder) -> int:
-    """Bytes that hold any id of the tokenizer."""
-    return 2 if words.tokenizer.get_vocab_size() <= 1 << 16 else 4
-
-
 def train_dictionary(docs: DataFrame, words: WordEncoder) -> bytes:
     """Fit the shared dictionary on a bounded sample of documents, picked by a hash of their id."""
     every = max(1, docs.count() // SAMPLED_DOCUMENTS)

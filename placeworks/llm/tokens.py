@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 600_000
+KEPT_WORDS = 500_000
 END_ID = 1
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: str.split() takes these for white space, the tokenizer does not.
@@ -93,6 +93,11 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Wo
         return spark.sparkContext.broadcast(WordEncoder(f.read()))
 
 
+def id_bytes(words: WordEncoder) -> int:
+    """Bytes that hold any id of the tokenizer."""
+    return 2 if words.tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
 def document_ids(texts: pa.Array, words: WordEncoder) -> Iterator[np.ndarray]:
     """Each document's ids with the end id behind them."""
     for at in range(0, len(texts), _TEXTS):
