@@ -25,6 +25,11 @@ def place_array(inner: Column) -> Column:
     return F.try_variant_get(inner, "$[6]", "variant")
 
 
+def allow_repeated_keys(df: DataFrame) -> None:
+    """Let the session read JSON objects that repeat a key (the last value counts); they are valid JSON."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_parsed_state(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_outer`` (the parsed body) and ``_inner`` (the parsed state) to ``df``, parsing
     each JSON document exactly once.
@@ -33,6 +38,7 @@ def with_parsed_state(df: DataFrame, body: str = "body") -> DataFrame:
     once by the next step, so the optimizer keeps them as separate columns
     instead of inlining (and re-running) the parse into each use.
     """
+    allow_repeated_keys(df)
     keep = [c for c in df.columns]
     step1 = df.select(*keep, F.try_parse_json(F.col(body)).alias("_outer"))
     step2 = step1.select(*keep, "_outer", F.try_variant_get(F.col("_outer"), "$[3][6]", "variant").alias("_sv"))

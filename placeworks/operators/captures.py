@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.functions.dates import epoch_micros_to_ntz
-from placeworks.functions.state import is_json_string, place_array, with_parsed_state
+from placeworks.functions.state import allow_repeated_keys, is_json_string, place_array, with_parsed_state
 from placeworks.functions.urls import clean_website
 from placeworks.operators.keys import code_from_place_id, latest_by
 
@@ -232,6 +232,7 @@ CONTACT_COLUMNS = ["emails", "phones", *SOCIAL_LINKS]
 
 def contact_responses_classify(captures: DataFrame) -> DataFrame:
     """Each contact reply as data or a known error kind, with emails, phones and social links."""
+    allow_repeated_keys(captures)
     contacts = captures.filter(F.col("kind") == "contact")
     cols = _contact_status(F.col("status"), F.col("body"))
     return contacts.select("capture_id", F.col("ref").alias("place_id"), F.col("url").alias("website"),

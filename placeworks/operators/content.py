@@ -8,6 +8,7 @@ shuffle and left to AQE.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -40,22 +41,6 @@ GENERATION_PARAMS = {
     "menu": {"max_tokens": 300, "temperature": None, "top_p": None, "max_words": 500},
 }
 
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def bounded_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """Sorted distinct values of a dimension column, refusing one larger than ``max_rows``."""
-    values = [r[0] for r in df.select(column).distinct().limit(max_rows + 1).collect()]
-    if len(values) > max_rows:
-        raise ValueError(f"{column} has more than {max_rows} values; it is not a dimension list")
-    return sorted(v for v in values if v is not None)
-
-
 def unique_completions(completions: DataFrame) -> DataFrame:
     """Completions with exact copies collapsed (copies share code, created_at and kind)."""
     return completions.dropDuplicates(["code", "created_at", "kind"])
@@ -99,6 +84,7 @@ def photo_parse(completions: DataFrame) -> DataFrame:
 
 
 SCORE_MAP = "map<string,double>"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def score_map(score_text: Column, compat: bool = False) -> Column:
@@ -111,8 +97,9 @@ def score_map(score_text: Column, compat: bool = False) -> Column:
     n = F.size(tokens)
     idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < n))
     name = (lambda t: t) if compat else strip
+    number = lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double"))
     pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), name(F.get(tokens, i)).alias("k"),
-                                                 strip(F.get(tokens, i + 1)).try_cast("double").alias("v")))
+                                                 number(strip(F.get(tokens, i + 1))).alias("v")))
     readable = F.filter(pairs, lambda p: p["v"].isNotNull())
     last = F.filter(readable, lambda p: ~F.exists(readable, lambda q: (q["k"] == p["k"]) & (q["i"] > p["i"])))
     entries = F.transform(last, lambda p: F.struct(p["k"].alias("key"), p["v"].alias("value")))
@@ -165,7 +152,7 @@ def content_parts(c: Column) -> Column:
 
 def overview_verdict(parsed: DataFrame, categories: DataFrame) -> DataFrame:
     """Each parsed overview with ``accepted`` and the first failing ``reason``."""
-    cats = bounded_broadcast(categories.select(F.col("category").alias("_cat"), F.lit(True).alias("_known")))
+    cats = categories.select(F.col("category").alias("_cat"), F.lit(True).alias("_known"))
     joined = parsed.join(cats, parsed["category"] == cats["_cat"], "left")
     reason = (F.when(content_parts(F.col("content")) <= MIN_CONTENT_PARTS, F.lit("short content"))
               .when(F.col("_known").isNull(), F.lit("unknown category"))
@@ -194,7 +181,6 @@ def pros_cons_explode(accepted: DataFrame) -> DataFrame:
 
 
 def taxonomy_attach(accepted: DataFrame, lists: DataFrame) -> DataFrame:
-    lists = bounded_broadcast(lists)
     return accepted.select("code", "category").join(lists, "category").select(
         "code", "category", "sub_categories", "criteria")
 
@@ -212,7 +198,7 @@ def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame, co
     their '*' still on, a cascade that runs past the last label or an odd score
     list rejects the row, and score names are not trimmed.
     """
-    lists = bounded_broadcast(lists.select("category", "sub_categories"))
+    lists = lists.select("category", "sub_categories")
     rows = parsed.join(categories.select("code", "category"), "code").join(lists, "category", "left")
     clean = F.transform("labels", lambda x: strip(F.replace(x, F.lit("*"), F.lit(""))))
     checked = F.col("labels") if compat else clean
@@ -282,16 +268,15 @@ def prompt_build(kind: str, places: DataFrame, grouped: DataFrame, lists: DataFr
     choices = F.lit("")
     criteria = F.lit("")
     if kind == "overview" and categories is not None:
-        choices = F.lit(", ".join(bounded_values(categories, "category")))
+        choices = categories.select(F.array_join(F.array_sort(F.collect_set("category")), ", ")).scalar()
     if kind == "photo" and lists is not None:
-        rows = rows.join(bounded_broadcast(lists), "category")
+        rows = rows.join(lists, "category")
         choices = F.array_join("sub_categories", ", ")
         criteria = F.array_join("criteria", ", ")
-    text = F.lit(template)
-    for key, value in {"{name}": F.coalesce(F.col("name"), F.lit("")),
-                       "{address}": F.coalesce(F.col("address"), F.lit("")),
-                       "{reviews}": F.col("content"), "{choices}": choices, "{criteria}": criteria}.items():
-        text = F.replace(text, F.lit(key), value)
+    values = {"{name}": F.coalesce(F.col("name"), F.lit("")), "{address}": F.coalesce(F.col("address"), F.lit("")),
+              "{reviews}": F.col("content"), "{choices}": choices, "{criteria}": criteria}
+    # Joined from parts, so a placeholder within a review stays as it is.
+    text = F.concat(*[values.get(part, F.lit(part)) for part in re.split(r"(\{\w+\})", template)])
     return rows.select("code", F.lit(kind).alias("kind"), text.alias("prompt"))
 
 

@@ -36,7 +36,7 @@ def latest_photo_urls(tiles: DataFrame) -> DataFrame:
 
 
 def latest_capture(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(tiles of each code's greatest fetched_at, copies collapsed; one row per code with ``has_menu``).
+    """(tiles of each code's greatest fetched_at; one row per code with ``has_menu``).
 
     One aggregate finds each code's latest capture and whether that capture
     has any menu tile: the maximum of (fetched_at, is_menu) is the latest
@@ -49,8 +49,7 @@ def latest_capture(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = tiles.join(per_code.select(F.col("code").alias("_code"), "_latest"),
                         (tiles["code"] == F.col("_code")) & (tiles["fetched_at"] == F.col("_latest")),
                         "left_semi")
-    # Exact copies of a tile (same code, capture, tab and pos) are one tile.
-    return latest.dropDuplicates(["code", "tab", "pos"]), per_code.select("code", "has_menu")
+    return latest, per_code.select("code", "has_menu")
 
 
 def gallery_subtract(urls: DataFrame) -> DataFrame:
@@ -61,7 +60,8 @@ def gallery_subtract(urls: DataFrame) -> DataFrame:
     only when it is neither (an 'all' URL that is not owner's is general).
     """
     w = Window.partitionBy("code", "image")
-    flagged = urls.filter(F.col("tab").isin("all", "menu", "owner")).select(
+    # Exact copies of a tile (same code, capture, tab and pos) are one tile.
+    flagged = urls.dropDuplicates(["code", "tab", "pos"]).filter(F.col("tab").isin("all", "menu", "owner")).select(
         "code", "tab", "pos", "image",
         F.bool_or(F.col("tab") == "owner").over(w).alias("_owner"),
         F.bool_or(F.col("tab") == "all").over(w).alias("_all"))

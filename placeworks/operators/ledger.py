@@ -46,7 +46,7 @@ def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     """
     rows = ledger.filter(F.col("key").isNotNull())
     order = F.struct(
-        (-F.unix_micros(F.col("written_at").cast("timestamp"))).alias("w"),
+        (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("written_at")).alias("w"),
         F.when(F.col("status") == "success", 0).otherwise(1).alias("s"),
         (-F.col("run_id")).alias("r"),
         F.col("reason").isNotNull().alias("n"),

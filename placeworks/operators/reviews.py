@@ -24,8 +24,6 @@ from placeworks.functions.text import WS, ascii_fold, collapse_ws, is_blank, nfk
 from placeworks.operators.keys import earliest_by, latest_by
 
 SORT_MODES = ("relevance", "newest", "highest", "lowest")
-# Negations kept when English stop words are removed.
-NEGATIONS = ["not", "no", "nor", "never", "none", "nobody", "nothing", "neither", "nowhere"]
 
 
 def review_numbers(df: DataFrame) -> dict[str, Column]:
@@ -77,8 +75,13 @@ def review_text_clean(reviews: DataFrame, mode: str = "card") -> DataFrame:
     return reviews.select("review_id", "fetched_at", cleaned.alias("text_clean"))
 
 
+def negates(word: str) -> bool:
+    """Whether leaving the word out would turn a sentence's meaning round."""
+    return word in ("no", "nor") or word.endswith(("not", "n't"))
+
+
 def english_stop_words() -> list[str]:
-    return [w for w in StopWordsRemover.loadDefaultStopWords("english") if w not in NEGATIONS]
+    return [w for w in StopWordsRemover.loadDefaultStopWords("english") if not negates(w)]
 
 
 def review_text_compact(reviews: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ def _cleaned_blocks(blocks: DataFrame) -> DataFrame:
 
 def faq_tagged(blocks: DataFrame) -> DataFrame:
     cleaned = _cleaned_blocks(blocks)
-    return fq.faq_tag(fq.faq_pairs(cleaned), cleaned)
+    # A thread without a question block counts as one with an empty question.
+    pairs = fq.faq_pairs(cleaned).withColumn("question", F.coalesce("question", F.lit("")))
+    return fq.faq_tag(pairs, cleaned)
 
 
 def faq_tag(spark: SparkSession, data_dir: str) -> DataFrame:

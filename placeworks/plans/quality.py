@@ -73,16 +73,14 @@ def review_category_classify(spark: SparkSession, data_dir: str, features: int =
     labels = ct.accepted_overviews(t.completions, t.taxonomy).select("code", F.col("category").alias("label"))
     # Training and prediction both read the grouped texts: compute them once.
     data = grouped.join(labels, "code", "left").withColumn("_held", holdout()).persist()
-    categories = [r[0] for r in ct.category_labels(t.taxonomy).orderBy("category").collect()]
     train = data.filter(F.col("label").isNotNull() & ~F.col("_held"))
-    tokenizer = RegexTokenizer(inputCol="content", outputCol="_tokens", pattern="\\W+", minTokenLength=2)
+    tokenizer = RegexTokenizer(inputCol="content", outputCol="_tokens", pattern="(?U)\\W+")
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
+    idf = IDF(inputCol="_tf", outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred", maxIter=15,
                             regParam=0.01, elasticNetParam=0.0, family="multinomial")
-    if train.limit(1).count() == 0:
-        fallback = categories[0] if categories else None
-        return data.select("code", F.lit(fallback).alias("predicted_category"),
+    if train.isEmpty():  # nothing to learn from, so nothing is predicted
+        return data.select("code", F.lit(None).cast("string").alias("predicted_category"),
                            F.col("label").isNotNull().alias("labeled"))
     indexer = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc").fit(train)
     model = Pipeline(stages=[tokenizer, tf, idf, lr]).fit(indexer.transform(train))

@@ -49,7 +49,7 @@ def min_reviews_gate(spark: SparkSession, data_dir: str, n: int = 10, sink: RunS
     kept, counts = rv.min_reviews_gate(_feed(spark, data_dir), n)
     sink = sink or RunSink.fresh(spark, "min_reviews_gate")
     few = counts.filter(F.col("n_reviews") < n)
-    sink.append_ledger(ledger_rows(few, "reviews", F.lit(False),
+    sink.append_ledger(ledger_rows(few, "min_reviews", F.lit(False),
                                    F.concat(F.lit("only "), F.col("n_reviews").cast("string"), F.lit(" reviews")),
                                    sink.run_id, key_col="code"))
     return kept.select("review_id", "code", "page_no", "pos", "fetched_at")
@@ -104,10 +104,9 @@ def review_cards_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed pages as extracted rows: each review with its page's review count, the token of the
-    next page (NULL on a place's last page) and the parse errors found in the row."""
+    next page (always NULL: stored feed rows keep no token) and the parse errors found in the row."""
     feed = _feed(spark, data_dir)
     pages = feed.groupBy("code", "fetched_at", "page_no").agg(F.count(F.lit(1)).alias("page_reviews"))
-    last = feed.groupBy("code", "fetched_at").agg(F.max("page_no").alias("_last"))
     nums = rv.review_numbers(feed)
     errors = F.filter(F.array(
         F.when(F.col("review_text").isNull(), F.lit("missing text")),
@@ -118,9 +117,7 @@ def review_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feed.select("review_id", "code", "page_no", "pos", "fetched_at", "review_text", "review_translated",
                        nums["rating"].alias("rating"), "user_name", "relative_date", "owner_reply",
                        "owner_reply_translated", "trip_type", errors.alias("errors"))
-    joined = rows.join(pages, ["code", "fetched_at", "page_no"]).join(last, ["code", "fetched_at"])
-    token = F.when(F.col("page_no") < F.col("_last"),
-                   F.concat_ws(":", F.col("code"), (F.col("page_no") + 1).cast("string")))
+    joined = rows.join(pages, ["code", "fetched_at", "page_no"])
     return joined.select("review_id", "code", "page_no", "pos", "fetched_at", "page_reviews",
-                         token.alias("next_page_token"), "review_text", "review_translated", "rating", "user_name",
+                         F.lit(None).cast("string").alias("next_page_token"), "review_text", "review_translated", "rating", "user_name",
                          "relative_date", "owner_reply", "owner_reply_translated", "trip_type", "errors")

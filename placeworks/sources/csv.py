@@ -8,11 +8,12 @@ mark, rows that are too short (padded with NULL) or too long (skipped), and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OVERFLOW = "_overflow"
+RECORD = "_record"
 NULL_TOKENS = ("N/A",)
 
 
@@ -20,16 +21,18 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
              keep_overflow: bool = False) -> DataFrame:
     """Read CSV with an explicit schema.
 
-    The schema is read with one extra trailing column: a row with more fields
-    than the schema fills it and is dropped (or kept with ``keep_overflow``,
-    flagged in ``_overflow``); short rows are padded with NULL, so keys of
-    failed rows are not lost.
+    Rows with more fields than the schema are dropped (or kept with
+    ``keep_overflow``, flagged in ``_overflow``); short rows are padded with
+    NULL, so keys of failed rows are not lost.
     """
-    with_overflow = T.StructType(list(schema.fields) + [T.StructField(OVERFLOW, T.StringType(), True)])
-    df = (spark.read.schema(with_overflow)
-          .option("header", True).option("multiLine", True).option("escape", '"')
-          .option("mode", "PERMISSIVE").option("encoding", "UTF-8").option("enforceSchema", True).csv(path))
-    overflow = F.col(OVERFLOW).isNotNull()
+    # The reader keeps the text of records of another length; long ones are told by counting fields.
+    with_record = T.StructType(list(schema.fields) + [T.StructField(RECORD, T.StringType(), True)])
+    df = (spark.read.schema(with_record)
+          .option("header", True).option("multiLine", True).option("escape", '"').option("columnPruning", False)
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RECORD)
+          .option("encoding", "UTF-8").option("enforceSchema", True).csv(path))
+    fields = F.regexp_count(F.col(RECORD), F.lit(r'(?s)(?:^|,)(?:"(?:[^"]|"")*"|[^",]*)'))
+    overflow = F.coalesce(fields > len(schema.fields), F.lit(False))
     if not keep_overflow:
         df = df.filter(~overflow)
     cols = []
@@ -85,8 +88,9 @@ def taxonomy_scan(spark: SparkSession, folder: str, files=TAXONOMY_FILES) -> Dat
         rows = csv_scan(spark, f"{folder.rstrip('/')}/{name}", T.StructType(cols)).coalesce(1)
         parent = F.col("category") if has_parent else F.lit(None).cast("string")
         parts.append(rows.select(F.lit(kind).alias("kind"), parent.alias("category"), "label",
-                                 (F.monotonically_increasing_id() + F.lit(offset * 1_000_000)).cast("int").alias("seq")))
+                                 F.lit(offset).alias("_file"), F.monotonically_increasing_id().alias("_row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("label").isNotNull())
+    place = F.row_number().over(Window.orderBy("_file", "_row")) - 1
+    return out.filter(F.col("label").isNotNull()).select("kind", "category", "label", place.alias("seq"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +48,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 class BatchOutputs:
     """Committed per-batch outputs below ``base``: ``attempts/<batch>-<attempt>/<name>`` plus a
-    marker ``commits/<batch>-<attempt>`` for the one attempt of each batch that committed."""
+    marker ``commits/<batch>`` that names the one attempt of each batch that committed."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -55,19 +56,22 @@ class BatchOutputs:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self.fs = self._path(self.base).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _commits(self) -> dict[int, str]:
+    def _committed_attempt(self, batch_id: int) -> str | None:
+        """The attempt named in the batch's marker; an empty marker was left by an attempt that broke off."""
+        marker = self._path(f"{self.base}/commits/{batch_id}")
+        if not self.fs.exists(marker):
+            return None
+        return self.spark.read.text(marker.toString()).first()[0] if self.fs.getFileStatus(marker).getLen() else None
+
+    def _commits(self) -> list[str]:
         folder = self._path(f"{self.base}/commits")
         if not self.fs.exists(folder):
-            return {}
-        out = {}
-        for st in self.fs.listStatus(folder):
-            batch, _, attempt = st.getPath().getName().partition("-")
-            if batch.isdigit():
-                out.setdefault(int(batch), attempt)
-        return out
+            return []
+        batches = [f.getPath().getName() for f in self.fs.listStatus(folder)]
+        return [a for a in (self._committed_attempt(int(b)) for b in batches if b.isdigit()) if a]
 
     def committed(self, batch_id: int) -> bool:
-        return batch_id in self._commits()
+        return self._committed_attempt(batch_id) is not None
 
     def new_attempt(self, batch_id: int) -> str:
         return f"{batch_id}-{uuid.uuid4().hex[:12]}"
@@ -76,16 +80,21 @@ class BatchOutputs:
         return f"{self.base}/attempts/{attempt}/{name}"
 
     def commit(self, attempt: str) -> bool:
-        """Create the batch's marker; False when another attempt committed first."""
-        marker = self._path(f"{self.base}/commits/{attempt}")
-        batch = attempt.partition("-")[0]
-        if any(k == int(batch) for k in self._commits()):
-            return False
-        self.fs.create(marker, False).close()
+        """Create the batch's marker with the attempt in it; False when another attempt committed first."""
+        batch_id = int(attempt.partition("-")[0])
+        marker = self._path(f"{self.base}/commits/{batch_id}")
+        try:
+            out = self.fs.create(marker, False)
+        except Py4JJavaError:  # it exists
+            if self.committed(batch_id):
+                return False
+            out = self.fs.create(marker, True)
+        out.write(bytearray(attempt.encode()))
+        out.close()
         return True
 
     def read(self, name: str, schema) -> DataFrame:
-        paths = [self.path(f"{b}-{a}", name) for b, a in sorted(self._commits().items())]
+        paths = [self.path(attempt, name) for attempt in self._commits()]
         paths = [p for p in paths if _exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -126,9 +135,9 @@ def incremental_stage_run(spark: SparkSession, source_path: str, stage: str, bas
         attempt = outputs.new_attempt(batch_id)
         known = base_ledger.unionByName(outputs.read("ledger", ledger_schema))
         done = done_keys(known, stage).select(F.col("key").alias("code"))
-        rows = valid_key_filter(batch).join(done, "code", "left_anti").persist()
-        keys = rows.select("code").distinct()
-        out = stage_output(stage, rows)
+        keys = valid_key_filter(batch).select("code").distinct().join(done, "code", "left_anti").persist()
+        # A key's rows may lie in several files, so it is judged on all that the source holds.
+        out = stage_output(stage, spark.read.schema(source).parquet(source_path).join(keys, "code", "left_semi"))
         out.write.mode("errorifexists").parquet(outputs.path(attempt, "output"))
         written = spark.read.parquet(outputs.path(attempt, "output")).select("code").distinct() \
             .withColumn("_ok", F.lit(True))
@@ -136,7 +145,7 @@ def incremental_stage_run(spark: SparkSession, source_path: str, stage: str, bas
         ledger = ledger_rows(judged, stage, F.coalesce(F.col("_ok"), F.lit(False)), F.lit(STAGE_REASONS[stage]),
                              batch_id, key_col="code")
         ledger.write.mode("errorifexists").parquet(outputs.path(attempt, "ledger"))
-        rows.unpersist()
+        keys.unpersist()
         outputs.commit(attempt)
 
     query = (stream.writeStream.foreachBatch(process)

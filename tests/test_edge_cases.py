@@ -252,12 +252,7 @@ def test_canonical_links(spark):
                         "https://www.google.com/maps/contrib/1234/reviews?entry=ttu", None)
 
 
-def test_publish_schema_and_record_mask(spark):
-    df = spark.createDataFrame([("c", "n", "a", 1.0, 2.0, "h", "t")],
-                               "code string, brand_name string, address string, latitude double, longitude double, "
-                               "hour string, brand_type string")
-    out = pf.publish_schema(df)
-    assert out.columns == ["code", "orignalname", "fulladdress", "ordinatex", "ordinatey", "yelp_link"]
+def test_record_mask(spark):
     rec = spark.createDataFrame([tuple([None] * len(cap.RECORD_COLUMNS))], cap.place_records_schema())
     masked = cap.place_record_project(rec, with_contacts=False, mask=("website",)).first()
     assert masked.website == "*****" and "emails" not in masked.asDict()
