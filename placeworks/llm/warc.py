@@ -26,6 +26,7 @@ from placeworks.session import new_run_dir, stored
 SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 RANGE_ENTRIES = 50_000
+#: Runs that one task merges at most; 4 or more.
 FAN_IN = 64
 #: Range bounds are picked from at most so many keys.
 SAMPLED_KEYS = 10_000
