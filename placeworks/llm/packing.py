@@ -105,14 +105,13 @@ class Packer:
 
     def _fill(self, shard: Shard) -> None:
         ranked = shard.neighbours(self.query)
-        for doc in ranked.tolist():
-            if shard.size[doc] - shard.used[doc] <= self.room:
-                self._take(shard, doc, int(shard.size[doc] - shard.used[doc]))
-                if not self.room:
-                    return
-        for doc in ranked.tolist():
-            if shard.used[doc] < shard.size[doc]:
-                return self._take(shard, doc, self.room)
+        left = (shard.size - shard.used)[ranked]
+        gone = np.iinfo(left.dtype).max
+        while self.room and len(ranked) and left[best := int((left <= self.room).argmax())] <= self.room:
+            self._take(shard, int(ranked[best]), int(left[best]))
+            left[best] = gone
+        if self.room and (longer := np.flatnonzero(left < gone)).size:
+            self._take(shard, int(ranked[longer[0]]), self.room)
 
     def add(self, docs: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
         """Pack a shard's documents; the last window may stay open for the next shard."""
