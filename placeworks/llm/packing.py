@@ -40,11 +40,12 @@ def _tokenize(batches: Iterator[pa.RecordBatch], words: Broadcast[WordEncoder],
     for part in (batch.slice(at, _ROWS) for batch in batches for at in range(0, batch.num_rows, _ROWS)):
         arrays, sketches = [], []
         for ids in document_ids(part["text"], words.value):
-            seen[ids] = 1
+            at = ids.astype(np.intp)
+            seen[at] = 1
             held += seen
-            seen[ids] = 0
+            seen[at] = 0
             arrays.append(ids.astype(f"<u{width}").tobytes())
-            sketches.append(int(_SKETCH[ids & 0xFFFF].min()))
+            sketches.append(int(_SKETCH[at & 0xFFFF].min()))
         documents += len(arrays)
         if documents > (1 << 16) - 1 - _ROWS:
             total, documents = total + held, 0
