@@ -31,9 +31,15 @@ def tokens(address: Column) -> Column:
     return F.array_distinct(F.concat(F.split(address, r"[^\p{L}\p{N}]+"), F.array(F.lit(""))))
 
 
+def _rows(spark: SparkSession, rows: list[tuple[str, ...]], *names: str) -> DataFrame:
+    """A small table of texts as literals of the plan."""
+    literals = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])
+    return spark.range(1).select(F.inline(literals))
+
+
 def host_rules(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Rules (verdict, host, path): each fits its host and all subdomains, below its path."""
-    df = spark.createDataFrame(rules, "verdict string, host string, path string")
+    df = _rows(spark, rules, "verdict", "host", "path")
     # The last word of a path may go on in the URL, so only words before a separator are literal.
     literal = F.concat(F.lit("."), "host", F.regexp_replace("path", r"[\p{L}\p{N}]+$", ""))
     return df.select(
@@ -47,7 +53,7 @@ def word_rules(spark: SparkSession) -> DataFrame:
     """Block pages of no use as text and sites left out, where no host rule fits."""
     rows = [(w, rf"^[^/]*/(.*[^\p{{L}}\p{{N}}])?{w}([^\p{{L}}\p{{N}}]|$)") for w in PAGE_WORDS]
     rows += [(w, rf"(^|[^\p{{L}}\p{{N}}]){w}([^\p{{L}}\p{{N}}]|$)") for w in SITE_WORDS]
-    return spark.createDataFrame(rows, "word string, pattern string").select(
+    return _rows(spark, rows, "word", "pattern").select(
         F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"), "pattern",
         F.array("word").alias("literals"), F.lit(0).alias("strength"))
 
