@@ -76,18 +76,20 @@ def url_keys(map_url: Column | str) -> dict[str, Column]:
 
 
 # Hosts and formats of canonical photo and reviewer links.
-REVIEW_PHOTO_HOST = "googleusercontent."
+REVIEW_PHOTO_HOST = "usercontent."
 REVIEW_PHOTO_BASE = "https://lh3.ggpht.com/p/"
 REVIEW_PHOTO_SIZE = "=s1024"
 GALLERY_PHOTO_SIZE = "=s0"
-CONTRIBUTOR_PATTERN = r"https://www\.google\.com/maps/contrib/\d+"
+CONTRIBUTOR_BASE = "https://maps.example.test/maps/contrib/"
 CONTRIBUTOR_SUFFIX = "/reviews?entry=ttu"
 LINK_KINDS = ("website", "gallery_photo", "review_photo", "reviewer")
+# Scheme, user, host, port and path of a link; unlike a strict URL parser it also reads links with odd characters.
+LINK_PARTS = r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 
 
 def canonical_link(c: Column | str, kind: str, photo_host: str = REVIEW_PHOTO_HOST,
-                   contributor_pattern: str = CONTRIBUTOR_PATTERN) -> Column:
-    """Canonical form of a link of the given kind.
+                   contributor_base: str = CONTRIBUTOR_BASE) -> Column:
+    """Canonical form of a link of the given kind; a canonical link is its own canonical form.
 
     * website: drop a '/url?q=' redirect prefix, cut at '&opi';
     * gallery_photo: everything from the first '=' becomes '=s0';
@@ -101,17 +103,11 @@ def canonical_link(c: Column | str, kind: str, photo_host: str = REVIEW_PHOTO_HO
         return F.when(F.instr(c, "=") > 0, F.concat(F.substring_index(c, "=", 1), F.lit(GALLERY_PHOTO_SIZE))) \
             .otherwise(c)
     if kind == "review_photo":
-        host = F.try_parse_url(c, F.lit("HOST"))
-        path = F.try_parse_url(c, F.lit("PATH"))
-        image_id = F.substring_index(F.substring_index(path, "/", -1), "=", 1)
-        return F.when(F.coalesce(host.contains(photo_host), F.lit(False)),
+        host = F.lower(F.regexp_extract(c, LINK_PARTS, 1))
+        image_id = F.substring_index(F.substring_index(F.regexp_extract(c, LINK_PARTS, 2), "/", -1), "=", 1)
+        return F.when(host.contains(photo_host),
                       F.concat(F.lit(REVIEW_PHOTO_BASE), image_id, F.lit(REVIEW_PHOTO_SIZE))).otherwise(c)
     if kind == "reviewer":
-        found = F.regexp_extract(c, f"({contributor_pattern})", 1)
+        found = F.regexp_extract(c, rf"\Q{contributor_base}\E[0-9]+", 0)
         return F.when(found != "", F.concat(found, F.lit(CONTRIBUTOR_SUFFIX)))
     raise ValueError(f"unknown link kind {kind!r}; expected one of {LINK_KINDS}")
-
-
-def links_canonicalize(df, column: str, kind: str, out: str | None = None):
-    """``df`` with ``column`` (or a new ``out`` column) in canonical form."""
-    return df.withColumn(out or column, canonical_link(column, kind))

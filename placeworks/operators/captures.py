@@ -195,10 +195,9 @@ def featured_reviews_from_fields(fields: DataFrame) -> DataFrame:
                            *[v.alias(k) for k, v in fields.items()]).select(*FEATURED_COLUMNS, "link")
 
 
-def featured_reviews_export(featured: DataFrame, gated: DataFrame) -> DataFrame:
-    """Featured reviews of gated captures in the flat layout: line feeds to spaces, '' texts dropped."""
-    kept = featured.join(gated.select("capture_id"), "capture_id", "left_semi")
-    return kept.filter(~F.col("review_text").eqNullSafe("")).select(
+def featured_reviews_layout(featured: DataFrame) -> DataFrame:
+    """Featured reviews in the flat layout: line feeds to spaces, '' texts dropped."""
+    return featured.filter(~F.col("review_text").eqNullSafe("")).select(
         "capture_id", "pos", F.col("link").alias("map_url"), "review_id", "published_at_date",
         F.replace(F.col("review_text"), F.lit("\n"), F.lit(" ")).alias("reviews_original"),
         F.replace(F.col("review_translated_text"), F.lit("\n"), F.lit(" ")).alias("reviews_translated"),
@@ -230,14 +229,15 @@ def _contact_status(status: Column, body: Column) -> dict[str, Column]:
 CONTACT_COLUMNS = ["emails", "phones", *SOCIAL_LINKS]
 
 
-def contact_responses_classify(captures: DataFrame) -> DataFrame:
-    """Each contact reply as data or a known error kind, with emails, phones and social links."""
+def contact_responses_classify(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each contact reply as data or a known error kind, with emails, phones and social links, and the
+    capture columns named in ``keep``."""
     allow_repeated_keys(captures)
     contacts = captures.filter(F.col("kind") == "contact")
     cols = _contact_status(F.col("status"), F.col("body"))
     return contacts.select("capture_id", F.col("ref").alias("place_id"), F.col("url").alias("website"),
                            cols["contact_status"].alias("contact_status"),
-                           *[cols[c].alias(c) for c in CONTACT_COLUMNS])
+                           *[cols[c].alias(c) for c in CONTACT_COLUMNS], *[F.col(c) for c in keep])
 
 
 def contact_request_plan(latest_places: DataFrame) -> DataFrame:
@@ -259,6 +259,23 @@ def place_code_assign(places: DataFrame) -> DataFrame:
     return ids.select("place_id", code_from_place_id(F.col("place_id")).alias("code"))
 
 
+def website_contacts(captures: DataFrame) -> DataFrame:
+    """Contact details or lookup error of every website of the captured places.
+
+    A website takes its latest usable reply, else its latest reply of any kind, so an error never replaces
+    data; one without replies is 'no_result'. Replies are found by website, however many places share it.
+    """
+    websites = place_state_extract(captures).select("website").filter(F.col("website").isNotNull()).distinct()
+    replies = contact_responses_classify(captures, ("fetched_at",)).select(
+        "website", (F.col("contact_status") == "ok").alias("_ok"), "fetched_at", "capture_id", "contact_status",
+        *CONTACT_COLUMNS)
+    best = latest_by(replies, ["website"], ["_ok", "fetched_at", "capture_id"])
+    empty = F.array().cast("array<string>")
+    return websites.join(best, "website", "left").select(
+        "website", F.coalesce("contact_status", F.lit("no_result")).alias("contact_status"),
+        F.coalesce("emails", empty).alias("emails"), F.coalesce("phones", empty).alias("phones"), *SOCIAL_LINKS)
+
+
 RECORD_COLUMNS = ["place_id", "name", "main_category", "rating", "reviews", "address", "link", "website",
                   "emails", "phones", *SOCIAL_LINKS, "contact_status", "detailed_reviews"]
 

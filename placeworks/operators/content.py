@@ -1,9 +1,7 @@
 """Generated copy: taxonomy lists, prompt building, batch generation, response parsing
 and validation of overview, photo and menu copy.
 
-The taxonomy is a curated, fixed-size list, so its per-category lists are
-broadcast after a row-count check; everything keyed by place is joined by
-shuffle and left to AQE.
+No join forces a broadcast: Spark broadcasts the short taxonomy lists by their size.
 """
 
 from __future__ import annotations
@@ -54,8 +52,8 @@ def _split_items(text: Column, sep: str) -> Column:
 def overview_parse(completions: DataFrame) -> DataFrame:
     """Page content, category, pros and cons of overview completions that hold all markers."""
     r = F.col("response")
-    rows = unique_completions(completions).filter((F.col("kind") == "overview") & r.isNotNull() & r.contains(CATEGORY_MARK)
-                              & r.contains(PROS_MARK) & r.contains(CONS_MARK))
+    rows = unique_completions(completions.filter(
+        (F.col("kind") == "overview") & r.contains(CATEGORY_MARK) & r.contains(PROS_MARK) & r.contains(CONS_MARK)))
     before = strip(F.substring_index(r, CATEGORY_MARK, 1))
     content = F.replace(strip(F.replace(before, F.lit(OVERVIEW_CONTENT), F.lit(""))), F.lit("\n"), F.lit(" "))
     after_cat = after_first(r, CATEGORY_MARK)
@@ -71,8 +69,8 @@ def overview_parse(completions: DataFrame) -> DataFrame:
 def photo_parse(completions: DataFrame) -> DataFrame:
     """Content, proposed sub-category labels and raw score text of photo completions."""
     r = F.col("response")
-    rows = unique_completions(completions).filter((F.col("kind") == "photo") & r.isNotNull() & r.contains(SUBCATEGORY_MARK)
-                              & r.contains(SCORE_MARK))
+    rows = unique_completions(completions.filter(
+        (F.col("kind") == "photo") & r.contains(SUBCATEGORY_MARK) & r.contains(SCORE_MARK)))
     before = strip(F.substring_index(r, SUBCATEGORY_MARK, 1))
     content = F.replace(strip(F.replace(before, F.lit(PHOTO_CONTENT), F.lit(""))), F.lit("\n"), F.lit(" "))
     labels_text = strip(F.substring_index(after_first(r, SUBCATEGORY_MARK), SCORE_MARK, 1))
@@ -87,31 +85,24 @@ SCORE_MAP = "map<string,double>"
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
-def score_map(score_text: Column, compat: bool = False) -> Column:
-    """'A###7.5###B###n/a###A###8' -> {A: 8.0}: pairs of name and number, the last readable score wins.
-
-    With ``compat`` names are not trimmed and an odd token count gives NULL,
-    so such rows are dropped, matching previously published tables.
-    """
+def score_map(score_text: Column) -> Column:
+    """'A###7.5###B###n/a###A###8' -> {A: 8.0}: pairs of name and number, the last readable score wins."""
     tokens = F.split(score_text, "###", -1)
     n = F.size(tokens)
     idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < n))
-    name = (lambda t: t) if compat else strip
     number = lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double"))
-    pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), name(F.get(tokens, i)).alias("k"),
+    pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), strip(F.get(tokens, i)).alias("k"),
                                                  number(strip(F.get(tokens, i + 1))).alias("v")))
     readable = F.filter(pairs, lambda p: p["v"].isNotNull())
     last = F.filter(readable, lambda p: ~F.exists(readable, lambda q: (q["k"] == p["k"]) & (q["i"] > p["i"])))
     entries = F.transform(last, lambda p: F.struct(p["k"].alias("key"), p["v"].alias("value")))
-    result = F.when(F.coalesce(n, F.lit(0)) < 2, F.create_map().cast(SCORE_MAP)) \
+    return F.when(F.coalesce(n, F.lit(0)) < 2, F.create_map().cast(SCORE_MAP)) \
         .otherwise(F.coalesce(F.map_from_entries(entries), F.create_map().cast(SCORE_MAP))).cast(SCORE_MAP)
-    return F.when(n % 2 == 1, F.lit(None).cast(SCORE_MAP)).otherwise(result) if compat else result
 
 
-def criteria_scores(parsed: DataFrame, compat: bool = False) -> DataFrame:
-    """Score maps of parsed photo copy; with ``compat`` rows with an odd token count are dropped."""
-    out = parsed.select("code", "created_at", score_map(F.col("score_text"), compat).alias("sub_score"))
-    return out.filter(F.col("sub_score").isNotNull()) if compat else out
+def criteria_scores(parsed: DataFrame) -> DataFrame:
+    """Score maps of parsed photo copy."""
+    return parsed.select("code", "created_at", score_map(F.col("score_text")).alias("sub_score"))
 
 
 def taxonomy_lists(taxonomy: DataFrame) -> DataFrame:
@@ -189,36 +180,26 @@ PHOTO_COLUMNS = ["code", "content", "type", "subcate1", "subcate2", "subcate3",
                  "output_token"]
 
 
-def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame, compat: bool = False) -> DataFrame:
+def photo_verdict(parsed: DataFrame, categories: DataFrame, lists: DataFrame) -> DataFrame:
     """Validate parsed photo copy against its place's category: content length and the
     sub-category cascade (first label required, later ones NULL once one is invalid).
 
-    Labels have '*' removed and are trimmed before they are checked.  With
-    ``compat`` the rules of previously published tables apply: labels are checked with
-    their '*' still on, a cascade that runs past the last label or an odd score
-    list rejects the row, and score names are not trimmed.
+    Labels have '*' removed and are trimmed before they are checked.
     """
     lists = lists.select("category", "sub_categories")
     rows = parsed.join(categories.select("code", "category"), "code").join(lists, "category", "left")
     clean = F.transform("labels", lambda x: strip(F.replace(x, F.lit("*"), F.lit(""))))
-    checked = F.col("labels") if compat else clean
     valid = F.coalesce(F.col("sub_categories"), F.array().cast("array<string>"))
-    c1, c2, c3 = F.get(checked, 0), F.get(checked, 1), F.get(checked, 2)
+    c1, c2, c3 = F.get(clean, 0), F.get(clean, 1), F.get(clean, 2)
     ok1 = F.coalesce(F.array_contains(valid, c1), F.lit(False))
     ok2 = F.coalesce(F.array_contains(valid, c2), F.lit(False))
     ok3 = F.coalesce(F.array_contains(valid, c3), F.lit(False))
-    l1, l2, l3 = F.get(clean, 0), F.get(clean, 1), F.get(clean, 2)
     reason = (F.when(content_parts(F.col("content")) <= MIN_CONTENT_PARTS, F.lit("short content"))
               .when(~ok1, F.lit("invalid first sub-category")))
-    if compat:
-        n_labels = F.size("labels")
-        odd_scores = F.size(F.split(F.col("score_text"), "###", -1)) % 2 == 1
-        reason = (reason.when((n_labels < 2) | (ok2 & (n_labels < 3)), F.lit("too few sub-categories"))
-                  .when(odd_scores, F.lit("odd score list")))
     return rows.select(
         "code", "created_at", "content", F.lit(PHOTO_TYPE).alias("type"),
-        l1.alias("subcate1"), F.when(ok2, l2).alias("subcate2"), F.when(ok2 & ok3, l3).alias("subcate3"),
-        F.coalesce(score_map(F.col("score_text"), compat), F.create_map().cast(SCORE_MAP)).alias("sub_score"),
+        c1.alias("subcate1"), F.when(ok2, c2).alias("subcate2"), F.when(ok2 & ok3, c3).alias("subcate3"),
+        F.coalesce(score_map(F.col("score_text")), F.create_map().cast(SCORE_MAP)).alias("sub_score"),
         F.col("input_token").cast("int"), F.col("output_token").cast("int"), "category",
         reason.alias("reason"), reason.isNull().alias("accepted"))
 

@@ -1,8 +1,8 @@
 """FAQ threads -> cleaned texts -> (question, answer) pairs -> Qn / Qn.Am tags -> long table.
 
 Numbering needs each place's questions in thread order.  Threads are first
-reduced to one row each (aggregate on thread id), and the per-place window
-then runs over threads rather than over every block.
+reduced to one row each, and the per-place windows run over threads rather
+than over every block.
 """
 
 from __future__ import annotations
@@ -43,63 +43,50 @@ def faq_pairs(blocks: DataFrame) -> DataFrame:
         "code", "thread_id", "pos", "question", F.col("text").alias("answer"))
 
 
-def faq_tag(pairs: DataFrame, blocks: DataFrame, compat: bool = False) -> DataFrame:
-    """Tag questions Q1, Q2, ... per code by first appearance of their text (threads ordered by
-    fetched_at then thread_id); answers A1, A2, ... per tag in thread order then pos.
+def numbered_threads(blocks: DataFrame) -> DataFrame:
+    """One row per answered thread with its question, the question's number and its first answer's place.
 
-    With ``compat`` a question takes the number of its *last* row in that
-    order ('a, a, b' gives Q2, Q2, Q3), matching previously published tables.
+    Questions are numbered per code by first appearance of their text, threads ordered by fetched_at then
+    thread_id. A thread without a question block counts as one with an empty question.
     """
-    thread_time = blocks.groupBy("thread_id").agg(F.min("fetched_at").alias("_t"))
-    if compat:
-        rows = _number_answers(pairs.join(thread_time, "thread_id", "left"), ["code"]) \
-            .withColumnRenamed("_a", "_rn")
-        last = rows.groupBy("code", "question").agg(F.max("_rn").alias("_q")) \
-            .select(F.col("code").alias("_lc"), F.col("question").alias("_lq"), "_q")
-        rows = rows.join(last, (F.col("code") == F.col("_lc")) & F.col("question").eqNullSafe(F.col("_lq"))) \
-            .drop("_lc", "_lq")
-        tagged = _number_answers(rows, ["code", "_q"])
-    else:
-        threads = pairs.select("code", "thread_id", "question").distinct().join(thread_time, "thread_id", "left")
-        first_seen = threads.groupBy("code", "question").agg(F.min(F.struct("_t", "thread_id")).alias("_first"))
-        numbered = first_seen.withColumn(
-            "_q", F.dense_rank().over(Window.partitionBy("code").orderBy("_first")))
-        numbered = numbered.select(F.col("code").alias("_c"), F.col("question").alias("_qt"), "_q")
-        tagged = pairs.join(thread_time, "thread_id", "left")
-        tagged = tagged.join(numbered, (tagged["code"] == numbered["_c"])
-                             & tagged["question"].eqNullSafe(numbered["_qt"]), "left").drop("_c", "_qt")
-        tagged = _number_answers(tagged, ["code", "_q"])
+    threads = blocks.groupBy("code", "thread_id").agg(
+        F.min("fetched_at").alias("_t"), F.min(F.when(F.col("pos") == 0, F.col("text"))).alias("question"),
+        F.count_distinct(F.when(F.col("pos") > 0, F.col("pos"))).alias("_n"))
+    whole = Window.partitionBy("thread_id")
+    threads = threads.select("code", "thread_id", "_n", F.min("_t").over(whole).alias("_t"),
+                             F.coalesce(F.min("question").over(whole), F.lit("")).alias("question")).filter("_n > 0")
+    same = Window.partitionBy("code", "question")
+    in_order = same.orderBy("_t", "thread_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    threads = threads.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
+        .withColumn("_first", F.row_number().over(in_order) == 1)
+    place = Window.partitionBy("code").orderBy("_t", "thread_id").rowsBetween(Window.unboundedPreceding, 0)
+    threads = threads.withColumn("_so_far", F.count_if("_first").over(place))
+    number = F.min(F.when(F.col("_first"), F.col("_so_far"))).over(same)
+    return threads.select("code", "thread_id", "question", number.alias("_q"), "_offset")
+
+
+def faq_tag(blocks: DataFrame) -> DataFrame:
+    """Tag questions Q1, Q2, ... per code and answers A1, A2, ... per question, in thread order then pos.
+
+    ``blocks`` hold cleaned texts. All numbering across threads is done on one row per thread, so no task
+    sorts all answers of a place.
+    """
+    answers = unique_blocks(blocks.filter(F.col("pos") > 0)).select("code", "thread_id", "pos", F.col("text").alias("answer"))
+    rank = F.row_number().over(Window.partitionBy("code", "thread_id").orderBy("pos"))
+    tagged = answers.withColumn("_rank", rank).join(numbered_threads(blocks), ["code", "thread_id"])
     qtag = F.concat(F.lit("Q"), F.col("_q").cast("string"))
+    number = F.col("_offset") + F.col("_rank")
     return tagged.select("code", "thread_id", "pos", qtag.alias("question_tag"),
-                         F.concat(qtag, F.lit(".A"), F.col("_a").cast("string")).alias("answer_tag"),
-                         "question", "answer")
-
-
-def _number_answers(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Number rows 1, 2, ... within ``group`` in (thread time, thread, pos) order.
-
-    Numbers are built from per-thread counts: a window over each group's
-    threads (one row per thread) gives every thread its offset, and a window
-    over each thread's own answers gives the rank inside it.  No task has to
-    sort all answers of a group at once, however many threads it holds.
-    """
-    threads = rows.groupBy(*group, "_t", "thread_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_t", "thread_id").rowsBetween(Window.unboundedPreceding, -1)
-    threads = threads.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = F.row_number().over(Window.partitionBy(*group, "thread_id").orderBy("pos"))
-    ranked = rows.withColumn("_in", within).join(threads, [*group, "_t", "thread_id"])
-    return ranked.withColumn("_a", (F.col("_off") + F.col("_in")).cast("int")).drop("_off", "_in")
-
-
-def faq_long(tagged: DataFrame, compat: bool = False) -> DataFrame:
-    """Stack one Question row per tag (one per answer with ``compat``) and one Answer row per
-    answer, likes ''."""
-    if compat:
-        questions = tagged.select("code", F.col("question_tag").alias("_tag"), F.col("question").alias("content"))
-    else:
-        questions = tagged.groupBy("code", F.col("question_tag").alias("_tag")).agg(F.first("question").alias("content"))
-    questions = questions.select("code", F.lit("Question").alias("type"), F.col("_tag").alias("section"),
-                                 F.lit("").alias("likes"), "content")
-    answers = tagged.select("code", F.lit("Answer").alias("type"), F.col("answer_tag").alias("section"),
-                            F.lit("").alias("likes"), F.col("answer").alias("content"))
-    return questions.unionByName(answers)
+                         F.concat(qtag, F.lit(".A"), number.cast("string")).alias("answer_tag"),
+                         "question", "answer", (number == 1).alias("is_first"))
+
+
+def faq_long(tagged: DataFrame) -> DataFrame:
+    """One Question row per tag, given by its first answer, and one Answer row per answer; likes ''."""
+    def row(kind: str, section: str, content: str) -> Column:
+        return F.struct(F.lit(kind).alias("type"), F.col(section).alias("section"), F.lit("").alias("likes"),
+                        F.col(content).alias("content"))
+    answer = row("Answer", "answer_tag", "answer")
+    question = row("Question", "question_tag", "question")
+    return tagged.select("code", F.inline(F.when(F.col("is_first"), F.array(question, answer)).otherwise(F.array(answer))))

@@ -85,28 +85,22 @@ def _single_entry_ranges(entry: Column) -> Column:
             .otherwise(F.array().cast(f"array<{RANGE_TYPE}>")))
 
 
-def _range(day: Column, r: Column, compat: bool = False) -> Column:
+def _range(day: Column, r: Column) -> Column:
     times = F.regexp_extract_all(r, F.lit(_TIME_12), 1)
     marks = F.regexp_extract_all(r, F.lit(_MARKER), 1)
     t0, t1 = F.get(times, 0), F.get(times, 1)
     ot = F.coalesce(F.get(marks, 0), F.lit("AM"))
-    # A lone marker belongs to both ends; with compat it goes to the opening time only.
-    ct = F.coalesce(F.get(marks, 1), F.lit("AM")) if compat else \
-        F.coalesce(F.get(marks, 1), F.get(marks, 0), F.lit("AM"))
+    # A lone marker belongs to both ends.
+    ct = F.coalesce(F.get(marks, 1), F.get(marks, 0), F.lit("AM"))
     ok = (F.size(times) == 2) & _valid_12(t0) & _valid_12(t1)
     return F.when(ok, _rng(day, _fmt_12(t0), ot, _fmt_12(t1), ct))
 
 
-def hours_ranges(hours: Column, compat: bool = False) -> Column:
-    """All (day, opening, closing) ranges of one weekly hours text, as an array of structs.
-
-    With ``compat`` the rules of previously published tables apply: a lone AM/PM marker goes to
-    the opening time (closing AM), and a day part with characters other than
-    letters, spaces and parentheses (a note with an apostrophe) loses that day.
-    """
+def hours_ranges(hours: Column) -> Column:
+    """All (day, opening, closing) ranges of one weekly hours text, as an array of structs."""
     entries = F.split(hours, "; ", -1)
     single = (F.size(entries) == 1) & F.get(entries, 0).contains("-")
-    day_part = r"^([A-Za-z\s()]+)," if compat else r"^([^,]+),"
+    day_part = r"^([^,]+),"
     # Day entries: 'Day[ (note)], ranges'; the last entry per weekday wins.
     parsed = F.transform(entries, lambda e, i: F.struct(
         i.alias("i"),
@@ -118,14 +112,14 @@ def hours_ranges(hours: Column, compat: bool = False) -> Column:
         parsed, lambda q: q["ok"] & (q["day"] == p["day"]) & (q["i"] > p["i"])))
     per_day = F.flatten(F.transform(kept, lambda p: F.when(
         p["time"].contains("Open 24 hours"), F.array(_all_day(p["day"]))).otherwise(
-        F.filter(F.transform(F.split(p["time"], ", ", -1), lambda r: _range(p["day"], r, compat)),
+        F.filter(F.transform(F.split(p["time"], ", ", -1), lambda r: _range(p["day"], r)),
                  lambda s: s.isNotNull()))))
     return F.when(single, _single_entry_ranges(F.get(entries, 0))).otherwise(per_day)
 
 
-def hours_explode(profiles: DataFrame, hours_col: str = "hour", compat: bool = False) -> DataFrame:
+def hours_explode(profiles: DataFrame, hours_col: str = "hour") -> DataFrame:
     """One row per place, weekday and range; NULL hours give no row."""
     rows = profiles.filter(F.col(hours_col).isNotNull()) \
-        .select("code", "orignalname", F.inline(hours_ranges(F.col(hours_col), compat)))
+        .select("code", "orignalname", F.inline(hours_ranges(F.col(hours_col))))
     return rows.select("code", "day", "openingHour", "openingType", "closingHour", "closingType",
                        "orignalname")

@@ -10,24 +10,42 @@ spread over its images and lists, and the numbering window is filtered with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 PHOTO_HOST_PATH = "placecdn.test/p/"
+MIN_GENERAL = 6  # a published gallery has more general photos than this
 
 
-def photo_urls_extract(tiles: DataFrame, host_path: str = PHOTO_HOST_PATH) -> DataFrame:
-    """Canonical full-size URL of each photo tile; videos and non-gallery images are skipped."""
+def photo_url(host_path: str = PHOTO_HOST_PATH) -> Column:
+    """Canonical full-size URL of a tile; NULL for videos and images outside the gallery."""
     style = F.col("style")
     start = F.instr(style, 'url("')
     after = F.when(start > 0, style.substr(start + F.lit(5), F.lit(1 << 30)))
-    has_end = F.instr(after, '")') > 0
-    url = F.when(has_end, F.substring_index(after, '")', 1))
+    url = F.when(F.instr(after, '")') > 0, F.substring_index(after, '")', 1))
     image = F.when(F.instr(url, "=") > 0, F.concat(F.substring_index(url, "=", 1), F.lit("=s0"))).otherwise(url)
-    rows = tiles.filter(F.col("media") == "photo").select("code", "tab", "pos", "fetched_at", url.alias("_url"),
-                                                          image.alias("image"))
-    return rows.filter(F.col("_url").contains(host_path)).drop("_url")
+    return F.when((F.col("media") == "photo") & url.contains(host_path), image)
+
+
+def photo_urls_extract(tiles: DataFrame, host_path: str = PHOTO_HOST_PATH) -> DataFrame:
+    """Canonical full-size URL of each photo tile; videos and non-gallery images are skipped."""
+    rows = tiles.select("code", "tab", "pos", "fetched_at", photo_url(host_path).alias("image"))
+    return rows.filter(F.col("image").isNotNull())
+
+
+def general_photo_counts(tiles: DataFrame) -> DataFrame:
+    """General photos (in the 'all' tab, not the owner's) in each place's latest capture.
+
+    Counted from the image upward by aggregates alone, without building the gallery.
+    """
+    rows = tiles.select("code", "fetched_at", "tab", "pos", photo_url().alias("image"))
+    images = rows.groupBy("code", "fetched_at", "image").agg(
+        F.count_distinct(F.when(F.col("tab") == "all", F.col("pos"))).alias("_all"),
+        F.bool_or(F.col("tab") == "owner").alias("_owner"))
+    general = F.sum(F.when(F.col("image").isNotNull() & ~F.col("_owner"), F.col("_all")).otherwise(0))
+    captures = images.groupBy("code", "fetched_at").agg(general.alias("n_general"))
+    return captures.groupBy("code").agg(F.max(F.struct("fetched_at", "n_general"))["n_general"].alias("n_general"))
 
 
 def latest_photo_urls(tiles: DataFrame) -> DataFrame:
@@ -72,7 +90,7 @@ def gallery_subtract(urls: DataFrame) -> DataFrame:
         "pos", "image")
 
 
-def gallery_select(lists: DataFrame, per_code: DataFrame, min_general: int = 6, cap: int = 30,
+def gallery_select(lists: DataFrame, per_code: DataFrame, min_general: int = MIN_GENERAL, cap: int = 30,
                    min_menu: int = 6) -> tuple[DataFrame, DataFrame]:
     """(published images, per-code general and menu counts).
 

@@ -23,6 +23,7 @@ from placeworks.functions.numbers import digit_runs, first_decimal, nth_int
 from placeworks.functions.text import WS, ascii_fold, collapse_ws, is_blank, nfkd_fold, strip
 from placeworks.operators.keys import earliest_by, latest_by
 
+MIN_REVIEWS = 10
 SORT_MODES = ("relevance", "newest", "highest", "lowest")
 
 
@@ -156,7 +157,7 @@ def review_counts(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("code").agg(F.count_distinct("review_id").alias("n_reviews"))
 
 
-def min_reviews_gate(reviews: DataFrame, n: int = 10) -> tuple[DataFrame, DataFrame]:
+def min_reviews_gate(reviews: DataFrame, n: int = MIN_REVIEWS) -> tuple[DataFrame, DataFrame]:
     """(kept rows of places with at least ``n`` distinct reviews, per-place counts)."""
     counts = review_counts(reviews)
     passing = counts.filter(F.col("n_reviews") >= n).select("code")
@@ -250,29 +251,33 @@ def reviews_nest(places: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_count_approx(reviews: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Exact distinct reviews and a mergeable HLL estimate of distinct reviewer names per place."""
-    return reviews.groupBy("code").agg(
-        F.count_distinct("review_id").cast("bigint").alias("reviews"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_config_k)).cast("bigint").alias("reviewers"))
-
+    """Exact distinct reviews and a mergeable HLL estimate of distinct reviewer names per place.
 
-FEED_COLUMNS = ["code", "reviews", "translated", "user_name", "user_reviews", "cat", "rating"]
-FEED_INPUT = ["page_no", "pos", "review_text", "review_translated", "owner_reply_translated", "user_name",
-              "reviewer_meta", "aspect_spans", "rating_label"]
+    The two are aggregated apart: beside a distinct count, one sketch per review would be shuffled.
+    """
+    names = reviews.groupBy("code").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_config_k)).cast("bigint").alias("reviewers"))
+    return review_counts(reviews).join(names, "code").select(
+        "code", F.col("n_reviews").cast("bigint").alias("reviews"), "reviewers")
 
 
-def review_feed_layout(latest: DataFrame, cap: int = 100, compat: bool = False) -> DataFrame:
-    """Seven-column review layout: first ``cap`` reviews per place, empty texts dropped after the cap.
+def first_reviews(reviews: DataFrame, cap: int = 100) -> DataFrame:
+    """The latest row of each place's first ``cap`` reviews, all columns.
 
-    ``translated`` is the review's translation; with ``compat`` it is the owner
-    reply's translation, matching previously published tables.
+    The rows are chosen by their narrow columns, so texts are moved once, by the join that fetches them.
     """
+    latest = latest_reviews(reviews, ["page_no", "pos"])
     first = top_n(latest, cap, [F.col("page_no").asc(), F.col("pos").asc(), F.col("review_id").asc()])
+    keys = ["code", "review_id", "fetched_at"]
+    return reviews.join(first.select(keys), keys, "left_semi").dropDuplicates(keys)
+
+
+def review_feed_layout(first: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Seven-column review layout, and the columns named in ``keep``; reviews without text are left out."""
     kept = first.filter(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
     runs = digit_runs(F.col("reviewer_meta"))
     return kept.select(
-        "code", F.col("review_text").alias("reviews"),
-        F.col("owner_reply_translated" if compat else "review_translated").alias("translated"),
+        "code", F.col("review_text").alias("reviews"), F.col("review_translated").alias("translated"),
         "user_name", F.coalesce(nth_int(runs, 0), F.lit(0)).cast("int").alias("user_reviews"),
         aspects_text(F.col("aspect_spans")).alias("cat"),
-        first_decimal(F.col("rating_label"), 0.0).alias("rating"))
+        first_decimal(F.col("rating_label"), 0.0).alias("rating"), *keep)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.functions.text import WS
+from placeworks.session import cut_lineage
 
 
 def shingle_sets(docs: DataFrame, text_col: str = "review_text", min_words: int = 10, k: int = 3) -> DataFrame:
@@ -43,16 +44,28 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.7, bands: int = 10, rows: int = 4) -> DataFrame:
-    """Pairs (a < b) of documents whose exact shingle Jaccard index is at least ``threshold``."""
-    # The shingle sets feed both the signatures and the exact scoring: keep one copy.
-    shingles = shingles.persist()
-    buckets = minhash_bands(shingles, bands, rows)
+    """Pairs (a < b) of documents whose exact shingle Jaccard index is at least ``threshold``.
+
+    Documents with equal shingle sets are represented by the smallest of them: only different sets are
+    hashed and compared, and the pairs found are unfolded to all members at the end.
+    """
+    same = F.sha2(F.concat_ws("\n", F.array_sort("shingles")), 256)
+    members = cut_lineage(shingles.select("doc_id", same.alias("_set"), "shingles"))
+    first = members.groupBy("_set").agg(F.min("doc_id").alias("doc_id"))
+    sets = members.join(first, ["_set", "doc_id"], "left_semi").select("doc_id", "_set", "shingles")
+    buckets = minhash_bands(sets, bands, rows)
     left = buckets.select(F.col("doc_id").alias("doc_a"), "band", "bucket")
     right = buckets.select(F.col("doc_id").alias("doc_b"), "band", "bucket")
     cand = left.join(right, ["band", "bucket"]).filter(F.col("doc_a") < F.col("doc_b")) \
         .select("doc_a", "doc_b").distinct()
-    sa = shingles.select(F.col("doc_id").alias("doc_a"), F.col("shingles").alias("_sa"))
-    sb = shingles.select(F.col("doc_id").alias("doc_b"), F.col("shingles").alias("_sb"))
+    sa = sets.select(F.col("doc_id").alias("doc_a"), F.col("_set").alias("set_a"), F.col("shingles").alias("_sa"))
+    sb = sets.select(F.col("doc_id").alias("doc_b"), F.col("_set").alias("set_b"), F.col("shingles").alias("_sb"))
     scored = cand.join(sa, "doc_a").join(sb, "doc_b").select(
-        "doc_a", "doc_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
-    return scored.filter(F.col("similarity") >= threshold)
+        "set_a", "set_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")).filter(F.col("similarity") >= threshold)
+    copies = members.groupBy("_set").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    linked = scored.unionByName(copies.select(F.col("_set").alias("set_a"), F.col("_set").alias("set_b"),
+                                              F.lit(1.0).alias("similarity")))
+    a = members.select(F.col("_set").alias("set_a"), F.col("doc_id").alias("_a"))
+    b = members.select(F.col("_set").alias("set_b"), F.col("doc_id").alias("_b"))
+    pairs = linked.join(a, "set_a").join(b, "set_b").filter((F.col("set_a") != F.col("set_b")) | (F.col("_a") < F.col("_b")))
+    return pairs.select(F.least("_a", "_b").alias("doc_a"), F.greatest("_a", "_b").alias("doc_b"), "similarity")

@@ -60,9 +60,13 @@ def places_filter(spark: SparkSession, data_dir: str, has_website: bool | None =
 
 
 def featured_reviews_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    captures = Tables(spark, data_dir).page_captures
-    gated = cap.discovery_gate(cap.place_fields(captures))
-    return cap.featured_reviews_export(cap.featured_reviews_extract(captures), gated)
+    """Featured reviews of places that pass the discovery gate; the gate is checked before reviews are unfolded."""
+    gated = cap.discovery_gate(cap.place_fields(Tables(spark, data_dir).page_captures))
+    return cap.featured_reviews_layout(cap.featured_reviews_from_fields(gated))
+
+
+def website_contacts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cap.website_contacts(Tables(spark, data_dir).page_captures)
 
 
 def contact_responses_classify(spark: SparkSession, data_dir: str) -> DataFrame:

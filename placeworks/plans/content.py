@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,6 +204,69 @@ def batch_generate(spark: SparkSession, data_dir: str, backend=extractive_backen
 COPY_STAGES = {"overview": "overview", "photo": "photo_copy", "menu": "menu_copy"}
 
 
+def copy_requests(t: Tables, grouped: DataFrame, accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The (code, kind, category) requests without a success row: an overview for every place with reviews,
+    photo copy for profiled places with an accepted category, menu copy for places with published menu photos."""
+    codes = grouped.select("code")
+    images, _ = gallery_images(t.photo_tiles)
+    no_category = F.lit(None).cast("string").alias("category")
+    profiled = t.place_profiles.select("code").distinct()
+    wanted = {
+        "overview": codes.select("code", no_category),
+        "photo": codes.join(profiled, "code", "left_semi").join(accepted.select("code", "category"), "code"),
+        "menu": codes.join(images.filter(F.col("type") == "MENU"), "code", "left_semi").select("code", no_category),
+    }
+    parts = [lg.pending_work(rows, ledger, COPY_STAGES[kind], success_only=True).withColumn("kind", F.lit(kind))
+             for kind, rows in wanted.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def copy_verdicts(completions: DataFrame, accepted: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(code, kind) of completions that are fit to publish."""
+    overviews = ct.overview_verdict(ct.overview_parse(completions), ct.category_labels(taxonomy))
+    photos = ct.photo_verdict(ct.photo_parse(completions), accepted, ct.taxonomy_lists(taxonomy))
+    menus = completions.filter((F.col("kind") == "menu") & F.col("response").isNotNull())
+    return overviews.filter("accepted").select("code", F.lit("overview").alias("kind")) \
+        .unionByName(photos.filter("accepted").select("code", F.lit("photo").alias("kind"))) \
+        .unionByName(menus.select("code", "kind"))
+
+
+def copy_generation_run(spark: SparkSession, data_dir: str, backend=extractive_backend, sink: RunSink | None = None,
+                        parallelism: int | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    """Generate copy only where it is still lacking, so no finished request is paid for twice.
+
+    Requests with a success row in ``ledger`` (the stored run ledger by default) are dropped before the model
+    is called. Completions are written before they are judged; accepted copy gives a success row, the rest
+    failed rows, which the next run sends again.
+    """
+    t = Tables(spark, data_dir)
+    sink = sink or RunSink.fresh(spark, "copy_generation_run")
+    grouped = sink.write_table("review_texts", rv.reviews_group(t.review_feed))
+    accepted = sink.write_table("accepted_overviews", _accepted(t).select("code", "category"))
+    requests = sink.write_table("requests", copy_requests(t, grouped, accepted, t.run_ledger if ledger is None else ledger))
+    attributes = latest_by(t.place_profiles.select("code", "fetched_at", "orignalname", "fulladdress"), ["code"]) \
+        .select("code", F.col("orignalname").alias("name"), F.col("fulladdress").alias("address"))
+    places = requests.join(attributes, "code", "left")
+    parts = []
+    for kind, params in ct.GENERATION_PARAMS.items():
+        texts = grouped
+        if params["max_words"]:
+            words = F.slice(F.split("content", " ", -1), 1, params["max_words"])
+            texts = grouped.select("code", F.array_join(words, " ").alias("content"))
+        built = ct.prompt_build(kind, places.filter(F.col("kind") == kind).drop("kind"), texts,
+                                lists=ct.taxonomy_lists(t.taxonomy), categories=ct.category_labels(t.taxonomy))
+        parts.append(ct.batch_generate(built, backend, params, parallelism)
+                     .withColumn("max_tokens", F.lit(params["max_tokens"])))
+    now = F.localtimestamp().cast("timestamp_ntz")
+    done = sink.write_table("completions", reduce(DataFrame.unionByName, parts).withColumn("created_at", now))
+    fit = copy_verdicts(done, accepted, t.taxonomy).withColumn("_ok", F.lit(True))
+    judged = done.select("code", "kind").join(fit, ["code", "kind"], "left")
+    for kind, stage in COPY_STAGES.items():
+        sink.append_ledger(ledger_rows(judged.filter(F.col("kind") == kind), stage, F.col("_ok").isNotNull(),
+                                       F.lit("copy not accepted"), sink.run_id, key_col="code"))
+    return done.select("code", "kind", "max_tokens", F.col("response").alias("completion"), "input_tokens", "output_tokens")
+
+
 def stage_sources(t: Tables) -> dict[str, DataFrame]:
     comp = t.completions
     return {

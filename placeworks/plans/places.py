@@ -95,15 +95,8 @@ def faq_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fq.faq_pairs(Tables(spark, data_dir).faq_blocks)
 
 
-def _cleaned_blocks(blocks: DataFrame) -> DataFrame:
-    return valid_key_filter(blocks).withColumn("text", fq.clean_faq_text(F.col("text")))
-
-
 def faq_tagged(blocks: DataFrame) -> DataFrame:
-    cleaned = _cleaned_blocks(blocks)
-    # A thread without a question block counts as one with an empty question.
-    pairs = fq.faq_pairs(cleaned).withColumn("question", F.coalesce("question", F.lit("")))
-    return fq.faq_tag(pairs, cleaned)
+    return fq.faq_tag(valid_key_filter(blocks).withColumn("text", fq.clean_faq_text(F.col("text"))))
 
 
 def faq_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from placeworks.operators import hours as hr
 from placeworks.operators import ledger as lg
 from placeworks.operators import profiles as pf
 from placeworks.operators.keys import earliest_by, latest_by, valid_key_filter
+from placeworks.session import stored
 from placeworks.sources.sinks import RunSink, ledger_rows
 from placeworks.sources.tables import SCHEMAS, Tables
+from placeworks.sources.versions import table_versions
 
 
 def valid_key_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,26 +86,12 @@ def profiles_upsert_into(spark: SparkSession, updates: DataFrame, table_path: st
     wins, ties keep the greatest row), so a failed merge never corrupts the
     current state and a repeated or reordered merge converges to the same one.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions, taken = [], []
-    if fs.exists(jvm_path):
-        for st in fs.listStatus(jvm_path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                taken.append(int(name[2:]))
-                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    versions.append(int(name[2:]))
+    current, target = table_versions(spark, table_path)
     cols = [f.name for f in SCHEMAS["place_profiles"].fields]
     merged = valid_key_filter(updates).select(cols)
-    if versions:
-        current = spark.read.parquet(f"{table_path}/v={max(versions)}").select(cols)
-        merged = current.unionByName(merged)
-    state = latest_by(merged, ["code"], "fetched_at")
-    # A version folder left by a failed merge is skipped, never overwritten.
-    nxt = (max(taken) + 1) if taken else 0
-    state.write.mode("errorifexists").parquet(f"{table_path}/v={nxt}")
-    return spark.read.parquet(f"{table_path}/v={nxt}")
+    if current:
+        merged = spark.read.parquet(current).select(cols).unionByName(merged)
+    return stored(latest_by(merged, ["code"], "fetched_at"), target)
 
 
 def profiles_upsert(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
@@ -111,6 +99,10 @@ def profiles_upsert(spark: SparkSession, data_dir: str, sink: RunSink | None = N
     return profiles_upsert_into(spark, Tables(spark, data_dir).place_profiles, sink.table_path("current_profiles"))
 
 
+def profile_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.profile_history(Tables(spark, data_dir).place_profiles)
+
+
 def geocode_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["place_id", "orignalname", "fulladdress"])
     has_id = F.col("place_id").isNotNull() & (F.col("place_id") != "")
@@ -136,14 +128,18 @@ def rating_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
         "brand_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def hours_table_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
-    """Write the hours table: one row per place, weekday and range, in the fixed column order."""
-    latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["hours", "closed_label", "orignalname"])
+def hours_table(profiles: DataFrame) -> DataFrame:
+    """One row per open place, weekday and range, in the fixed column order."""
+    latest = pf.latest_profiles(profiles, ["hours", "closed_label", "orignalname"])
     open_places = latest.filter(F.col("closed_label").isNull() & F.col("hours").isNotNull()).select(
         "code", "orignalname", F.replace(F.col("hours"), F.lit(pf.HOURS_SUFFIX), F.lit("")).alias("hour"))
-    rows = hr.hours_explode(open_places)
+    return hr.hours_explode(open_places)
+
+
+def hours_table_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
+    """Write the hours table."""
     sink = sink or RunSink.fresh(spark, "hours_table_run")
-    return sink.write_table("hours", rows)
+    return sink.write_table("hours", hours_table(Tables(spark, data_dir).place_profiles))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -187,6 +183,18 @@ PUBLISHED_COLUMNS = ["code", "orignalname", "fulladdress", "price_levels", "phon
                      "about_status", "num_image", "place_id"]
 
 
+def published_profiles(passing: DataFrame) -> DataFrame:
+    """Normalized profiles that passed the gate, in the published layout."""
+    keys = url_keys(F.col("map_url"))
+    return passing.select(
+        "code", pf.clean_name(F.col("orignalname")).alias("orignalname"), F.col("_fulladdress").alias("fulladdress"),
+        "price_levels", F.col("_phone").alias("phone"), F.col("_phone_code").alias("phone_code"),
+        F.col("_rating").alias("rating"), F.col("_num_reviews").alias("num_reviews"),
+        keys["latitude"].alias("ordinatex"), keys["longitude"].alias("ordinatey"),
+        F.col("_embed_url").alias("emble"), "map_url", F.col("_hour").alias("hour"), "brand_type",
+        "about_status", F.col("_num_image").alias("num_image"), "place_id")
+
+
 def profile_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None,
                 translator: Translator = identity_translator) -> DataFrame:
     """Clean and gate pending profiles; write published profiles, order links and ledger rows."""
@@ -198,14 +206,7 @@ def profile_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None,
     sink = sink or RunSink.fresh(spark, "profile_run")
     judged = sink.write_table("profiles_judged", judged)
     passing = judged.filter(F.col("_reason").isNull())
-    keys = url_keys(F.col("map_url"))
-    published = passing.select(
-        "code", pf.clean_name(F.col("orignalname")).alias("orignalname"), F.col("_fulladdress").alias("fulladdress"),
-        "price_levels", F.col("_phone").alias("phone"), F.col("_phone_code").alias("phone_code"),
-        F.col("_rating").alias("rating"), F.col("_num_reviews").alias("num_reviews"),
-        keys["latitude"].alias("ordinatex"), keys["longitude"].alias("ordinatey"),
-        F.col("_embed_url").alias("emble"), "map_url", F.col("_hour").alias("hour"), "brand_type",
-        "about_status", F.col("_num_image").alias("num_image"), "place_id")
+    published = published_profiles(passing)
     names = published.select("code", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "orignalname",
                              F.col("orignalname").alias("name_clean"),
                              pf.has_pictographic(F.col("orignalname")).alias("flagged"))

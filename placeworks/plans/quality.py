@@ -3,6 +3,8 @@ publication readiness and sketch-based summaries."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -12,12 +14,12 @@ from pyspark.sql import functions as F
 from placeworks.functions.urls import host_after_slashes
 from placeworks.operators import captures as cap
 from placeworks.operators import content as ct
+from placeworks.operators import geo
+from placeworks.operators import images as im
 from placeworks.operators import profiles as pf
 from placeworks.operators import reviews as rv
 from placeworks.operators import similarity as sim
 from placeworks.operators.graph import connected_components
-from placeworks.operators.keys import valid_key_filter
-from placeworks.plans.places import faq_table, gallery_images, geocode_locations
 from placeworks.session import work_root
 from placeworks.sources.tables import Tables
 
@@ -89,27 +91,29 @@ def review_category_classify(spark: SparkSession, data_dir: str, features: int =
     return out.select("code", "predicted_category", F.col("label").isNotNull().alias("labeled"))
 
 
-def place_publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def readiness(t: Tables) -> DataFrame:
     """Per profiled place, which publication stages it passed and whether it is ready.
 
-    The codes each stage passes are stacked as (code, stage) and folded into
-    one row of flags per code by a single aggregate, then joined once.
+    Each stage is judged by the count or check that decides it, not by building its table. The outcomes are
+    stacked as (code, stage, passed) and folded into one row per code by a single aggregate.
     """
-    t = Tables(spark, data_dir)
-    codes = valid_key_filter(t.place_profiles.select("code")).distinct()
-    images, _ = gallery_images(t.photo_tiles)
-    kept, _ = rv.min_reviews_gate(t.review_feed.select("code", "review_id"))
-    parts = {
-        "profile_ok": pf.profile_gate(t.place_profiles).filter("passed"), "gallery_ok": images,
-        "reviews_ok": kept, "faq_ok": faq_table(t.faq_blocks), "location_ok": geocode_locations(t.geo_components),
-        "overview_ok": ct.accepted_overviews(t.completions, t.taxonomy),
+    checks = {
+        "profile_ok": (pf.profile_gate(t.place_profiles), F.col("passed")),
+        "gallery_ok": (im.general_photo_counts(t.photo_tiles), F.col("n_general") > im.MIN_GENERAL),
+        "reviews_ok": (rv.review_counts(t.review_feed), F.col("n_reviews") >= rv.MIN_REVIEWS),
+        "faq_ok": (t.faq_blocks, F.col("pos") > 0),
+        "location_ok": (geo.geocode_pivot(t.geo_components), geo.has_admin_data()),
+        "overview_ok": (ct.accepted_overviews(t.completions, t.taxonomy), F.lit(True)),
     }
-    stacked = None
-    for name, df in parts.items():
-        part = df.select("code", F.lit(name).alias("_stage"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    passed = stacked.groupBy("code").agg(*[F.bool_or(F.col("_stage") == n).alias(n) for n in parts])
-    out = codes.join(passed, "code", "left")
-    flags = {n: F.coalesce(F.col(n), F.lit(False)) for n in parts}
+    stacked = reduce(DataFrame.unionByName, [rows.select("code", F.lit(stage).alias("_stage"), ok.alias("_ok"))
+                                             for stage, (rows, ok) in checks.items()])
+    flags = {stage: F.coalesce(F.bool_or((F.col("_stage") == stage) & F.col("_ok")), F.lit(False)) for stage in checks}
     ready = flags["profile_ok"] & flags["gallery_ok"] & flags["location_ok"] & flags["overview_ok"]
-    return out.select("code", *[v.alias(k) for k, v in flags.items()], ready.alias("ready"))
+    # Every profiled place has a row of the profile check.
+    return stacked.groupBy("code").agg(
+        F.bool_or(F.col("_stage") == "profile_ok").alias("_profiled"), *[v.alias(k) for k, v in flags.items()],
+        ready.alias("ready")).filter("_profiled").drop("_profiled")
+
+
+def place_publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readiness(Tables(spark, data_dir))

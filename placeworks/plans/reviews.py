@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeworks.operators import ledger as lg
+from placeworks.operators import pages as pg
 from placeworks.operators import reviews as rv
+from placeworks.operators.captures import featured_reviews_extract
 from placeworks.operators.keys import valid_key_filter
 from placeworks.sources.sinks import RunSink, ledger_rows
 from placeworks.sources.tables import Tables
@@ -81,9 +83,8 @@ def review_feed_run(spark: SparkSession, data_dir: str, sink: RunSink | None = N
     """Export pending places' reviews in the seven-column layout (first ``cap`` per place)."""
     t = Tables(spark, data_dir)
     pending = lg.pending_work(t.review_feed, t.run_ledger, "reviews")
-    layout = rv.review_feed_layout(rv.latest_reviews(pending, rv.FEED_INPUT), cap)
     sink = sink or RunSink.fresh(spark, "review_feed_run")
-    out = sink.write_table("reviews", layout)
+    out = sink.write_table("reviews", rv.review_feed_layout(rv.first_reviews(pending, cap)))
     written = out.select("code").distinct().withColumn("_ok", F.lit(True))
     keys = pending.select("code").distinct().join(written, "code", "left")
     sink.append_ledger(ledger_rows(keys, "reviews", F.coalesce(F.col("_ok"), F.lit(False)),
@@ -91,15 +92,43 @@ def review_feed_run(spark: SparkSession, data_dir: str, sink: RunSink | None = N
     return out
 
 
+def review_text_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts in the feed style: plain spaces, no quotes, trimmed."""
+    return review_text_clean(spark, data_dir, "feed")
+
+
 def review_cards_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per captured review card: reviewer, guide status, relative time, star label,
-    card-cleaned text and aspect spans, keyed by place and position."""
-    feed = _feed(spark, data_dir)
-    guide = F.coalesce(F.lower(F.col("reviewer_meta")).contains("local guide"), F.lit(False))
-    return feed.select("code", "page_no", "pos", "review_id", F.col("user_name").alias("reviewer"),
-                       guide.alias("local_guide"), F.col("relative_date").alias("time"),
-                       F.col("rating_label").alias("star"), rv.clean_card_text(F.col("review_text")).alias("review"),
-                       F.col("aspect_spans").alias("spans"), "fetched_at")
+    """One row per review card of the stored review pages."""
+    return pg.review_cards_extract(Tables(spark, data_dir).html_captures)
+
+
+def review_links_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewer and review photo link with the one form by which it is recognized elsewhere."""
+    t = Tables(spark, data_dir)
+    return pg.review_links(pg.review_cards_extract(t.html_captures), featured_reviews_extract(t.page_captures))
+
+
+def review_pages_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None, min_cards: int = 10) -> DataFrame:
+    """Publish the cards of pending places' latest review page.
+
+    Places without a usable page, or with fewer than ``min_cards`` cards on it, fail. Pages are chosen by
+    their narrow columns, so only the chosen ones are parsed.
+    """
+    t = Tables(spark, data_dir)
+    pages = valid_key_filter(t.html_captures.filter(F.col("kind") == "reviews"))
+    pending = lg.pending_work(pages, t.run_ledger, "reviews")
+    sink = sink or RunSink.fresh(spark, "review_pages_run")
+    chosen = pages.join(pg.usable_review_pages(pending).select("page_id"), "page_id", "left_semi")
+    cards = sink.write_table("cards", pg.review_cards_extract(chosen))
+    counts = cards.groupBy("code").agg(F.count(F.lit(1)).alias("_cards"))
+    enough = counts.filter(F.col("_cards") >= min_cards).select("code", F.lit(True).alias("_ok"))
+    out = sink.write_table("review_cards", cards.join(enough, "code", "left_semi").select(
+        "code", F.col("url").alias("gg_url"), "reviewer", "status", "time", "star",
+        rv.clean_card_text(F.col("text")).alias("review"), pg.aspect_pairs(F.col("aspects")).alias("cat")))
+    keys = pending.select("code").distinct().join(enough, "code", "left")
+    sink.append_ledger(ledger_rows(keys, "reviews", F.coalesce(F.col("_ok"), F.lit(False)),
+                                   F.lit(f"no page with {min_cards} reviews"), sink.run_id, key_col="code"))
+    return out
 
 
 def review_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:

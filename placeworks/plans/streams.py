@@ -23,6 +23,11 @@ def incremental_stage_run(spark: SparkSession, data_dir: str, stages: tuple[str,
     return out
 
 
+def faq_ledger_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The FAQ stage alone: the ledger rows it appended for keys its ledger had not seen."""
+    return incremental_stage_run(spark, data_dir, ("faq",), root)
+
+
 def review_stream_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Consume the review feed as a stream and return one row per review, earliest capture first."""
     root = root or new_run_dir(spark, "review_stream_dedupe")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placeworks.sources.versions import table_versions
+
 OVERFLOW = "_overflow"
 RECORD = "_record"
 NULL_TOKENS = ("N/A",)
@@ -31,7 +33,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
           .option("header", True).option("multiLine", True).option("escape", '"').option("columnPruning", False)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RECORD)
           .option("encoding", "UTF-8").option("enforceSchema", True).csv(path))
-    fields = F.regexp_count(F.col(RECORD), F.lit(r'(?s)(?:^|,)(?:"(?:[^"]|"")*"|[^",]*)'))
+    # Spark refuses to read that text alone, so a part of no length of the first field goes with it.
+    record = F.concat_ws("", F.col(RECORD), F.substring(F.col(schema.fields[0].name).cast("string"), 1, 0))
+    fields = F.regexp_count(record, F.lit(r'(?s)(?:^|,)(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'))
     overflow = F.coalesce(fields > len(schema.fields), F.lit(False))
     if not keep_overflow:
         df = df.filter(~overflow)
@@ -59,14 +63,35 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+# Quotes are doubled, spaces at the ends stay, and '' is an empty field, as NULL is.
+WRITE_OPTIONS = {"header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+                 "ignoreTrailingWhiteSpace": False, "quoteAll": True}
+
+
 def csv_append(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path`` (created when absent), each part file with a header."""
-    _flat(df).write.mode("append").option("header", True).option("escape", '"').csv(path)
+    _flat(df).write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
 def csv_export(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write a final table in a fixed column order; an existing export is never replaced."""
-    _flat(df.select(*columns)).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    _flat(df.select(*columns)).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+
+
+def csv_publish(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Write the next version of the published table at ``path`` and read it back as text.
+
+    Readers take the latest version, so a second export replaces the first.
+    """
+    spark = df.sparkSession
+    csv_export(df, table_versions(spark, path)[1], columns)
+    return published(spark, path, columns)
+
+
+def published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The latest published version of a table; every value is text, and empty fields are NULL."""
+    layout = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return csv_scan(spark, table_versions(spark, path)[0], layout, null_tokens=())
 
 
 # The curated lists: file name, the kind of label it holds, and whether rows name a parent category.

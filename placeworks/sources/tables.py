@@ -22,6 +22,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_hits": _schema(("term_id", L), ("pos", I), ("link", S), ("sponsored", B), ("fetched_at", TS)),
     "page_captures": _schema(("capture_id", L), ("kind", S), ("url", S), ("ref", S), ("fetched_at", TS),
                              ("status", I), ("body", S)),
+    "html_captures": _schema(("page_id", L), ("kind", S), ("term_id", L), ("code", S), ("url", S),
+                             ("fetched_at", TS), ("status", I), ("body", S)),
     "place_profiles": _schema(("code", S), ("place_id", S), ("map_url", S), ("orignalname", S),
                               ("fulladdress", S), ("price_levels", S), ("phone", S), ("rating", S),
                               ("num_reviews", S), ("hours", S), ("closed_label", S), ("embed", S),

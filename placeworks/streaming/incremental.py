@@ -2,8 +2,7 @@
 
 Both jobs read their source with the file stream source and
 ``trigger(availableNow=True)``: every run consumes whatever files arrived
-since the last one and stops.  Progress (which files were consumed, and for
-the dedupe its aggregation state) lives in a checkpoint folder below the
+since the last one and stops.  Progress (which files were consumed) lives in a checkpoint folder below the
 shared checkpoint directory, so a stopped run resumes where it left off.
 
 Sinks are exactly-once per micro-batch without deleting anything: each
@@ -23,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeworks.operators.keys import valid_key_filter
+from placeworks.operators.keys import earliest_by, valid_key_filter
 from placeworks.operators.ledger import done_keys
+from placeworks.session import stored
 from placeworks.sources.sinks import ledger_rows
 from placeworks.sources.tables import LEDGER_SCHEMA, SCHEMAS
+from placeworks.sources.versions import table_versions
 
 STAGE_SOURCES = {"features": "about_items", "faq": "faq_blocks", "geocode": "geo_components"}
 STAGE_REASONS = {"features": "no features", "faq": "no answered question", "geocode": "no admin data"}
@@ -159,36 +160,25 @@ def review_stream_dedupe(spark: SparkSession, source_path: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain one row per review id, its earliest capture winning even when it arrives late.
 
-    A streaming aggregation keeps the earliest row per review in the state
-    store and emits only the rows that changed in each batch; the batch's
-    changes are written under its batch id, and the result table is the
-    earliest row per review over all changes.
+    Each batch is written as the earliest row per review within it; the result is the earliest row per review
+    over all batches. No review text is held in streaming state, and a replayed batch is written once.
     """
     reader = spark.readStream.schema(SCHEMAS["review_feed"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(source_path))
-    rest = [c for c in DEDUPE_COLUMNS if c not in ("review_id", "fetched_at")]
-    earliest = stream.groupBy("review_id").agg(F.min(F.struct("fetched_at", *rest)).alias("_r"))
+    stream = reader.parquet(stream_path(source_path)).select(DEDUPE_COLUMNS)
     outputs = BatchOutputs(spark, f"{root}/changes")
-    schema = SCHEMAS["review_feed"]
-    change_schema = T.StructType([schema[c] for c in DEDUPE_COLUMNS])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def keep_earliest(batch: DataFrame, batch_id: int) -> None:
         if outputs.committed(batch_id):
             return
         attempt = outputs.new_attempt(batch_id)
-        batch.select("review_id", "_r.*").select(DEDUPE_COLUMNS) \
-            .write.mode("errorifexists").parquet(outputs.path(attempt, "rows"))
+        earliest_by(batch, ["review_id"]).write.parquet(outputs.path(attempt, "rows"))
         outputs.commit(attempt)
 
-    query = (earliest.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (stream.writeStream.foreachBatch(keep_earliest)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    changes = outputs.read("rows", change_schema).select(DEDUPE_COLUMNS)
-    current = changes.groupBy("review_id").agg(F.min(F.struct("fetched_at", *rest)).alias("_r")) \
-        .select("review_id", "_r.*").select(DEDUPE_COLUMNS)
-    version = f"{root}/result/run={uuid.uuid4().hex[:12]}"
-    current.write.parquet(version)
-    return spark.read.parquet(version)
+    changes = outputs.read("rows", T.StructType([SCHEMAS["review_feed"][c] for c in DEDUPE_COLUMNS]))
+    return stored(earliest_by(changes, ["review_id"]), table_versions(spark, f"{root}/result")[1])

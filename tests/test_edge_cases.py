@@ -142,7 +142,7 @@ def test_faq_text_clean_and_tags(spark):
     cleaned = blocks.withColumn("text", fq.clean_faq_text(F.col("text")))
     assert [r.text for r in cleaned.orderBy("thread_id", "pos").collect()] == ["Hi", "", "Hi", "yes sure", "Other?", "no"]
     tags = {(r.thread_id, r.pos): (r.question_tag, r.answer_tag)
-            for r in fq.faq_tag(fq.faq_pairs(cleaned), cleaned).collect()}
+            for r in fq.faq_tag(cleaned).collect()}
     assert tags == {("t1", 1): ("Q1", "Q1.A1"), ("t2", 1): ("Q1", "Q1.A2"), ("t3", 1): ("Q2", "Q2.A1")}
 
 
@@ -242,14 +242,14 @@ def test_canonical_links(spark):
     from placeworks.functions.urls import canonical_link
     df = spark.createDataFrame([(
         "/url?q=https://site.test/&opi=1", "https://img.placecdn.test/p/AF1=w408-h306",
-        "https://lh5.googleusercontent.com/p/AF1QipX=w100-h100", "https://www.google.com/maps/contrib/1234?hl=en",
+        "https://lh5.googleusercontent.com/p/AF1QipX=w100-h100", "https://maps.example.test/maps/contrib/1234?hl=en",
         "https://other.test/x")], "w string, g string, r string, u string, o string")
     r = df.select(canonical_link("w", "website"), canonical_link("g", "gallery_photo"),
                   canonical_link("r", "review_photo"), canonical_link("u", "reviewer"),
                   canonical_link("o", "reviewer")).first()
     assert tuple(r) == ("https://site.test/", "https://img.placecdn.test/p/AF1=s0",
                         "https://lh3.ggpht.com/p/AF1QipX=s1024",
-                        "https://www.google.com/maps/contrib/1234/reviews?entry=ttu", None)
+                        "https://maps.example.test/maps/contrib/1234/reviews?entry=ttu", None)
 
 
 def test_record_mask(spark):
@@ -258,27 +258,14 @@ def test_record_mask(spark):
     assert masked.website == "*****" and "emails" not in masked.asDict()
 
 
-def test_compat_modes_follow_the_original_jobs(spark):
-    # FAQ numbering by last row: questions a, a, b.
+def test_questions_are_numbered_by_first_appearance(spark):
     blocks = spark.createDataFrame(
         [("c", f"t{i}", p, txt, dt.datetime(2024, 1, i + 1)) for i, q in enumerate(["a", "a", "b"])
-         for p, txt in ((0, q), (1, f"ans{i}"))],
+         for p, txt in ((0, q), (1, f"ans{i}"))] + [("c", "t9", 1, "lone", dt.datetime(2024, 1, 9))],
         "code string, thread_id string, pos int, text string, fetched_at timestamp_ntz")
-    tags = sorted((r.question_tag, r.answer_tag)
-                  for r in fq.faq_tag(fq.faq_pairs(blocks), blocks, compat=True).collect())
-    assert tags == [("Q2", "Q2.A1"), ("Q2", "Q2.A2"), ("Q3", "Q3.A1")]
-    default = sorted((r.question_tag, r.answer_tag) for r in fq.faq_tag(fq.faq_pairs(blocks), blocks).collect())
-    assert default == [("Q1", "Q1.A1"), ("Q1", "Q1.A2"), ("Q2", "Q2.A1")]
-    long_rows = fq.faq_long(fq.faq_tag(fq.faq_pairs(blocks), blocks, compat=True), compat=True)
-    assert long_rows.filter("type = 'Question'").count() == 3
-    # Hours: a lone marker goes to the opening time only.
-    df = spark.createDataFrame([("c", "n", "Friday, 5 to 10 PM")], "code string, orignalname string, hour string")
-    r = hr.hours_explode(df, compat=True).first()
-    assert (r.openingHour, r.openingType, r.closingHour, r.closingType) == ("05:00", "PM", "10:00", "AM")
-    # Scores: an odd token count drops the row.
-    sc = spark.createDataFrame([("c", dt.datetime(2024, 1, 1), "A###7.5###B")],
-                               "code string, created_at timestamp_ntz, score_text string")
-    assert ct.criteria_scores(sc, compat=True).count() == 0
+    rows = sorted((r.type, r.section, r.content) for r in fq.faq_long(fq.faq_tag(blocks)).collect())
+    assert rows == [("Answer", "Q1.A1", "ans0"), ("Answer", "Q1.A2", "ans1"), ("Answer", "Q2.A1", "ans2"),
+                    ("Answer", "Q3.A1", "lone"), ("Question", "Q1", "a"), ("Question", "Q2", "b"), ("Question", "Q3", "")]
 
 
 def test_captures_validate_writes_clean_and_quarantine(spark, sf001):
@@ -311,7 +298,7 @@ def test_route_outcomes_and_taxonomy_scan(spark, tmp_path):
     assert lists == {"Cafe": (1, ["Espresso Bar", "Tea, Room"], ["Value"]), "Park": (2, ["Garden"], [])}
 
 
-def test_photo_verdict_default_and_compat(spark):
+def test_photo_verdict(spark):
     words = " ".join(["w"] * 101)
     parsed = spark.createDataFrame([
         ("star", dt.datetime(2024, 1, 1), words, ["*Espresso Bar*", "Garden", "Tea Room"], "A###7", 1, 2),
@@ -326,6 +313,3 @@ def test_photo_verdict_default_and_compat(spark):
                for r in ct.photo_verdict(parsed, cats, lists).collect()}
     assert default == {"star": (True, "Espresso Bar", None, None), "short": (True, "Espresso Bar", "Tea Room", None),
                        "odd": (True, "Espresso Bar", None, None)}
-    compat = {r.code: (r.accepted, r.reason) for r in ct.photo_verdict(parsed, cats, lists, compat=True).collect()}
-    assert compat == {"star": (False, "invalid first sub-category"), "short": (False, "too few sub-categories"),
-                      "odd": (False, "odd score list")}

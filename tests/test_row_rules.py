@@ -114,3 +114,15 @@ def test_of_two_racing_attempts_one_commits(spark, tmp_path):
     assert not outputs.committed(0)
     assert [outputs.commit(first), outputs.commit(second)] == [True, False]
     assert outputs._commits() == [first]
+
+
+def test_published_csv_keeps_every_character(spark, tmp_path):
+    # Made-up fields with everything that CSV treats specially.
+    odd = ['say "hi"', 'a,b', 'back\\slash\\', 'two\nlines', 'cr\rlf\r\n', ' outer ', '\t', 'phở 😀', 'N/A', '"', '\\"', '""', '#', "x" * 9000]
+    rows = [(str(i), v, w) for i, (v, w) in enumerate(zip(odd, odd[1:] + odd[:1]))] + [("e", "", None), ("e", "", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    path = str(tmp_path / "table")
+    csv.csv_publish(df.limit(1), path, ["a", "b", "c"])
+    got = csv.csv_publish(df, path, ["b", "c", "a"])
+    assert got.count() == len(rows)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(repr((b or None, c or None, a)) for a, b, c in rows)
