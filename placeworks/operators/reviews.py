@@ -231,10 +231,14 @@ def reviews_group(reviews: DataFrame, max_words: int | None = None) -> DataFrame
             .filter(F.col("_before") < max_words).select("code", "page_no")
         texts = texts.join(needed, ["code", "page_no"], "left_semi")
     grouped = _page_then_place(texts, F.col("review_text"), ["pos", "review_id"])
-    content = F.array_join("items", " ")
-    if max_words is not None:
-        content = F.array_join(F.slice(F.split(content, " ", -1), 1, max_words), " ")
-    return grouped.select("code", content.alias("content"))
+    return first_words(grouped.select("code", F.array_join("items", " ").alias("content")), max_words)
+
+
+def first_words(grouped: DataFrame, max_words: int | None) -> DataFrame:
+    """Grouped review texts cut to ``max_words`` parts (all of them with None)."""
+    if max_words is None:
+        return grouped
+    return grouped.select("code", F.array_join(F.slice(F.split("content", " ", -1), 1, max_words), " ").alias("content"))
 
 
 NEST_TYPE = "array<struct<review_id:string,rating_label:string,review_text:string,relative_date:string>>"

@@ -93,12 +93,11 @@ def photo_content_run(spark: SparkSession, data_dir: str, sink: RunSink | None =
     """Validate photo copy of eligible codes against their category taxonomy; write the table
     with scores as JSON text; ledger every eligible code."""
     t = Tables(spark, data_dir)
-    accepted = _accepted(t)
-    eligible = lg.pending_work(accepted.select("code", "category"), t.run_ledger, "photo_copy")
+    sink = sink or RunSink.fresh(spark, "photo_content_run")
+    eligible = sink.write_table("eligible", lg.pending_work(_accepted(t).select("code", "category"), t.run_ledger, "photo_copy"))
     photos = t.completions.filter(F.col("kind") == "photo").join(eligible, "code", "left_semi")
     parsed = ct.photo_parse(ct.latest_response(photos, "photo"))
     verdict = ct.photo_verdict(parsed, eligible, ct.taxonomy_lists(t.taxonomy))
-    sink = sink or RunSink.fresh(spark, "photo_content_run")
     verdict = sink.write_table("photo_verdicts", verdict)
     ok = verdict.filter("accepted").select(ct.PHOTO_COLUMNS)
     sink.write_table("photo_content", ok.withColumn("sub_score", F.to_json("sub_score")))
@@ -114,10 +113,10 @@ def menu_content_run(spark: SparkSession, data_dir: str, sink: RunSink | None =
     t = Tables(spark, data_dir)
     images, _ = gallery_images(t.photo_tiles)
     with_menu = images.filter(F.col("type") == "MENU").select("code").distinct()
-    eligible = lg.pending_work(with_menu, t.run_ledger, "menu_copy")
+    sink = sink or RunSink.fresh(spark, "menu_content_run")
+    eligible = sink.write_table("eligible", lg.pending_work(with_menu, t.run_ledger, "menu_copy"))
     menus = t.completions.filter(F.col("kind") == "menu").join(eligible, "code", "left_semi")
     rows = ct.menu_rows(ct.latest_response(menus, "menu"))
-    sink = sink or RunSink.fresh(spark, "menu_content_run")
     out = sink.write_table("menu_content", rows)
     judged = eligible.join(out.select("code", F.lit(True).alias("_ok")), "code", "left")
     sink.append_ledger(ledger_rows(judged, "menu_copy", F.coalesce(F.col("_ok"), F.lit(False)),
@@ -145,7 +144,7 @@ def prompts(t: Tables) -> DataFrame:
     places, taxonomy = _prompt_inputs(t)
     lists = ct.taxonomy_lists(taxonomy)
     full = rv.reviews_group(t.review_feed)
-    cut = rv.reviews_group(t.review_feed, ct.GENERATION_PARAMS["photo"]["max_words"])
+    cut = rv.first_words(full, ct.GENERATION_PARAMS["photo"]["max_words"])
     overview = ct.prompt_build("overview", places, full, categories=ct.category_labels(taxonomy))
     photo = ct.prompt_build("photo", places, cut, lists=lists)
     menu = ct.prompt_build("menu", places, cut)
@@ -249,11 +248,7 @@ def copy_generation_run(spark: SparkSession, data_dir: str, backend=extractive_b
     places = requests.join(attributes, "code", "left")
     parts = []
     for kind, params in ct.GENERATION_PARAMS.items():
-        texts = grouped
-        if params["max_words"]:
-            words = F.slice(F.split("content", " ", -1), 1, params["max_words"])
-            texts = grouped.select("code", F.array_join(words, " ").alias("content"))
-        built = ct.prompt_build(kind, places.filter(F.col("kind") == kind).drop("kind"), texts,
+        built = ct.prompt_build(kind, places.filter(F.col("kind") == kind).drop("kind"), rv.first_words(grouped, params["max_words"]),
                                 lists=ct.taxonomy_lists(t.taxonomy), categories=ct.category_labels(t.taxonomy))
         parts.append(ct.batch_generate(built, backend, params, parallelism)
                      .withColumn("max_tokens", F.lit(params["max_tokens"])))

@@ -5,7 +5,14 @@ import datetime as dt
 from placeworks.operators import captures as cap
 from placeworks.operators import pages as pg
 from placeworks.operators import profiles as pf
+from placeworks.operators.hours import WEEKDAYS
+from placeworks.operators.reviews import reviews_group
 from placeworks.plans import content, reviews
+from placeworks.plans.captures import places_filter
+from placeworks.plans.pages import place_pages_assemble
+from placeworks.plans.places import faq_table, features_table, gallery_images
+from placeworks.plans.profiles import hours_table
+from placeworks.plans.quality import place_publish_readiness
 from placeworks.sources.sinks import RunSink
 from placeworks.sources.tables import SCHEMAS, Tables
 
@@ -42,7 +49,7 @@ def test_result_links(spark):
     place, other = "https://m.test/maps/place/A", "https://m.test/maps/place/B"
     feed = f'<div role="feed"><div class="card"><h1 class="ad">Ad</h1><a href="{other}"></a></div>' \
            f'<div class="card wide"><a href="{place}?a=1&amp;b=2"></a><a href="https://a.test">Website</a></div></div>'
-    state = '<script>;window.APP_INITIALIZATION_STATE=[null,null,null,[null,")]}\'\\n[[null,[null' + ',null' * 0 + ']]]"]];window.APP_FLAGS=[1]</script>'
+    state = "<script>;window.APP_INITIALIZATION_STATE=[null,null,null,[null]];window.APP_FLAGS=[1]</script>"
     one = '<script>;window.APP_INITIALIZATION_STATE=[0,0,0,[")]}\'\\n[0,0,0,0,0,0,[' + "null," * 27 + f'\\"{place}\\"]]"]];window.APP_FLAGS</script>'
     df = pages(spark, [(1, "results", 7, None, "https://m.test/maps/search/x", NOON, 200, feed),
                        (2, "results", 8, None, place, NOON, 200, "<html></html>"),
@@ -98,3 +105,36 @@ def test_finished_copy_is_not_requested_again(spark, sf001):
     again = content.copy_generation_run(spark, sf001, ledger=ledger)
     failed = first.read_ledger().filter("status = 'failed'").count()
     assert again.count() == failed < sent.count()
+
+
+def test_page_records_hold_the_rows_of_each_table(spark, sf001):
+    t = Tables(spark, sf001)
+    records = place_pages_assemble(spark, sf001).collect()
+    codes = {r.code for r in records}
+    assert codes == {r.code for r in place_publish_readiness(spark, sf001).collect() if r.ready} and codes
+    tables = {"hours": hours_table(t.place_profiles), "images": gallery_images(t.photo_tiles)[0],
+              "faq": faq_table(t.faq_blocks), "features": features_table(t.about_items)}
+    for name, rows in tables.items():
+        got = sorted(repr((r.code, item.asDict())) for r in records for item in r[name])
+        fields = next(r[name][0].asDict() for r in records if r[name])
+        want = sorted(repr((r.code, {f: r[f] for f in fields})) for r in rows.collect() if r.code in codes)
+        assert got == want, name
+    for r in records:
+        days = [WEEKDAYS.index(h.day) for h in r.hours]
+        assert days == sorted(days) and r.images[0].type == "MAIN" and len(r.reviews) <= 100
+        assert not r.faq or (r.faq[0].section, r.faq[1].section) == ("Q1", "Q1.A1")
+
+
+def test_word_budget_cuts_grouped_reviews(spark, sf001):
+    feed = Tables(spark, sf001).review_feed
+    full = {r.code: " ".join(r.content.split(" ")[:500]) for r in reviews_group(feed).collect()}
+    assert {r.code: r.content for r in reviews_group(feed, 500).collect()} == full
+
+
+def test_places_filter_parameters(spark, sf001):
+    rows = places_filter(spark, sf001).collect()
+    def kept(**how):
+        return sorted(r.capture_id for r in places_filter(spark, sf001, **how).collect())
+    assert kept(has_website=True) == sorted(r.capture_id for r in rows if r.website is not None)
+    assert kept(has_website=False, min_reviews=50) == \
+        sorted(r.capture_id for r in rows if r.website is None and r.reviews is not None and r.reviews >= 50)
