@@ -1,7 +1,7 @@
 """Key handling shared by every stage: valid codes, latest and first rows per key.
 
 "Latest row per key" is an aggregate, not a window: ``max(struct(order, row))``
-runs as a hash aggregate with a map-side partial step, so a hot key is
+runs as a sort aggregate with a map-side partial step, so a hot key is
 reduced inside each input partition before the shuffle instead of being
 sorted whole in one task.
 """

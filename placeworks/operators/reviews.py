@@ -3,7 +3,7 @@
 The feed has a hot place holding a large share of all rows, so per-place work
 avoids windows over whole places where it can:
 
-* latest/first row per review is a hash aggregate keyed by review id;
+* latest/first row per review is an aggregate keyed by review id, partly done before the shuffle;
 * per-place counts use partial aggregation before the shuffle;
 * top-n per place filters ``row_number() <= n`` directly, which Spark plans
   as a partial ``WindowGroupLimit`` before the exchange;
