@@ -57,6 +57,12 @@ def _hash_slice(data: np.ndarray, is_word: np.ndarray, starts: np.ndarray, ends:
     return mix(np.add.reduceat(value, first))
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of one text begin."""
+    is_word = ~_SPACE[data]
+    return np.flatnonzero(is_word & ~np.concatenate([[False], is_word[:-1]]))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of all texts, in order, and each text's number of words."""
     is_word = ~_SPACE[data]

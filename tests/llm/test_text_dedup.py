@@ -85,6 +85,39 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert got == {**dict(rows), 2: f"{own[2]} {own[3]}", 7: f"{own[7]}\n"}
 
 
+def _without_earlier_runs(rows, n):
+    """The words that stay if each run of ``n`` words goes that an earlier text holds, or its own before it."""
+    seen, out = set(), {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        runs = [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+        gone = set()
+        for i, run in enumerate(runs):
+            if run in seen or runs.index(run) + n <= i:
+                gone.update(range(i, i + n))
+        seen.update(runs)
+        out[doc_id] = [w for i, w in enumerate(words) if i not in gone]
+    return out
+
+
+def test_runs_of_uneven_sentences_go_as_a_whole(spark):
+    """Made-up texts that share one to four sentences of 3 to 40 words, at sentence ends."""
+    rng = random.Random(4)
+    sentence = lambda: " ".join(_words(rng, rng.randint(3, 40))) + "."
+    pool = [sentence() for _ in range(40)]
+    rows = [(1, f"{sentence()} {(a := ' '.join(_words(rng, 40)) + '.')} {(b := ' '.join(_words(rng, 35)) + '.')} {sentence()}"),
+            (2, f"Own start. {a} {b} Own end.")]
+    for i in range(3, 80):
+        at = rng.randrange(37)
+        rows.append((i, " ".join([sentence(), *pool[at:at + rng.randint(1, 4)], sentence()])))
+    rows += [(80, "again and " * 100), (81, rows[5][1]), (81, rows[6][1] + " more")]
+    got = remove_repeated_runs(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert next(r.text for r in got if r.doc_id == 2) == "Own start. Own end."
+    want = _without_earlier_runs(rows[:-2], 40)
+    assert {r.doc_id: r.text.split() for r in got if r.doc_id < 81} == want
+    assert sorted(r.text for r in got if r.doc_id == 81) == ["", "more"]
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicates, remove_repeated_runs])
 def test_empty_table_and_repeated_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
