@@ -34,10 +34,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target size; documents stay whole."""
-    taken = source_mix(docs).filter("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    repeats = taken.filter("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
-    return docs.join(repeats, "doc_id").select(docs.columns)
+    """Repeat or leave out documents until each source has its target size; documents stay whole.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own. Its table is written, as
+    numbers given anew may differ. Rows without an id are drawn by their text.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'mix')}/numbered")
+    drawn = numbered.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = source_mix(drawn, "_row").filter("size > 0") \
+        .select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    repeats = taken.filter("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row")
+    return numbered.join(repeats, "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,11 +43,11 @@ def _totals_before(totals: DataFrame, within: list[str], by: str, name: str) ->
 
 
 def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.5, most: float = 2.0,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each of the ``docs`` (doc_id, source, size, quality) a mix takes.
 
     ``source_weight`` is computed from ``source_rank``, the source's place by code point from 0 on, null
-    last. Returns doc_id, size, source_size, target and taken; taken counts repeats, and the document in
+    last. Returns doc_id, the ``carried`` columns, size, source_size, target and taken; taken counts repeats, and the document in
     which a target is reached gives a part. Null or negative sizes count as 0, a null quality as 1, and
     quality below 0.001 as 0.001. Empty documents are never taken. An empty table gives no rows.
     """
@@ -56,7 +56,7 @@ def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.5, most
     key = -F.log(draw) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(0.001))
     place = F.log2(key) * RANGES_PER_OCTAVE
     rows = docs.select(
-        "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),
+        "doc_id", *carried, F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),
         F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long").alias("size"), key.alias("key"),
         F.floor(place).alias("range"), F.floor((place - F.floor(place)) * RANGES_PER_OCTAVE).alias("part"))
     rows = stored(rows, f"{run_dir}/rows")
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.5, most
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     before = F.col("in_source") + F.col("in_range") + F.col("in_part")
     sampled = F.greatest(F.least(rest - before, F.col("size")), F.lit(0))
-    return placed.select("doc_id", "size", "source_size", "target", (epochs * F.col("size") + sampled).alias("taken"))
+    return placed.select("doc_id", *carried, "size", "source_size", "target", (epochs * F.col("size") + sampled).alias("taken"))
 
 
 def word_count(text: Column) -> Column:

@@ -33,12 +33,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), keep_ids=False).drop("ids")
 
 
-def source_mix(docs: DataFrame) -> DataFrame:
+def source_mix(docs: DataFrame, *carried: str) -> DataFrame:
     """Mix documents (doc_id, source, text) to 150 % of their words, sources weighing 3, 1, 2 in turn."""
-    sized = docs.select("doc_id", "source", "text", mixing.word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", *carried, "source", "text", mixing.word_count(F.col("text")).alias("size"))
     weighed = sized.withColumn("quality", mixing.plain_text_weight(F.col("text"), F.col("size"))).drop("text")
     weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("source_rank") % len(SOURCE_WEIGHTS))
-    return mixing.mix_sources(weighed, weight)
+    return mixing.mix_sources(weighed, weight, carried=carried)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
