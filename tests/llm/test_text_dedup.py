@@ -118,6 +118,15 @@ def test_runs_of_uneven_sentences_go_as_a_whole(spark):
     assert sorted(r.text for r in got if r.doc_id == 81) == ["", "more"]
 
 
+def test_a_passage_behind_an_unfinished_sentence_goes(spark):
+    """Made-up texts: 15 words of the passage stand in one sentence with the text before it."""
+    rng = random.Random(5)
+    passage = " ".join(" ".join(_words(rng, n)) + "." for n in (15, 20, 17))
+    rows = [(1, f"One start {passage} One end."), (2, f"Another beginning {passage} Another end.")]
+    got = {r.doc_id: r.text for r in remove_repeated_runs(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "Another beginning Another end."}
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicates, remove_repeated_runs])
 def test_empty_table_and_repeated_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
