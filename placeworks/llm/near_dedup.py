@@ -6,7 +6,8 @@ similarity s share a table with probability (1 - (1 - s^2)^6)^2: 0.9991 at 0.85,
 
 Texts with equal shingle sets form one class, and only classes are compared. In each table, every class
 is paired with its bucket's first; pairs that a sketch of the sets finds alike join their classes into
-families. Within a family, full sets are compared in blocks, in which all links are found but only a
+families. Where a bucket holds classes unlike its first, such as a page and its copy among longer pages that
+quote it, the sketches of all that aren't close to the first are compared with each other. Within a family, full sets are compared in blocks, in which all links are found but only a
 spanning forest is returned. So a bucket or family of any size is neither cut short nor spelled out in pairs.
 """
 
@@ -30,7 +31,10 @@ COLLECTION = 6
 BINS = 64
 #: Share of equal bins from which two texts are of one family; links have at least 0.8.
 ALIKE = 0.5
+#: The same where two texts are compared directly, not by way of a third one.
+DIRECTLY_ALIKE = 0.6
 BLOCK_DOCUMENTS = 128
+BLOCK_SKETCHES = 1024
 _SLICE = 1 << 14
 _COLUMNS = 1 << 13
 _FACTORS = mix(np.arange(1, 4 * COLLECTION + 1, dtype=np.uint64)) | np.uint64(1)
@@ -69,8 +73,40 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, BINS) for c in ("bins_a", "bins_b"))
-        same = ((a == b) & (a > 0)).sum(axis=1) >= ALIKE * ((a > 0) | (b > 0)).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(same))
+        share = ((a == b) & (a > 0)).sum(axis=1) / ((a > 0) | (b > 0)).sum(axis=1)
+        # What is closer to a than this can't be directly alike to a text that is unlike a.
+        apart = share < ALIKE + 1 - DIRECTLY_ALIKE
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["keys"], pa.array(share >= ALIKE), pa.array(apart)],
+                                         ["a", "b", "keys", "alike", "apart"])
+
+
+def _link_sketches(table: pa.Table) -> pa.Table:
+    """Links among some sketches, as edges to each component's smallest id."""
+    ids = table["id"].to_numpy()
+    bins = np.frombuffer(b"".join(table["bins"].to_pylist()), "<u2").reshape(-1, BINS)
+    same, either = np.zeros((2, len(ids), len(ids)), np.uint8)
+    for column in bins.T:
+        held = column > 0
+        same += (column[:, None] == column) & held
+        either += held[:, None] | held
+    linked = same >= np.float32(DIRECTLY_ALIKE) * either
+    np.fill_diagonal(linked, True)
+    return pa.table({"a": components(linked, ids), "b": ids})
+
+
+def _links_beside_first(apart: DataFrame, classes: DataFrame, run_dir: str) -> DataFrame:
+    """Links (a, b) among the classes (key, id, alike) that aren't close to their bucket's first."""
+    busy = apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
+                                    F.count_if(~F.col("alike")).alias("unlike")).filter("n > 1 AND unlike > 0")
+    # Buckets of different tables that hold the same classes are compared once.
+    busy = busy.groupBy("n", "members").agg(F.min("key").alias("key"))
+    busy = stored(busy.select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).alias("blocks")), f"{run_dir}/busy")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cells = apart.join(busy, "key").join(classes.select("id", "bins"), "id") \
+        .select("key", "id", "bins", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")) \
+        .select("key", "id", "bins", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    links = cells.groupBy("key", "i", "j").applyInArrow(lambda t: _link_sketches(t.select(["id", "bins"])), "a long, b long")
+    return links.filter("a < b")
 
 
 def _families(classes: DataFrame, run_dir: str) -> DataFrame:
@@ -80,11 +116,14 @@ def _families(classes: DataFrame, run_dir: str) -> DataFrame:
     rows = classes.select("id", F.explode(keys).alias("key"))
     buckets = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     buckets = stored(buckets.filter("first < last").select("key", "first"), f"{run_dir}/buckets")
-    pairs = rows.join(buckets, "key").filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    pairs = stored(pairs.distinct(), f"{run_dir}/pairs")
+    pairs = rows.join(buckets, "key").filter("id > first").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
+    pairs = stored(pairs.agg(F.collect_list("key").alias("keys")), f"{run_dir}/pairs")
     of_a = classes.select(F.col("id").alias("a"), F.col("bins").alias("bins_a"))
     of_b = classes.select(F.col("id").alias("b"), F.col("bins").alias("bins_b"))
-    return connected_components(pairs.join(of_a, "a").join(of_b, "b").mapInArrow(_alike, "a long, b long"))
+    compared = stored(pairs.join(of_a, "a").join(of_b, "b").mapInArrow(
+        _alike, "a long, b long, keys array<long>, alike boolean, apart boolean"), f"{run_dir}/compared")
+    apart = compared.filter("apart").select(F.explode("keys").alias("key"), F.col("b").alias("id"), "alike")
+    return connected_components(compared.filter("alike").select("a", "b").unionByName(_links_beside_first(apart, classes, run_dir)))
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:

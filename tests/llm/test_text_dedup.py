@@ -65,6 +65,18 @@ def test_near_copies_match_comparing_all_pairs(spark, texts):
         {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_are_found_among_longer_pages_that_quote_them(spark):
+    """Made-up pages; those that quote come first, so that they lead most buckets."""
+    rng, quoting, pages = random.Random(6), [], []
+    for _ in range(25):
+        page = _words(rng, 100)
+        quoting += [" ".join(page + _words(rng, 150)) for _ in range(120)]
+        pages += [" ".join(page), " ".join([*page[:-2], "other", "end"])]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(quoting + pages)), SCHEMA), 85).collect()
+    n = len(quoting)
+    assert {r.doc_id: r.component_id for r in rows} == {i: i if i < n else i - (i - n) % 2 for i in range(n + len(pages))}
+
+
 def test_shingles_of_words_as_python_splits_them():
     text = "One two\tthree FOUR\nfive one TWO three four five"
     words = text.lower().split()
