@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeworks.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality, token_files, url_rules, vector_dedup, warc
+from placeworks.llm import (chat, exact_dedup, fill_middle, line_dedup, mixing, near_dedup, packing, quality, token_files,
+                            url_rules, vector_dedup, warc, whitening)
 
 #: Source weights repeat in this order over the sources by code point.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -80,3 +81,24 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact copies of every document, but for the case of letters."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one per row."""
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    value = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", value).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations hold when they are read back."""
+    return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def filled_in_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is laid out for filling in its middle, and whether that can be undone."""
+    done = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_middle.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
