@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from placeworks.functions.text import col
 
 
+def decimal(c: Column | str) -> Column:
+    """Text that is a plain decimal number, else NULL: no exponent, type suffix, NaN or infinity."""
+    return F.when(col(c).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), col(c).try_cast("double"))
+
+
 def first_decimal(c: Column | str, default: float | None = 0.0) -> Column:
     """First number (digits, optionally ',' or '.' and digits), comma read as the point."""
     raw = F.regexp_extract(col(c), r"(\d+(?:[.,]\d+)?)", 1)

@@ -7,16 +7,16 @@ No join forces a broadcast: Spark broadcasts the short taxonomy lists by their s
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placeworks.functions.numbers import decimal
 from placeworks.functions.text import strip
 from placeworks.functions.urls import after_first
 from placeworks.operators.keys import latest_by
+from placeworks.sources.replies import Backend, ReplyStore, request_key
 
 OVERVIEW_TYPE = "HOME.S1.P1.C1"
 PHOTO_TYPE = "PHOTO.S20.P1.C1"
@@ -82,7 +82,6 @@ def photo_parse(completions: DataFrame) -> DataFrame:
 
 
 SCORE_MAP = "map<string,double>"
-DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def score_map(score_text: Column) -> Column:
@@ -90,9 +89,8 @@ def score_map(score_text: Column) -> Column:
     tokens = F.split(score_text, "###", -1)
     n = F.size(tokens)
     idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < n))
-    number = lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double"))
     pairs = F.transform(idx, lambda i: F.struct(i.alias("i"), strip(F.get(tokens, i)).alias("k"),
-                                                 number(strip(F.get(tokens, i + 1))).alias("v")))
+                                                 decimal(strip(F.get(tokens, i + 1))).alias("v")))
     readable = F.filter(pairs, lambda p: p["v"].isNotNull())
     last = F.filter(readable, lambda p: ~F.exists(readable, lambda q: (q["k"] == p["k"]) & (q["i"] > p["i"])))
     entries = F.transform(last, lambda p: F.struct(p["k"].alias("key"), p["v"].alias("value")))
@@ -261,35 +259,16 @@ def prompt_build(kind: str, places: DataFrame, grouped: DataFrame, lists: DataFr
     return rows.select("code", F.lit(kind).alias("kind"), text.alias("prompt"))
 
 
-Backend = Callable[[pd.Series, dict], pd.DataFrame]
-GENERATED_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("response", T.StringType()), T.StructField("input_tokens", T.IntegerType()),
-    T.StructField("output_tokens", T.IntegerType()),
-])
-
-
-def batch_generate(prompts: DataFrame, backend: Backend, params: dict | None = None,
+def batch_generate(prompts: DataFrame, backend: Backend, store: ReplyStore, params: dict | None = None,
                    parallelism: int | None = None) -> DataFrame:
-    """One completion per prompt from a caller-supplied backend, run in Arrow batches.
+    """One completion per prompt (code, kind, prompt) from a caller-supplied backend.
 
-    ``backend(prompts, params)`` gets a pandas Series of prompt texts and
-    returns a frame with ``response``, ``input_tokens`` and ``output_tokens``.
-    ``parallelism`` bounds how many tasks call the backend at once.  Results
-    are not repeatable, so callers write them before reading them twice.
+    Replies that ``store`` holds for the same prompt and parameters are used again. A column ``tries``, if there
+    is one, tells apart prompts that are sent anew because their last completion was no good.
     """
     params = dict(params or {})
-    src = prompts.repartition(parallelism) if parallelism else prompts
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            kind_params = {k: v for k, v in params.items()}
-            out = backend(batch["prompt"], kind_params)
-            yield pd.DataFrame({"code": batch["code"].values, "kind": batch["kind"].values,
-                                "response": out["response"].values,
-                                "input_tokens": out["input_tokens"].astype("int32").values,
-                                "output_tokens": out["output_tokens"].astype("int32").values})
-
-    return src.select("code", "kind", "prompt").mapInPandas(run, GENERATED_SCHEMA)
+    tries = [F.col("tries").cast("string")] if "tries" in prompts.columns else []
+    asked = prompts.select("code", "kind", F.col("prompt").alias("request"),
+                           request_key(F.col("prompt"), params, *tries).alias("key"))
+    replies = store.answer(asked, backend, params, parallelism)
+    return asked.join(replies, "key").select("code", "kind", "response", "input_tokens", "output_tokens")

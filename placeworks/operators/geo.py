@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeworks.functions.numbers import decimal
 from placeworks.functions.text import strip
 
 # Component keys and the location columns they fill.
@@ -49,8 +50,8 @@ def geocode_pivot(components: DataFrame) -> DataFrame:
     lng_raw = F.when(F.instr(coords, ",") > 0, F.regexp_extract(coords, "(?s)^[^,]*,(.*)$", 1))
     lng = strip(F.substring_index(lng_raw, "   ", 1))
     cols = [F.col("code"),
-            lat.try_cast("double").alias("latitude"),
-            lng.try_cast("double").alias("longitude")]
+            decimal(lat).alias("latitude"),
+            decimal(lng).alias("longitude")]
     for _, name in LEVELS:
         cols.append(F.coalesce(F.nullif(clean_component(F.col(f"_{name}")), F.lit("")),
                                F.lit(MISSING)).alias(name))

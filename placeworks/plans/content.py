@@ -14,6 +14,7 @@ from placeworks.operators import profiles as pf
 from placeworks.operators import reviews as rv
 from placeworks.operators.keys import latest_by
 from placeworks.plans.places import gallery_images
+from placeworks.sources.replies import ReplyStore
 from placeworks.sources.sinks import RunSink, ledger_rows
 from placeworks.sources.tables import Tables
 
@@ -186,17 +187,18 @@ def extractive_backend(texts: pd.Series, params: dict) -> pd.DataFrame:
     return pd.DataFrame({"response": out, "input_tokens": n_in, "output_tokens": n_out})
 
 
-def batch_generate(spark: SparkSession, data_dir: str, backend=extractive_backend,
-                   sink: RunSink | None = None, parallelism: int | None = None) -> DataFrame:
-    """Generate one completion per prompt and write them before anything reads them."""
-    t = Tables(spark, data_dir)
-    built = prompts(t)
-    parts = []
-    for kind, params in ct.GENERATION_PARAMS.items():
-        parts.append(ct.batch_generate(built.filter(F.col("kind") == kind), backend, params, parallelism))
-    generated = parts[0].unionByName(parts[1]).unionByName(parts[2])
+def batch_generate(spark: SparkSession, data_dir: str, backend=extractive_backend, sink: RunSink | None = None,
+                   parallelism: int | None = None, store: ReplyStore | None = None) -> DataFrame:
+    """Generate one completion per prompt and write them before anything reads them.
+
+    Runs that share a ``store`` pay for a prompt once; by default each run has its own.
+    """
     sink = sink or RunSink.fresh(spark, "batch_generate")
-    stamped = generated.withColumn("created_at", F.localtimestamp().cast("timestamp_ntz"))
+    store = store or ReplyStore(spark, sink.table_path("replies"))
+    built = sink.write_table("prompts", prompts(Tables(spark, data_dir)))
+    parts = [ct.batch_generate(built.filter(F.col("kind") == kind), backend, store, params, parallelism)
+             for kind, params in ct.GENERATION_PARAMS.items()]
+    stamped = reduce(DataFrame.unionByName, parts).withColumn("created_at", F.localtimestamp().cast("timestamp_ntz"))
     return sink.write_table("completions", stamped)
 
 
@@ -231,18 +233,22 @@ def copy_verdicts(completions: DataFrame, accepted: DataFrame, taxonomy: DataFra
 
 
 def copy_generation_run(spark: SparkSession, data_dir: str, backend=extractive_backend, sink: RunSink | None = None,
-                        parallelism: int | None = None, ledger: DataFrame | None = None) -> DataFrame:
+                        parallelism: int | None = None, ledger: DataFrame | None = None,
+                        store: ReplyStore | None = None) -> DataFrame:
     """Generate copy only where it is still lacking, so no finished request is paid for twice.
 
     Requests with a success row in ``ledger`` (the stored run ledger by default) are dropped before the model
     is called. Completions are written before they are judged; accepted copy gives a success row, the rest
-    failed rows, which the next run sends again.
+    failed rows, which the next run sends again. If a run breaks off, the next one with the same ``store``
+    uses what was paid for.
     """
     t = Tables(spark, data_dir)
     sink = sink or RunSink.fresh(spark, "copy_generation_run")
+    store = store or ReplyStore(spark, sink.table_path("replies"))
+    ledger = t.run_ledger if ledger is None else ledger
     grouped = sink.write_table("review_texts", rv.reviews_group(t.review_feed))
     accepted = sink.write_table("accepted_overviews", _accepted(t).select("code", "category"))
-    requests = sink.write_table("requests", copy_requests(t, grouped, accepted, t.run_ledger if ledger is None else ledger))
+    requests = sink.write_table("requests", copy_requests(t, grouped, accepted, ledger))
     attributes = latest_by(t.place_profiles.select("code", "fetched_at", "orignalname", "fulladdress"), ["code"]) \
         .select("code", F.col("orignalname").alias("name"), F.col("fulladdress").alias("address"))
     places = requests.join(attributes, "code", "left")
@@ -250,7 +256,10 @@ def copy_generation_run(spark: SparkSession, data_dir: str, backend=extractive_b
     for kind, params in ct.GENERATION_PARAMS.items():
         built = ct.prompt_build(kind, places.filter(F.col("kind") == kind).drop("kind"), rv.first_words(grouped, params["max_words"]),
                                 lists=ct.taxonomy_lists(t.taxonomy), categories=ct.category_labels(t.taxonomy))
-        parts.append(ct.batch_generate(built, backend, params, parallelism)
+        failed = ledger.filter((F.col("stage") == COPY_STAGES[kind]) & (F.col("status") == "failed")) \
+            .groupBy(F.col("key").alias("code")).agg(F.count(F.lit(1)).alias("tries"))
+        built = sink.write_table(f"prompts_{kind}", built.join(failed, "code", "left").fillna(0, "tries"))
+        parts.append(ct.batch_generate(built, backend, store, params, parallelism)
                      .withColumn("max_tokens", F.lit(params["max_tokens"])))
     now = F.localtimestamp().cast("timestamp_ntz")
     done = sink.write_table("completions", reduce(DataFrame.unionByName, parts).withColumn("created_at", now))

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeworks.functions.numbers import first_token
-from placeworks.functions.text import WS, strip
+from placeworks.functions.numbers import decimal, first_token
 from placeworks.functions.urls import url_keys
 from placeworks.operators import hours as hr
 from placeworks.operators import ledger as lg
 from placeworks.operators import profiles as pf
 from placeworks.operators.keys import earliest_by, latest_by, valid_key_filter
-from placeworks.session import stored
+from placeworks.session import new_run_dir, shared_store, stored
+from placeworks.sources.buckets import BucketTable
+from placeworks.sources.replies import ReplyStore, request_key
 from placeworks.sources.sinks import RunSink, ledger_rows
 from placeworks.sources.tables import SCHEMAS, Tables
-from placeworks.sources.versions import table_versions
 
 
 def valid_key_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +82,12 @@ def pending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiles_upsert_into(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge profile rows into the current-profile table at ``table_path``.
 
-    The table is a set of versions ``v=<n>``; each merge writes the next
-    version from the previous one plus the updates (latest fetched_at per code
-    wins, ties keep the greatest row), so a failed merge never corrupts the
-    current state and a repeated or reordered merge converges to the same one.
+    Only the buckets of the updated codes are read and rewritten. The latest fetched_at per code wins (ties keep
+    the greatest row), so a repeated or reordered merge converges to the same state.
     """
-    current, target = table_versions(spark, table_path)
-    cols = [f.name for f in SCHEMAS["place_profiles"].fields]
-    merged = valid_key_filter(updates).select(cols)
-    if current:
-        merged = spark.read.parquet(current).select(cols).unionByName(merged)
-    return stored(latest_by(merged, ["code"], "fetched_at"), target)
+    table = BucketTable(spark, table_path, SCHEMAS["place_profiles"], ["code"])
+    table.merge(valid_key_filter(updates), lambda rows: latest_by(rows, ["code"], "fetched_at"))
+    return table.current()
 
 
 def profiles_upsert(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
@@ -121,7 +117,7 @@ def faq_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile rating per business type, with mergeable approximate quantiles."""
     latest = pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["rating", "brand_type"])
-    latest = latest.select("*", first_token(F.col("rating")).try_cast("double").alias("_rating"))
+    latest = latest.select("*", decimal(first_token(F.col("rating"))).alias("_rating"))
     rated = latest.filter(F.col("_rating").isNotNull() & F.col("brand_type").isNotNull())
     q = F.percentile_approx("_rating", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return rated.groupBy("brand_type").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")).select(
@@ -148,34 +144,45 @@ def hours_table_run(spark: SparkSession, data_dir: str, sink: RunSink | None = N
 Translator = Callable[[pd.Series], pd.Series]
 
 
-def identity_translator(names: pd.Series) -> pd.Series:
-    """A translator that keeps names as they are (for runs without a translation backend)."""
-    return names
+def spelled_letters(names: pd.Series) -> pd.Series:
+    """Stands in for a translation service: writes letters of scripts without case as their code points."""
+    return names.map(lambda name: "".join(f" {ord(c):x} " if unicodedata.category(c) == "Lo" else c for c in name))
 
 
-def names_english_from(names: DataFrame, translator: Translator) -> DataFrame:
-    """English names for flagged names: distinct flagged names are translated once each, then
-    leftover So/Lo characters and parentheses are stripped and repeated words dropped."""
-    flagged = names.filter("flagged").select("name_clean").distinct()
+def translations(names: DataFrame, translator: Translator, store: ReplyStore | None = None) -> DataFrame:
+    """The English form of each distinct ``name_clean``; the translator gets only names without a stored answer.
+
+    All runs with one translator share their answers, unless they bring a ``store`` of their own.
+    """
+    spark, service = names.sparkSession, f"{translator.__module__}.{translator.__qualname__}".replace("<locals>", "")
+    store = store or ReplyStore(spark, shared_store(spark, f"name_translations/{service}"))
+    asked = stored(names.select("name_clean").distinct().select(
+        F.col("name_clean").alias("request"), request_key(F.col("name_clean"), {}).alias("key")),
+        f"{new_run_dir(spark, 'names')}/asked")
+    answers = store.answer(asked, lambda texts, _: pd.DataFrame(
+        {"response": translator(texts), "input_tokens": None, "output_tokens": None}), at_once=64)
+    return asked.join(answers, "key").select(F.col("request").alias("name_clean"),
+                                             pf.english_name(F.col("response")).alias("englishname"))
+
+
+def names_english_from(names: DataFrame, translator: Translator, store: ReplyStore | None = None) -> DataFrame:
+    """Cleaned names; those with pictographic or non-Latin letters get an English form (NULL if nothing is left)."""
+    english = translations(names.filter("flagged"), translator, store) \
+        .select("name_clean", F.nullif("englishname", F.lit("")).alias("englishname"))
+    flagged = names.filter("flagged").join(english, "name_clean", "left").select(*names.columns, "englishname")
+    return flagged.unionByName(names.filter("NOT flagged"), allowMissingColumns=True)
 
-    def run(batches):
-        for b in batches:
-            if not b.empty:
-                yield pd.DataFrame({"name_clean": b["name_clean"].values,
-                                    "translated": translator(b["name_clean"]).values})
 
-    translated = flagged.mapInPandas(run, "name_clean string, translated string")
-    cleaned = F.regexp_replace(F.col("translated"), "[\\p{So}\\p{Lo}()]", "")
-    words = F.filter(F.split(F.regexp_replace(cleaned, f"(?U){WS}+", " "), " ", -1), lambda w: w != "")
-    english = strip(F.array_join(F.array_distinct(words), " "))
-    lookup = translated.select("name_clean", F.nullif(english, F.lit("")).alias("englishname"))
-    return names.join(lookup, "name_clean", "left").select(
-        "code", "fetched_at", "orignalname", "name_clean", "flagged",
-        F.when(F.col("flagged"), F.col("englishname")).alias("englishname"))
+def names_english(spark: SparkSession, data_dir: str, translator: Translator = spelled_letters,
+                  store: ReplyStore | None = None) -> DataFrame:
+    return names_english_from(pf.names_clean(Tables(spark, data_dir).place_profiles), translator, store)
 
 
-def names_english(spark: SparkSession, data_dir: str, translator: Translator = identity_translator) -> DataFrame:
-    return names_english_from(pf.names_clean(Tables(spark, data_dir).place_profiles), translator)
+def name_translation_run(spark: SparkSession, data_dir: str, translator: Translator = spelled_letters,
+                         store: ReplyStore | None = None) -> DataFrame:
+    """An English name for each place and name that holds pictographic or non-Latin letters."""
+    names = pf.names_clean(Tables(spark, data_dir).place_profiles).filter("flagged").select("code", "name_clean").distinct()
+    return names.join(translations(names, translator, store), "name_clean").select("code", "name_clean", "englishname")
 
 
 PUBLISHED_COLUMNS = ["code", "orignalname", "fulladdress", "price_levels", "phone", "phone_code", "rating",
@@ -196,7 +203,7 @@ def published_profiles(passing: DataFrame) -> DataFrame:
 
 
 def profile_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None,
-                translator: Translator = identity_translator) -> DataFrame:
+                translator: Translator = spelled_letters, store: ReplyStore | None = None) -> DataFrame:
     """Clean and gate pending profiles; write published profiles, order links and ledger rows."""
     t = Tables(spark, data_dir)
     pending = lg.pending_work(valid_key_filter(t.place_profiles), t.run_ledger, "profile")
@@ -207,10 +214,9 @@ def profile_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None,
     judged = sink.write_table("profiles_judged", judged)
     passing = judged.filter(F.col("_reason").isNull())
     published = published_profiles(passing)
-    names = published.select("code", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "orignalname",
-                             F.col("orignalname").alias("name_clean"),
-                             pf.has_pictographic(F.col("orignalname")).alias("flagged"))
-    english = names_english_from(names, translator).select("code", "englishname")
+    flagged = published.filter(pf.has_pictographic(F.col("orignalname"))).select("code", F.col("orignalname").alias("name_clean"))
+    english = flagged.join(translations(flagged, translator, store), "name_clean") \
+        .select("code", F.nullif("englishname", F.lit("")).alias("englishname"))
     out = sink.write_table("profiles", published.join(english, "code", "left"))
     sink.write_table("order_links", pf.order_links_extract(passing))
     sink.append_ledger(ledger_rows(judged, "profile", F.col("_reason").isNull(), F.col("_reason"), sink.run_id,

@@ -52,6 +52,11 @@ def work_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def shared_store(spark: SparkSession, name: str) -> str:
+    """The folder of what runs keep for each other, also across sessions if the cluster names a shared folder."""
+    return f"{spark.conf.get('spark.checkpoint.dir', None) or work_root(spark)}".rstrip("/") + f"/kept/{name}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """The path of a fresh folder for one job run; whatever writes there first creates it."""
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -5,29 +5,26 @@ Both jobs read their source with the file stream source and
 since the last one and stops.  Progress (which files were consumed) lives in a checkpoint folder below the
 shared checkpoint directory, so a stopped run resumes where it left off.
 
-Sinks are exactly-once per micro-batch without deleting anything: each
-attempt writes into its own folder, then creates a commit marker for its batch
-id (create-if-absent, so only one attempt can commit).  A batch replayed after
-a failure finds its marker and does nothing; readers read committed attempts
-only, so a half-written attempt is never seen.
+Micro-batches only put their rows into buckets by key. When all new files are in, one step works on the
+buckets that they touched, so the number of micro-batches doesn't matter. Each step commits once under the
+number of the last batch it covers; a run that broke off repeats it.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placeworks.operators.keys import earliest_by, valid_key_filter
-from placeworks.operators.ledger import done_keys
+from placeworks.operators.ledger import pending_work
 from placeworks.session import stored
+from placeworks.sources.batches import BatchOutputs
+from placeworks.sources.buckets import BucketTable
 from placeworks.sources.sinks import ledger_rows
 from placeworks.sources.tables import LEDGER_SCHEMA, SCHEMAS
-from placeworks.sources.versions import table_versions
 
 STAGE_SOURCES = {"features": "about_items", "faq": "faq_blocks", "geocode": "geo_components"}
 STAGE_REASONS = {"features": "no features", "faq": "no answered question", "geocode": "no admin data"}
@@ -42,66 +39,6 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-class BatchOutputs:
-    """Committed per-batch outputs below ``base``: ``attempts/<batch>-<attempt>/<name>`` plus a
-    marker ``commits/<batch>`` that names the one attempt of each batch that committed."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self.fs = self._path(self.base).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _committed_attempt(self, batch_id: int) -> str | None:
-        """The attempt named in the batch's marker; an empty marker was left by an attempt that broke off."""
-        marker = self._path(f"{self.base}/commits/{batch_id}")
-        if not self.fs.exists(marker):
-            return None
-        return self.spark.read.text(marker.toString()).first()[0] if self.fs.getFileStatus(marker).getLen() else None
-
-    def _commits(self) -> list[str]:
-        folder = self._path(f"{self.base}/commits")
-        if not self.fs.exists(folder):
-            return []
-        batches = [f.getPath().getName() for f in self.fs.listStatus(folder)]
-        return [a for a in (self._committed_attempt(int(b)) for b in batches if b.isdigit()) if a]
-
-    def committed(self, batch_id: int) -> bool:
-        return self._committed_attempt(batch_id) is not None
-
-    def new_attempt(self, batch_id: int) -> str:
-        return f"{batch_id}-{uuid.uuid4().hex[:12]}"
-
-    def path(self, attempt: str, name: str) -> str:
-        return f"{self.base}/attempts/{attempt}/{name}"
-
-    def commit(self, attempt: str) -> bool:
-        """Create the batch's marker with the attempt in it; False when another attempt committed first."""
-        batch_id = int(attempt.partition("-")[0])
-        marker = self._path(f"{self.base}/commits/{batch_id}")
-        try:
-            out = self.fs.create(marker, False)
-        except Py4JJavaError:  # it exists
-            if self.committed(batch_id):
-                return False
-            out = self.fs.create(marker, True)
-        out.write(bytearray(attempt.encode()))
-        out.close()
-        return True
-
-    def read(self, name: str, schema) -> DataFrame:
-        paths = [self.path(attempt, name) for attempt in self._commits()]
-        paths = [p for p in paths if _exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
 def stage_output(stage: str, rows: DataFrame) -> DataFrame:
     """The stage's run job applied to the given source rows."""
     from placeworks.plans.places import faq_table, features_table, geocode_locations
@@ -114,71 +51,57 @@ def stage_output(stage: str, rows: DataFrame) -> DataFrame:
     raise ValueError(f"unknown stage {stage!r}; expected one of {sorted(STAGE_SOURCES)}")
 
 
+def _collect_files(spark: SparkSession, source_path: str, schema: T.StructType, arrived: BucketTable, checkpoint: str,
+                   max_files_per_trigger: int | None) -> None:
+    """Put the rows of all new files into buckets and stop."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(stream_path(source_path)).writeStream
+             .foreachBatch(lambda batch, number: arrived.add(batch, number) and None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def incremental_stage_run(spark: SparkSession, source_path: str, stage: str, base_ledger: DataFrame,
                           root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply ``stage`` to keys of new source files that no ledger row names yet.
 
-    Appends one ledger row per new key (success when the stage gives it
-    output) under ``root/ledger`` and the stage output under ``root/output``;
-    returns the ledger rows appended so far under ``root``.
+    Appends one ledger row per new key (success when the stage gives it output) and the stage output below
+    ``root``; returns the ledger rows appended so far. A key's rows may lie in several files, so it is judged on
+    all that arrived; only the buckets of new keys are read for that, once a run.
     """
-    source = SCHEMAS[STAGE_SOURCES[stage]]
-    outputs = BatchOutputs(spark, f"{root}/stage={stage}")
-    ledger_schema = LEDGER_SCHEMA
-    reader = spark.readStream.schema(source)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(source_path))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed(batch_id):
-            return
-        attempt = outputs.new_attempt(batch_id)
-        known = base_ledger.unionByName(outputs.read("ledger", ledger_schema))
-        done = done_keys(known, stage).select(F.col("key").alias("code"))
-        keys = valid_key_filter(batch).select("code").distinct().join(done, "code", "left_anti").persist()
-        # A key's rows may lie in several files, so it is judged on all that the source holds.
-        out = stage_output(stage, spark.read.schema(source).parquet(source_path).join(keys, "code", "left_semi"))
-        out.write.mode("errorifexists").parquet(outputs.path(attempt, "output"))
-        written = spark.read.parquet(outputs.path(attempt, "output")).select("code").distinct() \
-            .withColumn("_ok", F.lit(True))
-        judged = keys.join(written, "code", "left")
-        ledger = ledger_rows(judged, stage, F.coalesce(F.col("_ok"), F.lit(False)), F.lit(STAGE_REASONS[stage]),
-                             batch_id, key_col="code")
-        ledger.write.mode("errorifexists").parquet(outputs.path(attempt, "ledger"))
-        keys.unpersist()
+    source, base = SCHEMAS[STAGE_SOURCES[stage]], f"{root}/stage={stage}"
+    arrived = BucketTable(spark, f"{base}/arrived", source, ["code"])
+    _collect_files(spark, source_path, source, arrived, f"{root}/checkpoint/stage={stage}", max_files_per_trigger)
+    outputs = BatchOutputs(spark, base)
+    judged, last = outputs.last(), arrived.outputs.last()
+    if last > judged:
+        attempt = outputs.new_attempt(last)
+        known = base_ledger.unionByName(outputs.read("ledger", LEDGER_SCHEMA))
+        new = valid_key_filter(arrived.added(after=judged)).select("code").distinct()
+        keys = stored(pending_work(new, known, stage), outputs.path(attempt, "keys"))
+        rows = arrived.added(arrived.touched(keys)).join(keys, "code", "left_semi").select(source.names)
+        out = stored(stage_output(stage, rows), outputs.path(attempt, "output"))
+        done = keys.join(out.select("code").distinct().withColumn("_ok", F.lit(True)), "code", "left")
+        ledger_rows(done, stage, F.coalesce(F.col("_ok"), F.lit(False)), F.lit(STAGE_REASONS[stage]), last,
+                    key_col="code").write.parquet(outputs.path(attempt, "ledger"))
         outputs.commit(attempt)
-
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", f"{root}/checkpoint/stage={stage}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return outputs.read("ledger", ledger_schema)
+    return outputs.read("ledger", LEDGER_SCHEMA)
 
 
 def review_stream_dedupe(spark: SparkSession, source_path: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain one row per review id, its earliest capture winning even when it arrives late.
 
-    Each batch is written as the earliest row per review within it; the result is the earliest row per review
-    over all batches. No review text is held in streaming state, and a replayed batch is written once.
+    Each run merges what arrived since the last one, and rewrites only the buckets of these reviews. No review
+    text is held in streaming state.
     """
-    reader = spark.readStream.schema(SCHEMAS["review_feed"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(source_path)).select(DEDUPE_COLUMNS)
-    outputs = BatchOutputs(spark, f"{root}/changes")
-
-    def keep_earliest(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed(batch_id):
-            return
-        attempt = outputs.new_attempt(batch_id)
-        earliest_by(batch, ["review_id"]).write.parquet(outputs.path(attempt, "rows"))
-        outputs.commit(attempt)
-
-    query = (stream.writeStream.foreachBatch(keep_earliest)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    changes = outputs.read("rows", T.StructType([SCHEMAS["review_feed"][c] for c in DEDUPE_COLUMNS]))
-    return stored(earliest_by(changes, ["review_id"]), table_versions(spark, f"{root}/result")[1])
+    schema = T.StructType([SCHEMAS["review_feed"][c] for c in DEDUPE_COLUMNS])
+    arrived = BucketTable(spark, f"{root}/arrived", schema, ["review_id"])
+    _collect_files(spark, source_path, schema, arrived, f"{root}/checkpoint", max_files_per_trigger)
+    reviews = BucketTable(spark, f"{root}/reviews", schema, ["review_id"])
+    merged, last = reviews.outputs.last(), arrived.outputs.last()
+    if last > merged:
+        reviews.merge(arrived.added(after=merged), lambda rows: earliest_by(rows, ["review_id"]), last)
+    return reviews.current()

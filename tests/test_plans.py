@@ -17,7 +17,7 @@ PURE_JOBS = {
     "profile_gate": profiles.profile_gate, "url_keys_derive": profiles.url_keys_derive,
     "order_link_domains": profiles.order_link_domains, "pending_profiles": profiles.pending_profiles,
     "geocode_request_plan": profiles.geocode_request_plan, "faq_request_plan": profiles.faq_request_plan,
-    "rating_quantiles_approx": profiles.rating_quantiles_approx, "names_english": profiles.names_english,
+    "rating_quantiles_approx": profiles.rating_quantiles_approx,
     "photo_urls_extract": places.photo_urls_extract, "gallery_subtract": places.gallery_subtract,
     "image_policy": places.image_policy, "image_stats": places.image_stats, "faq_tag": places.faq_tag,
     "faq_pairs": places.faq_pairs, "geocode_pivot": places.geocode_pivot,
@@ -35,7 +35,7 @@ PURE_JOBS = {
     "place_publish_readiness": quality.place_publish_readiness,
 }
 # Jobs whose Python step is part of the design: Unicode folding and a caller-supplied translator.
-PYTHON_ALLOWED = {"review_text_clean", "review_text_compact", "names_english"}
+PYTHON_ALLOWED = {"review_text_clean", "review_text_compact"}
 
 
 def _plan(df):
