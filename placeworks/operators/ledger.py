@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeworks.functions.bloom import bloom_filter
 from placeworks.operators.keys import valid_key_filter
 
 # Stages whose finished keys count only success rows: failed copy is retried.
@@ -27,13 +28,30 @@ def done_keys(ledger: DataFrame, stage: str | None = None, success_only: bool =
     return rows.select("stage", "key").distinct()
 
 
+#: From this size on, a ledger's finished keys get a Bloom filter; smaller ones Spark can broadcast.
+FILTERED_BYTES = 256 << 20
+
+
+def _planned_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of a result, from the sizes of its files; runs nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def pending_work(source: DataFrame, ledger: DataFrame, stage: str, key: str = "code",
                  success_only: bool | None = None) -> DataFrame:
-    """Source rows whose key is not finished for ``stage`` (exact comparison, no trimming)."""
+    """Source rows whose key is not finished for ``stage`` (exact comparison, no trimming).
+
+    Against a large ledger, rows that a Bloom filter over the finished keys rules out skip the join, so they
+    aren't shuffled; only the rest is compared exactly.
+    """
     if success_only is None:
         success_only = stage in SUCCESS_ONLY_STAGES
     done = done_keys(ledger, stage, success_only).select(F.col("key").alias("_done_key"))
-    return source.join(done, source[key] == done["_done_key"], "left_anti")
+    if _planned_bytes(done) < FILTERED_BYTES:
+        return source.join(done, source[key] == done["_done_key"], "left_anti")
+    may_be_done = bloom_filter(done, done.count())(F.col(key))
+    maybe = source.filter(may_be_done)
+    return source.filter(~may_be_done).unionByName(maybe.join(done, maybe[key] == done["_done_key"], "left_anti"))
 
 
 def ledger_latest_status(ledger: DataFrame) -> DataFrame:

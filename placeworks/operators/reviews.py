@@ -103,6 +103,23 @@ def aspects_text(spans: Column) -> Column:
     return F.when(F.coalesce(n, F.lit(0)) <= 0, F.lit("")).otherwise(F.array_join(pairs, ", "))
 
 
+def aspect_ratings(reviews: DataFrame) -> DataFrame:
+    """Per place and aspect, the number, mean and low ones (below 3) of the ratings in its reviews' aspect spans.
+
+    Values that aren't plain numbers are no ratings.
+    """
+    spans = F.col("aspect_spans")
+    name = F.filter(spans, lambda _, i: i % 2 == 0)
+    value = F.filter(spans, lambda _, i: i % 2 == 1)
+    pairs = reviews.select("code", F.explode(F.arrays_zip(name.alias("name"), value.alias("value"))).alias("p"))
+    text = F.replace(strip(F.col("p.value")), F.lit(","), F.lit("."))
+    rated = pairs.select("code", strip(F.col("p.name")).alias("aspect"),
+                         F.when(text.rlike(r"^\d+(\.\d+)?\z"), text.try_cast("double")).alias("rating"))
+    return rated.filter((F.col("aspect") != "") & F.col("rating").isNotNull()).groupBy("code", "aspect").agg(
+        F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"),
+        F.count_if(F.col("rating") < 3).alias("low_ratings"))
+
+
 def review_aspects_concat(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "fetched_at", aspects_text(F.col("aspect_spans")).alias("aspects"))
 

@@ -71,6 +71,23 @@ def category_criteria_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 
+def copy_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per month and kind of copy, and how many of them went into copy that was published."""
+    t = Tables(spark, data_dir)
+    with_menu = gallery_images(t.photo_tiles)[0].filter(F.col("type") == "MENU").select("code")
+    published = {"overview": _accepted(t), "photo": ct.accepted_photos(t.completions, t.taxonomy),
+                 "menu": ct.latest_response(t.completions, "menu").join(with_menu, "code", "left_semi")}
+    used = reduce(DataFrame.unionByName, [rows.select("code", F.lit(kind).alias("kind"), "created_at", F.lit(True).alias("_used"))
+                                          for kind, rows in published.items()])
+    responses = ct.unique_completions(t.completions.select("code", "kind", "created_at", "input_tokens", "output_tokens"))
+    zero = F.lit(0).cast("bigint")
+    tokens = F.coalesce(F.col("input_tokens"), zero) + F.coalesce(F.col("output_tokens"), zero)
+    return responses.join(used, ["code", "kind", "created_at"], "left") \
+        .groupBy("kind", F.trunc("created_at", "month").alias("month")).agg(
+            F.count(F.lit(1)).alias("responses"), F.count_distinct("code").alias("places"), F.sum(tokens).alias("tokens"),
+            F.count("_used").alias("published"), F.coalesce(F.sum(F.when(F.col("_used"), tokens)), zero).alias("published_tokens"))
+
+
 def overview_content_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
     """Validate pending overviews; write overview copy and pros/cons; ledger every pending code."""
     t = Tables(spark, data_dir)

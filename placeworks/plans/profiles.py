@@ -132,6 +132,11 @@ def hours_table(profiles: DataFrame) -> DataFrame:
     return hr.hours_explode(open_places)
 
 
+def stay_times_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-in and check-out times of accommodations, whose pages show them in place of opening hours."""
+    return pf.stay_times(pf.latest_profiles(Tables(spark, data_dir).place_profiles, ["hours", "closed_label"]))
+
+
 def hours_table_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None) -> DataFrame:
     """Write the hours table."""
     sink = sink or RunSink.fresh(spark, "hours_table_run")

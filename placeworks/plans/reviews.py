@@ -34,6 +34,12 @@ def review_text_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.review_text_compact(_feed(spark, data_dir))
 
 
+def review_aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers gave each place for single aspects; each review counts once."""
+    feed = Tables(spark, data_dir).review_feed.select("review_id", "fetched_at", "code", "aspect_spans")
+    return rv.aspect_ratings(rv.reviews_dedupe_first(feed))
+
+
 def review_aspects_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.review_aspects_concat(_feed(spark, data_dir))
 

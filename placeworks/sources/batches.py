@@ -40,7 +40,7 @@ class BatchOutputs:
         folder = self._path(self.base)
         return [f.getPath().getName() for f in self.fs.listStatus(folder)] if self.fs.exists(folder) else []
 
-    def _commits(self) -> list[str]:
+    def commits(self) -> list[str]:
         """The attempts that count, by batch; one read for all markers."""
         folder = f"{self.base}/commits"
         if not self.fs.exists(self._path(folder)):
@@ -49,11 +49,11 @@ class BatchOutputs:
 
     def last(self) -> int:
         """The greatest committed batch, or -1."""
-        return max((int(a.partition("-")[0]) for a in self._commits()), default=-1)
+        return max((int(a.partition("-")[0]) for a in self.commits()), default=-1)
 
     def parts(self, column: str) -> list[tuple[int, int, str]]:
         """(batch, part, folder) of committed tables that were written in parts by ``column``, by batch."""
-        counts = {a: int(a.partition("-")[0]) for a in self._commits()}
+        counts = {a: int(a.partition("-")[0]) for a in self.commits()}
         found = self.fs.globStatus(self._path(f"{self.base}/attempts/*/*/{column}=*")) or []
         paths = [f.getPath() for f in found]
         return sorted((counts[attempt], int(p.getName().partition("=")[2]), p.toString())
@@ -83,7 +83,7 @@ class BatchOutputs:
         return True
 
     def read(self, name: str, schema) -> DataFrame:
-        paths = [self.path(attempt, name) for attempt in self._commits()]
+        paths = [self.path(attempt, name) for attempt in self.commits()]
         paths = [p for p in paths if _exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)

@@ -8,10 +8,15 @@ mark, rows that are too short (padded with NULL) or too long (skipped), and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placeworks.functions.text import strip
+from placeworks.sources.batches import BatchOutputs
+from placeworks.sources.tables import LEDGER_SCHEMA
 from placeworks.sources.versions import table_versions
 
 OVERFLOW = "_overflow"
@@ -94,11 +99,61 @@ def published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return csv_scan(spark, table_versions(spark, path)[0], layout, null_tokens=())
 
 
+OUTCOME_LAYOUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("reason", T.StringType()),
+                               T.StructField("run_id", T.LongType()), T.StructField("written_at", T.StringType())])
+_FOLDERS = [T.StructField(c, T.StringType()) for c in ("attempt", "stage", "status")]
+
+
+class OutcomeTables:
+    """The outcomes of runs as CSV tables, one per stage and status; each run is appended once, as a whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.batches, self.tables = spark, BatchOutputs(spark, folder), f"{folder.rstrip('/')}/tables"
+
+    def append(self, ledger: DataFrame, run_id: int) -> bool:
+        """Append the ledger rows of one run; nothing happens if they were appended before."""
+        if self.batches.committed(run_id):
+            return False
+        attempt = self.batches.new_attempt(run_id)
+        rows = ledger.filter(F.col("run_id") == run_id).withColumn(
+            "written_at", F.date_format("written_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        rows.select("stage", "status", *OUTCOME_LAYOUT.names).write.partitionBy("stage", "status") \
+            .options(**WRITE_OPTIONS).csv(f"{self.tables}/attempt={attempt}")
+        return self.batches.commit(attempt)
+
+    def read(self) -> DataFrame:
+        """All tables as one; empty fields are NULL."""
+        layout, counting = T.StructType([*OUTCOME_LAYOUT, *_FOLDERS]), self.batches.commits()
+        if not counting:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA).select("stage", "status", *OUTCOME_LAYOUT.names)
+        rows = self.spark.read.schema(layout).options(header=True, multiLine=True, escape='"').csv(self.tables) \
+            .filter(F.col("attempt").isin(counting))
+        text = lambda c: F.nullif(c, F.lit("")).alias(c)
+        return rows.select("stage", "status", text("key"), text("reason"), "run_id",
+                           F.col("written_at").cast("timestamp_ntz").alias("written_at"))
+
+
 # The curated lists: file name, the kind of label it holds, and whether rows name a parent category.
 TAXONOMY_FILES = [("category.csv", "category", False), ("catesub.csv", "sub_category", True),
                   ("danhmucdanhgia.csv", "criterion", True), ("features.csv", "feature", True)]
 
 
+def taxonomy_records(spark: SparkSession, folder: str, files=TAXONOMY_FILES) -> DataFrame:
+    """The labelled records of the curated lists as (kind, line, category, label), trimmed; '' counts as missing.
+
+    ``line`` numbers a file's records from 1. Each list is read as one partition, so lines follow the file.
+    """
+    parts = []
+    for name, kind, has_parent in files:
+        columns = ["category", "label"] if has_parent else ["label"]
+        layout = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        rows = csv_scan(spark, f"{folder.rstrip('/')}/{name}", layout, null_tokens=()).coalesce(1)
+        parent = F.nullif(strip("category"), F.lit("")) if has_parent else F.lit(None).cast("string")
+        parts.append(rows.select(F.lit(kind).alias("kind"), (F.monotonically_increasing_id() + 1).cast("int").alias("line"),
+                                 parent.alias("category"), F.nullif(strip("label"), F.lit("")).alias("label")))
+    return reduce(DataFrame.unionByName, parts).filter(F.col("label").isNotNull())
+
+
 def taxonomy_scan(spark: SparkSession, folder: str, files=TAXONOMY_FILES) -> DataFrame:
     """Load the category taxonomy from its CSV lists as (kind, category, label, seq).
 

@@ -113,7 +113,7 @@ def test_of_two_racing_attempts_one_commits(spark, tmp_path):
     first, second = outputs.new_attempt(0), outputs.new_attempt(0)
     assert not outputs.committed(0)
     assert [outputs.commit(first), outputs.commit(second)] == [True, False]
-    assert outputs._commits() == [first]
+    assert outputs.commits() == [first]
 
 
 def test_published_csv_keeps_every_character(spark, tmp_path):
