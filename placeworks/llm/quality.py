@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from placeworks.llm.shingles import text_bytes, word_hashes
 
 #: The model is fitted on at most so many labelled documents, and so many first lines of each.
-TRAIN_DOCUMENTS, TRAIN_LINES = 3000, 60
+TRAIN_DOCUMENTS = 3000
 STEPS, RATE, PENALTY = 250, 0.05, 1e-3
 REJECT_BELOW = 0.3
 _ROWS = 500
@@ -161,7 +161,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, size, lines = line_features(batch["text"])
         ends = np.cumsum(lines)
         for end, n, good in zip(ends.tolist(), lines.tolist(), batch["quality"].to_pylist()):
-            part = slice(end - n, end - n + min(n, TRAIN_LINES))
+            part = slice(end - n, end)
             yield pa.RecordBatch.from_pydict({"good": [good], "size": [size[part].tolist()],
                                               "features": [features[part].astype("<f4").tobytes()]})
 

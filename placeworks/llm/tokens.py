@@ -1,7 +1,8 @@
 """Token ids of whole texts, with each word's ids kept for its next use.
 
 The tokenizer drops white space and never joins characters across it, so a text's ids are its words'
-ids behind one another. Most words return, and looking one up is many times faster than encoding it.
+ids behind one another. The marks behind a word stand apart from it in the same way. Most words return, so
+texts are split and their different words told apart on Arrow columns, and only new ones are encoded.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,10 +20,17 @@ from tokenizers import Tokenizer
 KEPT_WORDS = 600_000
 END_ID = 1
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-#: str.split() takes these for white space, the tokenizer does not.
-_ODD_SPACES = "\x1c\x1d\x1e\x1f"
+_TAIL = r"(?P<tail>[!-/:-@\[-`{-~]*)$"
+#: Splitting takes these for white space, the tokenizer does not.
+_ODD_SPACES = "[\x1c-\x1f]"
 _JOINED = 64
-_TEXTS = 250
+_TEXT_BYTES = 1 << 22
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` behind one another."""
+    ends = np.cumsum(lengths)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
 class WordEncoder:
@@ -32,56 +41,82 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
     def __reduce__(self):
         return WordEncoder, (self.source,)
 
+    def _forget(self) -> None:
+        """The ids of known words lie behind one another; ``known`` gives a word's number."""
+        self.known: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of words of letters only; many are encoded in one call and told apart by word ends."""
-        groups = [words[i:i + _JOINED] for i in range(0, len(words), _JOINED)]
+    def _learn(self, words: list[str], joined: bool) -> None:
+        """Add words; those of letters only are ``joined``, encoded many at a time and told apart by word ends."""
+        step, ids, lengths = _JOINED if joined else 1, [self.ids], [self.lengths]
+        groups = [words[i:i + step] for i in range(0, len(words), step)]
         encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
-            ids = np.array(encoding.ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) != len(group):  # a letter that lower-cases to several characters, say
-                self.known.update((w, self._encode(w).tobytes()) for w in group)
-                continue
-            data, at = ids.tobytes(), 0
-            for word, end in zip(group, (ends * 4).tolist()):
-                self.known[word] = data[at:end]
-                at = end
-
-    def _add(self, words: set[str]) -> None:
-        known, stems, tails = self.known, {}, {""}
-        for word in words:
-            stem = word.rstrip(_MARKS)
-            low = stem.lower() if stem.isascii() else stem
-            if low.isalpha() or not stem:
-                stems[word] = low
-                tails.add(word[len(stem):])
-            else:
-                known[word] = self._encode(word).tobytes()
-        known[""] = b""
-        self._learn(list(set(stems.values()).difference(known)))
-        marks = {t: self._encode(t).tobytes() for t in tails}
-        for word, stem in stems.items():
-            known[word] = known[stem] + marks[word[len(stem):]]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+            found = [np.array(encoding.ids, np.uint32)]
+            ends = np.flatnonzero(self.ends_word[found[0]]) + 1
+            if len(group) == 1:
+                size = np.array([len(found[0])])
+            elif len(ends) == len(group):
+                size = np.diff(ends, prepend=0)
+            else:  # a letter that lower-cases to several characters, say
+                found = [self._encode(w) for w in group]
+                size = np.array([len(f) for f in found])
+            ids += found
+            lengths.append(size)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+
+    def _numbers(self, words: pa.Array, letters: np.ndarray) -> np.ndarray:
+        """The number of each word; ``letters`` tells which consist of letters alone."""
+        texts = words.to_pylist()
+        found = list(map(self.known.get, texts))
+        if None in found:
+            new = [(texts[i], letters[i]) for i, n in enumerate(found) if n is None]
+            for joined in (True, False):
+                self._learn([t for t, of_letters in new if of_letters == joined], joined)
+            found = list(map(self.known.get, texts))
+        return np.array(found, np.int64)
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words behind one another, and how many each has."""
+        stem = pc.ascii_rtrim(words, characters=_MARKS)
+        stem = pc.if_else(pc.string_is_ascii(stem), pc.ascii_lower(stem), stem)
+        letters = pc.utf8_is_alpha(stem)
+        parted = pc.or_(letters, pc.equal(stem, ""))
+        tail = pc.if_else(parted, pc.struct_field(pc.extract_regex(words, _TAIL), "tail"), "")
+        stem = pc.if_else(parted, stem, words)
+        both = pa.chunked_array([stem, tail]).dictionary_encode().combine_chunks()
+        different = both.dictionary
+        numbers = self._numbers(different, pc.utf8_is_alpha(different).to_numpy(zero_copy_only=False))[both.indices.to_numpy()]
+        numbers = numbers.reshape(2, -1).T.ravel()  # each stem and its tail
+        starts = np.cumsum(self.lengths) - self.lengths
+        lengths = self.lengths[numbers]
+        return _gather(self.ids, starts[numbers], lengths), lengths.reshape(-1, 2).sum(axis=1)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids, without special tokens; null counts as empty."""
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        split = [[] if not t or any(c in t for c in _ODD_SPACES) else t.split() for t in texts]
-        missing = set().union(*split).difference(self.known)
-        if missing:
-            self._add(missing)
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), np.uint32) if words or not text else self._encode(text)
-                for text, words in zip(texts, split)]
+            self._forget()
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, _ODD_SPACES)
+        split = pc.utf8_split_whitespace(pc.if_else(odd, "", texts))
+        words = split.flatten().dictionary_encode()
+        ids, lengths = self._words(words.dictionary)
+        at = words.indices.to_numpy()
+        used = lengths[at]
+        ends = np.concatenate([[0], np.cumsum(used)])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        found = np.split(_gather(ids, (np.cumsum(lengths) - lengths)[at], used), ends[:-1])
+        for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist():
+            found[i] = self._encode(texts[i].as_py())
+        return found
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[WordEncoder]:
@@ -100,6 +135,10 @@ def id_bytes(words: WordEncoder) -> int:
 
 def document_ids(texts: pa.Array, words: WordEncoder) -> Iterator[np.ndarray]:
     """Each document's ids with the end id behind them."""
-    for at in range(0, len(texts), _TEXTS):
-        for ids in words.encode(texts.slice(at, _TEXTS).to_pylist()):
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):  # some megabytes at a time, a long text alone
+        n = max(1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TEXT_BYTES, "right")) - at)
+        for ids in words.encode(texts.slice(at, n)):
             yield np.append(ids, np.uint32(END_ID))
+        at += n

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -130,28 +131,8 @@ def _link(table: pa.Table, quantizer: Quantizer, cosine: float, reach: float) ->
                      "links": np.concatenate([links, np.zeros(len(held), np.int64)]).astype(np.int64)})
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
-    """Link the ``vectors`` (vec_id, embedding, label) of equal labels whose cosine is at least ``cosine``.
-
-    Returns a row per row of ``vectors``: vec_id, n_links (other rows linked directly), component_id (the
-    smallest vec_id that links reach, itself included) and kept (vec_id = component_id). Vectors link with
-    nothing if they or their label are null, if all components are 0, one is null or not finite, or if their
-    length isn't the commonest one. Rows without an id count as links but join no component.
-    """
-    run_dir = new_run_dir(vectors.sparkSession, "vector-dedup")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
-                          F.col("embedding").cast("array<double>").alias("vector"))
-    number = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
-    usable = rows.filter(F.col("label").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda v: v != 0))
-    longest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = longest["size"] if longest else 0
-    classes = usable.filter(F.size("vector") == size).groupBy("label", "vector").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"))
-    classes = stored(classes, f"{run_dir}/classes")
-    total = classes.count()
-    if not total:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+def _linked(classes: DataFrame, total: int, cosine: float, run_dir: str) -> DataFrame:
+    """Links and component of each class (label, id, n, vector) of equal vectors; all vectors are of one length."""
     sample = classes.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLED_VECTORS).toArrow()
     lists = min(MOST_LISTS, max(1, int(total**0.5) // 4))
     quantizer = Quantizer.fit(_unit(sample["vector"].combine_chunks()), lists)
@@ -178,8 +159,31 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     counted = links.groupBy("a").agg(F.sum("links").alias("links"))
     known = known.join(counted, F.col("id") == F.col("a")).join(roots, F.col("id") == F.col("node"), "left").select(
         "label", "vector", (F.col("links") + F.col("n") - 1).alias("links"), F.coalesce("root", "id").alias("component"))
-    known = stored(known, f"{run_dir}/linked")
+    return stored(known, f"{run_dir}/linked")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
+    """Link the ``vectors`` (vec_id, embedding, label) of equal labels whose cosine is at least ``cosine``.
+
+    Returns a row per row of ``vectors``: vec_id, n_links (other rows linked directly), component_id (the
+    smallest vec_id that links reach, itself included) and kept (vec_id = component_id). Vectors link with
+    nothing if they or their label are null, if all components are 0, or one is null or not finite. Only vectors
+    of one length are compared; each length has lists of its own. Rows without an id count as links but join no
+    component.
+    """
+    run_dir = new_run_dir(vectors.sparkSession, "vector-dedup")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
+                          F.col("embedding").cast("array<double>").alias("vector"))
+    number = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
+    usable = rows.filter(F.col("label").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda v: v != 0))
+    classes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")),
+                     f"{run_dir}/classes")
+    sizes = classes.groupBy(F.size("vector").alias("size")).count().collect()
+    linked = [_linked(classes.filter(F.size("vector") == size), total, cosine, f"{run_dir}/length_{size}") for size, total in sizes]
+    if not linked:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
     component = F.coalesce("component", "vec_id")
-    return rows.join(known, ["label", "vector"], "left").select(
+    return rows.join(reduce(DataFrame.unionByName, linked), ["label", "vector"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"))

@@ -28,8 +28,8 @@ ARCHIVE_BYTES = 1 << 30
 RANGE_ENTRIES = 50_000
 #: Runs that one task merges at most; 4 or more.
 FAN_IN = 64
-#: Range bounds are picked from at most so many keys.
-SAMPLED_KEYS = 10_000
+#: Range bounds are picked from so many keys per range.
+SAMPLED_KEYS = 20
 _CHUNK = 1 << 20
 _BATCH = 4096
 KEY = ["url_key", "timestamp", "page_id"]
@@ -230,7 +230,7 @@ def merged_index(files: DataFrame, folder: str) -> DataFrame:
         "run string, entries long, keys array<struct<url_key:string,timestamp:string,page_id:long>>"), f"{folder}/runs_0")
     n_runs, entries = runs.agg(F.count(F.lit(1)), F.coalesce(F.sum("entries"), F.lit(0))).first()
     ranges = max(1, -(-entries // RANGE_ENTRIES))
-    sample = runs.select("run", F.explode("keys").alias("k")).orderBy(F.xxhash64("run", "k")).limit(SAMPLED_KEYS)
+    sample = runs.select("run", F.explode("keys").alias("k")).orderBy(F.xxhash64("run", "k")).limit(SAMPLED_KEYS * ranges)
     keys = sorted(_key(*r.k) for r in sample.collect()) if ranges > 1 else []
     bounds = [None, *(keys[len(keys) * i // ranges] for i in range(1, ranges)), None]
 

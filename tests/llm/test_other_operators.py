@@ -140,3 +140,21 @@ def test_vector_links_match_comparing_all_pairs(spark):
     want = {i: (int(linked[i].sum()) - 1, int(root[i]), root[i] == i) for i in usable}
     assert got == want | {i: (0, i, True) for i in range(240, len(rows))}
     assert vector_dedup.near_vectors(df.limit(0)).collect() == []
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [3.0])]
+    df = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(df).collect()} == \
+        {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    """Made-up texts whose last lines alone tell good from bad."""
+    rng = random.Random(12)
+    start = [_prose(rng) for _ in range(80)]
+    rows = [(n, "\n".join(start + [(_junk if n % 2 else _prose)(rng) for _ in range(80)])) for n in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(80)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(df, quality.train(df, labels, F.col("doc_id") < 60)).collect()}
+    assert all((scores[n] > 0.5) == (n % 2 == 0) for n in range(60, 80))
