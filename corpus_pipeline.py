@@ -2,10 +2,15 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the one before kept; the tables
 beside ``documents`` are read below ``data_dir``. All but the last return the columns of ``documents``.
+
+Columns that a stage doesn't use may have any name and come out unchanged. Null texts count as empty. Rows
+may repeat, also with their id, or have none. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,37 +19,61 @@ from placeworks.llm.queries import source_mix
 from placeworks.session import new_run_dir, stored
 
 
+def _apart(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Do ``work`` on documents whose columns, but for those ``used``, bear names that clash with none of its own."""
+    names = {c: c if c in used else f"carried_{i}" for i, c in enumerate(docs.columns)}
+    done = work(docs.select([F.col(f"`{c}`").alias(name) for c, name in names.items()]))
+    return done.select([F.col(name).alias(c) for c, name in names.items()])
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, as ids may repeat or lack. Written, as new numbers may differ."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'numbered')}/documents")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the line model rejects; it learns from the labelled ones."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = quality.train(docs, labels, F.lit(True))
-    return quality.score_quality(docs, model).filter(F.col("score") >= quality.REJECT_BELOW).select(docs.columns)
+    """Drop the documents that the line model rejects; it learns from the labelled ones.
+
+    Without labels of both kinds all score alike. Equal texts score alike, so repeated rows stay or go together.
+    """
+    model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), F.lit(True))
+    return _apart(docs, ["doc_id", "text"], lambda d: quality.score_quality(d, model).filter(F.col("score") >= quality.REJECT_BELOW))
 
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut runs of lines that an earlier document holds; documents of which nothing is left go."""
-    cut = line_dedup.remove_repeated_runs(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.filter((F.col("removed_lines") == 0) | (mixing.word_count(F.col("text")) > 0)).select(docs.columns)
+    """Cut runs of words that an earlier document holds; documents of which nothing is left go.
+
+    Rows that repeat both id and text are one document, and rows without an id stay as they are.
+    """
+    def cut(d: DataFrame) -> DataFrame:
+        done = line_dedup.remove_repeated_runs(d)
+        done = done.filter((F.col("removed_lines") == 0) | (mixing.word_count(F.col("text")) > 0))
+        return done.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in d.columns else done
+    return _apart(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_dedup.near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, whatever their ids; texts without words stay."""
+    def drop(d: DataFrame) -> DataFrame:
+        numbered = _numbered(spark, d)
+        copies = near_dedup.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text")).filter("NOT kept")
+        return numbered.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    return _apart(docs, ["text"], drop)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target size; documents stay whole.
 
-    Ids may be null or repeated, so rows are told apart by a number of their own. Its table is written, as
-    numbers given anew may differ. Rows without an id are drawn by their text.
+    Texts without words have no size and go. Rows without an id are drawn by their text.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'mix')}/numbered")
-    drawn = numbered.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
-    taken = source_mix(drawn, "_row").filter("size > 0") \
-        .select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    repeats = taken.filter("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row")
-    return numbered.join(repeats, "_row").select(docs.columns)
+    def repeat(d: DataFrame) -> DataFrame:
+        numbered = _numbered(spark, d)
+        drawn = numbered.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+        taken = source_mix(drawn, "row").filter("size > 0") \
+            .select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+        repeats = taken.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+        return numbered.join(repeats, "row")
+    return _apart(docs, ["doc_id", "text", "source"], repeat)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
