@@ -24,9 +24,9 @@ from placeworks.session import new_run_dir, stored
 
 WINDOW = 2048
 SHARD_DOCUMENTS = 512
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
-_SKETCH = np.random.Generator(np.random.PCG64(5)).integers(1 << 31, size=1 << 16, dtype=np.int32)
+#: Three MinHashes of a token set, 21 bits each, make up its sketch.
+_SKETCH = np.random.Generator(np.random.PCG64(5)).integers(1 << 21, size=(3, 1 << 16), dtype=np.int64)
 _ROWS = 1000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -45,7 +45,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch], words: Broadcast[WordEncoder],
             held += seen
             seen[at] = 0
             arrays.append(ids.astype(f"<u{width}").tobytes())
-            sketches.append(int(_SKETCH[at & 0xFFFF].min()))
+            a, b, c = (int(table[at & 0xFFFF].min()) for table in _SKETCH)
+            sketches.append(a << 42 | b << 21 | c)
         documents += len(arrays)
         if documents > (1 << 16) - 1 - _ROWS:
             total, documents = total + held, 0
@@ -63,26 +64,33 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """BM25 inverted index over the token ids of a few hundred documents, and what is unused of each."""
+    """BM25 inverted index over the token ids of some documents, and what is unused of each."""
 
     def __init__(self, docs: list[tuple[int | None, np.ndarray]], idf: np.ndarray, mean: float):
         self.docs, self.used = docs, np.zeros(len(docs), np.int64)
         self.size = np.array([len(ids) for _, ids in docs])
         counted = [np.unique(ids, return_counts=True) for _, ids in docs]
         terms, tf = np.concatenate([t for t, _ in counted]), np.concatenate([c for _, c in counted])
-        doc = np.repeat(np.arange(len(docs)), [len(t) for t, _ in counted])
+        held = np.array([len(t) for t, _ in counted])
+        doc = np.repeat(np.arange(len(docs)), held)
         weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * self.size[doc] / mean))
-        self.query = []
-        for (t, c), _ in zip(counted, docs):
-            worth = idf[t] * np.minimum(c, 4)
-            self.query.append(t[np.argpartition(-worth, QUERY_TERMS)[:QUERY_TERMS]] if len(t) > QUERY_TERMS else t)
         order = np.argsort(terms, kind="stable")
-        self.terms, self.doc, self.weight = terms[order], doc[order], weight[order]
+        self.doc, self.weight = doc[order], weight[order]
+        self.terms, number, self.postings = np.unique(terms, return_inverse=True, return_counts=True)
+        self.first = np.cumsum(self.postings) - self.postings
+        self.query = np.split(number, np.cumsum(held)[:-1])
+
+    def among(self, terms: np.ndarray) -> np.ndarray:
+        """The places of another shard's terms in this index, where it has them."""
+        at = np.searchsorted(self.terms, terms)
+        at = at[at < len(self.terms)]
+        return at[self.terms[at] == terms[:len(at)]]
 
     def neighbours(self, query: np.ndarray) -> np.ndarray:
         """The documents with unused ids, best BM25 score first."""
-        ends = zip(np.searchsorted(self.terms, query, "left"), np.searchsorted(self.terms, query, "right"))
-        rows = np.concatenate([np.arange(a, b) for a, b in ends])
+        count = self.postings[query]
+        ends = np.cumsum(count)
+        rows = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[query] - ends + count, count)
         score = np.bincount(self.doc[rows], self.weight[rows], len(self.docs))
         left = np.flatnonzero(self.used < self.size)
         return left[np.argsort(-score[left], kind="stable")]
@@ -93,7 +101,7 @@ class Packer:
 
     def __init__(self, idf: np.ndarray, mean: float, partition: int, keep_ids: bool):
         self.idf, self.mean, self.keep_ids = idf, mean, keep_ids
-        self.sequence, self.room, self.query = partition << 32, 0, None
+        self.sequence, self.room, self.terms = partition << 32, 0, None
         self.pieces: list[tuple] = []
 
     def _take(self, shard: Shard, doc: int, length: int) -> None:
@@ -105,7 +113,7 @@ class Packer:
         self.room -= length
 
     def _fill(self, shard: Shard) -> None:
-        ranked = shard.neighbours(self.query)
+        ranked = shard.neighbours(shard.among(self.terms))
         left = (shard.size - shard.used)[ranked]
         gone = np.iinfo(left.dtype).max
         while self.room and len(ranked) and left[best := int((left <= self.room).argmax())] <= self.room:
@@ -121,7 +129,7 @@ class Packer:
             self._fill(shard)
         for doc in range(len(docs)):
             while (left := int(shard.size[doc] - shard.used[doc])) > 0:
-                self.sequence, self.room, self.query = self.sequence + 1, WINDOW, shard.query[doc]
+                self.sequence, self.room, self.terms = self.sequence + 1, WINDOW, shard.terms[shard.query[doc]]
                 self._take(shard, doc, min(left, WINDOW))
                 if self.room:
                     self._fill(shard)

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from placeworks.llm.packing import WINDOW, pack_documents
+from placeworks.llm.packing import B, K1, WINDOW, Shard, pack_documents
 from placeworks.llm.token_files import TokenFile, read_token_files, write_token_files
 from placeworks.llm.tokens import END_ID
 from placeworks.session import new_run_dir
@@ -63,3 +63,17 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty).collect() == []
     assert read_token_files(write_token_files(empty, new_run_dir(spark, "test"))).collect() == []
+
+
+def test_neighbours_rank_as_bm25_over_all_terms():
+    rng = np.random.Generator(np.random.PCG64(2))
+    docs = [(i, (rng.zipf(1.5, rng.integers(1, 60)) % 50).astype("<u4")) for i in range(40)]
+    idf, mean = rng.random(50).astype(np.float32), 30.0
+    shard = Shard(docs, idf, mean)
+    for _, query in docs:
+        def score(ids):
+            return sum(idf[t] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(ids) / mean))
+                       for t in set(query.tolist()) if (tf := int((ids == t).sum())))
+        want = np.array([score(ids) for _, ids in docs])
+        assert np.allclose(want[shard.neighbours(shard.among(np.unique(query)))], np.sort(want)[::-1], rtol=1e-5)
+    assert len(shard.neighbours(shard.among(np.array([60, 70])))) == 40
