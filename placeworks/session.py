@@ -2,13 +2,14 @@
 
 Jobs that persist intermediate results (run outputs, ledgers, streaming
 checkpoints) write below the folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session; a session
-without one gets a fresh private folder, so that tests and single-machine
-runs work without configuration.
+``spark.checkpoint.dir``.  The setting is read from the session; a local
+session without one gets a fresh private folder, so that tests and
+single-machine runs work without configuration.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,12 +43,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``, or a fresh private folder where it is unset.
 
-    Every executor must reach the folder, so a cluster has to name one.
+    Every executor must reach the folder, so a cluster without the setting is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="placeworks-"))
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="placeworks-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
