@@ -6,6 +6,7 @@ Each change writes one folder per bucket below an attempt of its own; a commit m
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,20 +35,24 @@ class BucketTable:
         """The buckets that hold the keys of ``rows``; no more numbers than buckets reach the driver."""
         return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders \
+    def _read(self, choose: Callable[[list[tuple[int, int, str]]], Iterable[str]]) -> DataFrame:
+        """Read the folders chosen from all (number, bucket, folder); a change that is wanted as a whole is one path."""
+        parts = self.outputs.parts("bucket")
+        parent = lambda folder: folder.rpartition("/")[0]
+        chosen = set(choose(parts))
+        held, wanted = Counter(parent(f) for _, _, f in parts), Counter(map(parent, chosen))
+        paths = sorted({parent(f) if wanted[parent(f)] == held[parent(f)] else f for f in chosen})
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths) if paths \
             else self.spark.createDataFrame([], self.schema)
 
     def added(self, buckets: list[int] | None = None, after: int = -1) -> DataFrame:
         """All rows that changes later than number ``after`` wrote into these buckets."""
-        return self._read(path for number, b, path in self.outputs.parts("bucket")
-                          if number > after and (buckets is None or b in buckets))
+        return self._read(lambda parts: [folder for number, b, folder in parts
+                                         if number > after and (buckets is None or b in buckets)])
 
     def current(self, buckets: list[int] | None = None) -> DataFrame:
         """What the last merge of each bucket left in it."""
-        last = {b: path for _, b, path in self.outputs.parts("bucket") if buckets is None or b in buckets}
-        return self._read(last.values())
+        return self._read(lambda parts: {b: folder for _, b, folder in parts if buckets is None or b in buckets}.values())
 
     def _write(self, rows: DataFrame, attempt: str) -> bool:
         placed = rows.select(*self.schema.names, self.bucket().alias("bucket"))
