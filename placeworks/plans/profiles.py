@@ -15,6 +15,7 @@ from placeworks.operators import hours as hr
 from placeworks.operators import ledger as lg
 from placeworks.operators import profiles as pf
 from placeworks.operators.keys import earliest_by, latest_by, valid_key_filter
+from placeworks.operators.nearby import nearest_places
 from placeworks.session import new_run_dir, shared_store, stored
 from placeworks.sources.buckets import BucketTable
 from placeworks.sources.replies import ReplyStore, request_key
@@ -207,6 +208,15 @@ def published_profiles(passing: DataFrame) -> DataFrame:
         "about_status", F.col("_num_image").alias("num_image"), "place_id")
 
 
+def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other publishable places within 10 km of each, for the 'nearby' list on its page."""
+    published = published_profiles(_gated_latest(Tables(spark, data_dir).place_profiles))
+    places = published.select("code", F.col("orignalname").alias("name"), F.col("ordinatex").alias("lat"),
+                              F.col("ordinatey").alias("lon"))
+    # Many steps read the places; the table spares them the cleaning.
+    return nearest_places(stored(places, new_run_dir(spark, "nearby_places")))
+
+
 def profile_run(spark: SparkSession, data_dir: str, sink: RunSink | None = None,
                 translator: Translator = spelled_letters, store: ReplyStore | None = None) -> DataFrame:
     """Clean and gate pending profiles; write published profiles, order links and ledger rows."""
