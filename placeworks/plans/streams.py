@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placeworks.session import new_run_dir
@@ -15,12 +18,14 @@ def incremental_stage_run(spark: SparkSession, data_dir: str, stages: tuple[str,
     ledger rows appended (stage, key, status, reason)."""
     t = Tables(spark, data_dir)
     root = root or new_run_dir(spark, "incremental_stage_run")
-    out = None
-    for stage in stages:
+
+    def run(stage: str) -> DataFrame:
         rows = inc.incremental_stage_run(spark, t.path(inc.STAGE_SOURCES[stage]), stage, t.run_ledger, root)
-        part = rows.select("stage", "key", "status", "reason")
-        out = part if out is None else out.unionByName(part)
-    return out
+        return rows.select("stage", "key", "status", "reason")
+
+    # Stages share neither input nor output, so one fills the cluster while another waits for its last tasks.
+    with ThreadPoolExecutor(len(stages)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, stages))
 
 
 def faq_ledger_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

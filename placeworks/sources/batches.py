@@ -12,6 +12,8 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from placeworks.session import no_rows
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,5 +88,5 @@ class BatchOutputs:
         paths = [self.path(attempt, name) for attempt in self.commits()]
         paths = [p for p in paths if _exists(self.spark, p)]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeworks.session import stored
+from placeworks.session import no_rows, stored
 from placeworks.sources.batches import BatchOutputs
 
 BUCKETS = 64
@@ -43,7 +43,7 @@ class BucketTable:
         held, wanted = Counter(parent(f) for _, _, f in parts), Counter(map(parent, chosen))
         paths = sorted({parent(f) if wanted[parent(f)] == held[parent(f)] else f for f in chosen})
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths) if paths \
-            else self.spark.createDataFrame([], self.schema)
+            else no_rows(self.spark, self.schema)
 
     def added(self, buckets: list[int] | None = None, after: int = -1) -> DataFrame:
         """All rows that changes later than number ``after`` wrote into these buckets."""
