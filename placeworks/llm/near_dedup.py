@@ -7,8 +7,12 @@ similarity s share a table with probability (1 - (1 - s^2)^6)^2: 0.9991 at 0.85,
 Texts with equal shingle sets form one class, and only classes are compared. In each table, every class
 is paired with its bucket's first; pairs that a sketch of the sets finds alike join their classes into
 families. Where a bucket holds classes unlike its first, such as a page and its copy among longer pages that
-quote it, the sketches of all that aren't close to the first are compared with each other. Within a family, full sets are compared in blocks, in which all links are found but only a
-spanning forest is returned. So a bucket or family of any size is neither cut short nor spelled out in pairs.
+quote it, the sketches of all that aren't close to the first are compared with each other.
+
+Full sets are compared within a family. Only components are asked for, so its texts are dealt into blocks, each
+with the family's first text; what reaches the first within its block is settled. The rest, usually little, is
+compared with the whole family. So a family of near copies costs in proportion to its size, no link that matters
+is lost, and a bucket or family of any size is neither cut short nor spelled out in pairs.
 """
 
 from __future__ import annotations
@@ -145,7 +149,32 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         common += has @ has.T
     linked = 100 * common >= percent * (size[:, None] + size - common)
     np.fill_diagonal(linked, True)
-    return pa.table({"a": components(linked, ids), "b": ids})
+    return pa.table({"a": components(linked, ids), "b": ids, "root": table["root"], "blocks": table["blocks"]})
+
+
+def _links_in_families(texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """Links (a, b) that join the same of the ``texts`` (id, text, root, blocks) as all links within each family do."""
+    def compared(cells: DataFrame, name: str) -> DataFrame:
+        links = cells.select("id", "text", "root", "blocks", "cell.*").groupBy("root", "i", "j").applyInArrow(
+            lambda t: _compare(t, percent), "a long, b long, root long, blocks long")
+        return stored(links, f"{run_dir}/{name}")
+
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    block, part = (F.pmod(F.xxhash64("id"), F.col(n)) for n in ("blocks", "parts"))
+    alone = F.lit(0).cast("long")
+    own = F.when(F.col("id") == F.col("root"), numbers("blocks")).otherwise(F.array(block))
+    links = compared(texts.withColumn("cell", F.explode(F.transform(own, lambda i: cell(i, alone)))), "links")
+    loose = links.filter("blocks > 1 AND a > root").select("root", F.col("b").alias("id")).distinct()
+    loose = stored(loose, f"{run_dir}/loose")
+    if loose.isEmpty():
+        return links.select("a", "b")
+    parts = loose.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("parts"))
+    members = texts.join(parts, "root").join(loose.select("id", F.lit(True).alias("loose")), "id", "left")
+    as_member = F.transform(numbers("parts"), lambda i: cell(i, block))
+    as_loose = F.when(F.col("loose"), F.transform(numbers("blocks"), lambda j: cell(part, j)))
+    cells = F.array_distinct(F.concat(as_member, F.coalesce(as_loose, F.slice(as_member, 1, 0))))
+    return links.unionByName(compared(members.withColumn("cell", F.explode(cells)), "links_of_loose")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -168,13 +197,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     sizes = stored(sizes, f"{run_dir}/family_sizes")
     members = families.join(sizes, "root").join(classes.select(F.col("id").alias("node"), "text_hash"), "node")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    cells = texts.join(members.withColumnRenamed("node", "doc_id"), ["doc_id", "text_hash"]) \
-        .select(F.col("doc_id").alias("id"), "text", "root", block.alias("own"),
-                F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")) \
-        .select("id", "text", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = cells.groupBy("root", "i", "j").applyInArrow(lambda t: _compare(t.select(["id", "text"]), percent),
-                                                         "a long, b long")
+    related = texts.join(members.withColumnRenamed("node", "doc_id"), ["doc_id", "text_hash"]) \
+        .select(F.col("doc_id").alias("id"), "text", "root", "blocks")
+    links = _links_in_families(related, percent, run_dir)
     roots = connected_components(links)
     classes = classes.select("digest", "id").join(roots, F.col("id") == F.col("node"), "left") \
         .select("digest", F.coalesce("root", "id").alias("component"))

@@ -77,6 +77,25 @@ def test_near_copies_are_found_among_longer_pages_that_quote_them(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i if i < n else i - (i - n) % 2 for i in range(n + len(pages))}
 
 
+def test_large_family_with_texts_far_from_its_first(spark):
+    """Made-up copies that drift away from the first one, word by word, and many close to it."""
+    rng = random.Random(8)
+    page = _words(rng, 120)
+    rows, drifting = [" ".join(page)], list(page)
+    for i in range(0, 120, 3):
+        drifting[i] = f"drift{i}"
+        rows.append(" ".join(drifting))
+    for i in range(300):
+        rows.append(" ".join([*page[:-1], f"end{i}"]))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (r.split() for r in rows)]
+    root = list(range(len(rows)))
+    links = [[j for j, t in enumerate(sets) if 100 * len(s & t) >= 85 * len(s | t)] for s in sets]
+    while (reached := [min(root[j] for j in near) for near in links]) != root:
+        root = reached
+    found = near_duplicates(spark.createDataFrame(list(enumerate(rows)), SCHEMA), 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_shingles_of_words_as_python_splits_them():
     text = "One two\tthree FOUR\nfive one TWO three four five"
     words = text.lower().split()
