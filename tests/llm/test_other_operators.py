@@ -158,3 +158,22 @@ def test_quality_learns_from_whole_texts(spark, monkeypatch):
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(80)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in quality.score_quality(df, quality.train(df, labels, F.col("doc_id") < 60)).collect()}
     assert all((scores[n] > 0.5) == (n % 2 == 0) for n in range(60, 80))
+
+
+def test_thousands_of_url_rules_judge_as_if_each_was_tried(spark):
+    """Made-up rules and URLs over a few words, so that many rules fit one URL."""
+    rng, words = random.Random(4), ["shop", "news", "blog", "de", "en", "old", "a", "b1", "wiki", "my-site"]
+    host = lambda most: ".".join(rng.choices(words, k=rng.randint(1, most)))
+    path = lambda most: "/" + "".join(rng.choice(words) + rng.choice(["/", "/", "-", ""]) for _ in range(rng.randint(0, most)))
+    rules = {(host(3), path(2)): rng.choice(["allow", "block"]) for _ in range(3000)}
+    urls = [f"https://{host(4)}{path(4)}{rng.choice(['', '?q=shop', '#news'])}" for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    indexed = url_rules.host_rules(spark, [(verdict, *rule) for rule, verdict in rules.items()])
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(df, indexed).collect()}
+    for i, url in enumerate(urls):
+        site, _, rest = url.removeprefix("https://").partition("/")
+        rest = "/" + rest.partition("?")[0].partition("#")[0]
+        fit = [(len(h + p), h + p, verdict) for (h, p), verdict in rules.items()
+               if f".{site}".endswith(f".{h}") and rest.startswith(p)]
+        assert got[i] == (max(fit)[1:] if fit else (None, "allow")), url
+    assert url_rules.judge_urls(df.limit(0), indexed).collect() == []
