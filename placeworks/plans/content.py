@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import io
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeworks.functions import long_text as lt
 from placeworks.operators import content as ct
 from placeworks.operators import ledger as lg
 from placeworks.operators import profiles as pf
 from placeworks.operators import reviews as rv
 from placeworks.operators.keys import latest_by
 from placeworks.plans.places import gallery_images
-from placeworks.sources.replies import ReplyStore
+from placeworks.sources.replies import ReplyStore, reads_files
 from placeworks.sources.sinks import RunSink, ledger_rows
 from placeworks.sources.tables import Tables
 
@@ -173,33 +175,34 @@ def prompt_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts(Tables(spark, data_dir))
 
 
+@reads_files
 def extractive_backend(texts: pd.Series, params: dict) -> pd.DataFrame:
     """A deterministic stand-in model: echoes the reviews section in the requested layout.
 
     It lets the whole generation path run without a model service; token counts
-    are white-space word counts.
+    are white-space word counts. Prompts are strings or text files, which are read in parts.
     """
     limit = int(params.get("max_tokens") or 300)
     out, n_in, n_out = [], [], []
-    for prompt in texts:
-        section = prompt.split("Reviews: ", 1)[-1].split("\n", 1)[0]
-        words = section.split()[:limit]
+    for text in texts:
+        prompt = io.StringIO(text, newline="") if isinstance(text, str) else text
+        words = lt.first_words(lt.line_after(prompt, "Reviews: "), limit)
         body = " ".join(words)
-        if "Pick its category" in prompt:
-            choices = prompt.split("from this list: ", 1)[-1].split("\n", 1)[0].split(", ")
+        if lt.holds(prompt, "Pick its category"):
+            choices = "".join(lt.line_after(prompt, "from this list: ")).split(", ")
             reply = (f"{ct.OVERVIEW_CONTENT} {body}\n{ct.CATEGORY_MARK} {choices[0]}\n"
                      f"{ct.PROS_MARK} {' '.join(words[:3])}####{' '.join(words[3:6])}\n"
                      f"{ct.CONS_MARK} {' '.join(words[6:9])}####{' '.join(words[9:12])}")
-        elif "Choose three sub-categories" in prompt:
-            subs = prompt.split("sub-categories from: ", 1)[-1].split("\n", 1)[0].split(", ")
-            crit = prompt.split("9.5: ", 1)[-1].split("\n", 1)[0].split(", ")
+        elif lt.holds(prompt, "Choose three sub-categories"):
+            subs = "".join(lt.line_after(prompt, "sub-categories from: ")).split(", ")
+            crit = "".join(lt.line_after(prompt, "9.5: ")).split(", ")
             scores = "###".join(f"{c}###{8.0}" for c in crit if c)
             reply = (f"{ct.PHOTO_CONTENT} {body}\n{ct.SUBCATEGORY_MARK} {'###'.join(subs[:3])}\n"
                      f"{ct.SCORE_MARK} {scores}")
         else:
             reply = body
         out.append(reply)
-        n_in.append(len(prompt.split()))
+        n_in.append(lt.count_words(lt.parts(prompt)))
         n_out.append(len(reply.split()))
     return pd.DataFrame({"response": out, "input_tokens": n_in, "output_tokens": n_out})
 

@@ -7,8 +7,10 @@ rest. A run that finishes leaves one table; of a run that broke off, later ones
 
 from __future__ import annotations
 
+import io
 import json
 import re
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -25,14 +27,63 @@ _FILE_SCHEMA = pa.schema([("key", pa.string()), ("response", pa.string()), ("inp
                           ("output_tokens", pa.int32())])
 
 #: Takes request texts and parameters; returns a frame with response, input_tokens and output_tokens.
+#: One marked by ``reads_files`` gets an open text file for each text, so a long text isn't held in memory.
 Backend = Callable[[pd.Series, dict], pd.DataFrame]
 
+PART_BYTES = 1 << 20
+
+
+def reads_files(backend: Backend) -> Backend:
+    backend.reads_files = True
+    return backend
+
 
 def request_key(text: Column, params: dict, *more: Column) -> Column:
     """A hash of a request's text, its parameters and any ``more`` that tells it from another one."""
     return F.sha2(F.concat_ws("\n", F.lit(json.dumps(params, sort_keys=True)), *more, text).cast("binary"), 256)
 
 
+def byte_parts(text: Column) -> Column:
+    """The UTF-8 bytes of a text in parts; one part for an empty text, a NULL part for NULL."""
+    def cut(data: Column) -> Column:
+        last = F.floor(F.greatest(F.length(data) - 1, F.lit(0)) / PART_BYTES).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(data, i * PART_BYTES + 1, F.lit(PART_BYTES)))
+    # As a lambda's variable, the text is turned into bytes once, not for every part.
+    parts = F.element_at(F.transform(F.array(text.cast("binary")), cut), 1)
+    return F.when(text.isNull(), F.array(F.lit(None).cast("binary"))).otherwise(parts)
+
+
+def put_together(batches: Iterator[pd.DataFrame], as_files: bool, at_once: int) -> Iterator[pd.DataFrame]:
+    """Frames of up to ``at_once`` requests (key, request) from their parts (key, part, data), which follow each other.
+
+    Long requests lie in temporary files, which are gone when the next frame is asked for.
+    """
+    keys, files = [], []
+
+    def frame() -> pd.DataFrame:
+        for file in filter(None, files):
+            file.seek(0)
+        read = (lambda f: io.TextIOWrapper(f, "utf-8", newline="")) if as_files else (lambda f: f.read().decode())
+        return pd.DataFrame({"key": keys, "request": pd.Series([f and read(f) for f in files], dtype=object)})
+
+    for batch in batches:
+        for key, part, data in zip(batch["key"], batch["part"], batch["data"]):
+            if part == 0:
+                if len(keys) == at_once:
+                    yield frame()
+                    for file in filter(None, files):
+                        file.close()
+                    keys, files = [], []
+                keys.append(key)
+                files.append(None if data is None else tempfile.SpooledTemporaryFile(PART_BYTES))
+            if data is not None:
+                files[-1].write(data)
+    if keys:
+        yield frame()
+        for file in filter(None, files):
+            file.close()
+
+
 def send_unanswered(batches: Iterator[pd.DataFrame], folder: str, backend: Backend, params: dict,
                     at_once: int) -> Iterator[pd.DataFrame]:
     """Reply to a partition's requests (key, request); ``folder`` keeps the replies of all tries at it."""
@@ -87,11 +138,14 @@ class ReplyStore:
         asked = requests.select("key", "request").dropDuplicates(["key"])
         unanswered = asked.join(self.replies().select("key"), "key", "left_anti")
         run, params = f"{self.folder}/{uuid.uuid4().hex}", dict(params or {})
+        as_files = getattr(backend, "reads_files", False)
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             folder = f"{run}/sent/{TaskContext.get().partitionId()}"
-            return send_unanswered(batches, folder, backend, params, at_once)
+            whole = put_together(batches, as_files, at_once)
+            return send_unanswered(whole, folder, backend, params, at_once)
         dealt = unanswered.repartition(parallelism or self.spark.sparkContext.defaultParallelism, "key")
         if not unanswered.isEmpty():
-            dealt.mapInPandas(send, REPLY_SCHEMA).write.parquet(f"{run}/replies")
+            parts = dealt.select("key", F.posexplode(byte_parts(F.col("request"))).alias("part", "data"))
+            parts.mapInPandas(send, REPLY_SCHEMA).write.parquet(f"{run}/replies")
         return self.replies().join(asked.select("key"), "key", "left_semi")

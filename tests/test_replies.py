@@ -1,5 +1,6 @@
 """Paid requests are sent once: within a task, over tries of a task, and over runs."""
 
+import tracemalloc
 import uuid
 
 import pandas as pd
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeworks.plans import content, profiles
-from placeworks.sources.replies import ReplyStore, request_key, send_unanswered
+from placeworks.sources.replies import PART_BYTES, ReplyStore, put_together, reads_files, request_key, send_unanswered
 from placeworks.sources.sinks import RunSink
 from placeworks.sources.tables import Tables
 
@@ -94,3 +95,37 @@ def test_names_are_translated_once(spark, sf001, tmp_path):
     names = spark.createDataFrame([("花 Bar (Bar)",), ("☕ (",)], "name_clean string")
     got = profiles.translations(names, profiles.spelled_letters, store).collect()
     assert {r.name_clean: r.englishname for r in got} == {"花 Bar (Bar)": "82b1 Bar", "☕ (": ""}
+
+
+def test_long_requests_arrive_whole(spark, tmp_path):
+    texts = ["", "é 花" * (PART_BYTES // 3), "x" * PART_BYTES, "a\r\nb", None]
+    asked = spark.createDataFrame(list(enumerate(texts)), "key string, request string")
+
+    def reply(read):
+        def backend(got, params):
+            got = [t if t is None else read(t) for t in got]
+            return pd.DataFrame({"response": got, "input_tokens": len(got), "output_tokens": 0})
+        return backend
+    for name, backend in {"strings": reply(str), "files": reads_files(reply(lambda f: f.read()))}.items():
+        rows = ReplyStore(spark, str(tmp_path / name)).answer(asked, backend, parallelism=1, at_once=2).collect()
+        assert {int(r.key): r.response for r in rows} == dict(enumerate(texts))
+        assert max(r.input_tokens for r in rows) == 2
+
+
+def test_memory_does_not_grow_with_a_prompt():
+    head, tail = "Business: B\nReviews: ", "\nPick its category from this list: Cafe, Bar\n"
+    review = b"made-up review text " * (PART_BYTES // 20)
+
+    def parts(n):
+        for i, data in enumerate([head.encode(), *[review] * n, tail.encode()]):
+            yield pd.DataFrame({"key": ["k"], "part": [i], "data": [data]})
+
+    def peak(n):
+        tracemalloc.start()
+        (batch,) = [content.extractive_backend(f["request"], {"max_tokens": 4}) for f in put_together(parts(n), True, 16)]
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert batch["input_tokens"][0] == len(head.split() + tail.split()) + 3 * n * (PART_BYTES // 20)
+        assert "made-up review text made-up\nBrand Category: Cafe\n" in batch["response"][0]
+        return top
+    assert peak(12) < 1.2 * peak(3)
