@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
+from placeworks.functions import html
 from placeworks.operators import captures as cap
 from placeworks.operators import pages as pg
 from placeworks.operators import profiles as pf
@@ -138,3 +141,12 @@ def test_places_filter_parameters(spark, sf001):
     assert kept(has_website=True) == sorted(r.capture_id for r in rows if r.website is not None)
     assert kept(has_website=False, min_reviews=50) == \
         sorted(r.capture_id for r in rows if r.website is None and r.reviews is not None and r.reviews >= 50)
+
+
+def test_cards_are_handed_on_after_few_pages():
+    page = '<div class="card"><span class="name">{}</span></div>'
+    batches = [pa.array([page.format(i) for i in range(3 * html.PAGES_AT_ONCE + 1)]), pa.array([None, page.format("last")])]
+    found = list(html.review_cards.func(iter(batches)))
+    assert [len(f) for f in found] == [html.PAGES_AT_ONCE] * 3 + [1, 2]
+    names = [[card["reviewer"] for card in cards] for f in found for cards in f.to_pylist()]
+    assert names == [[str(i)] for i in range(3 * html.PAGES_AT_ONCE + 1)] + [[], ["last"]]
