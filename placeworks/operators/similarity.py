@@ -8,11 +8,18 @@ reported pair is below the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeworks.functions.text import WS
-from placeworks.session import cut_lineage
+from placeworks.session import cut_lineage, new_run_dir, stored
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_SETS_AT_ONCE = 1024
 
 
 def shingle_sets(docs: DataFrame, text_col: str = "review_text", min_words: int = 10, k: int = 3) -> DataFrame:
@@ -25,17 +32,32 @@ def shingle_sets(docs: DataFrame, text_col: str = "review_text", min_words: int
     return rows.select("doc_id", F.array_distinct(shingles).alias("shingles"))
 
 
+def _bucket_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """One key per band for each set of 64-bit hashes, from ``rows`` MinHash values and the band's number."""
+    seeds = np.random.Generator(np.random.PCG64(1)).integers(0, 2**64, bands * rows, dtype=np.uint64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, _SETS_AT_ONCE):
+            part = batch.slice(at, _SETS_AT_ONCE)
+            sets = part["hashes"]
+            starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+            hashes = sets.flatten().to_numpy().view(np.uint64)
+            keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
+            for i, seed in enumerate(seeds):
+                value = (hashes ^ seed) * _ODD
+                least = np.minimum.reduceat((value ^ (value >> np.uint64(32))) * _ODD, starts)
+                mixed = (keys[:, i // rows] ^ least) * _ODD
+                keys[:, i // rows] = mixed ^ (mixed >> np.uint64(32))
+            ends = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())],
+                                             ["doc_id", "buckets"])
+
+
 def minhash_bands(shingles: DataFrame, bands: int = 10, rows: int = 4) -> DataFrame:
-    """(doc_id, band, bucket) rows: one LSH bucket per band of ``rows`` MinHash values."""
-    # One row per (document, shingle); the MinHash values are plain min aggregates, which run
-    # in generated code with a map-side partial step.
-    flat = shingles.select("doc_id", F.explode("shingles").alias("_s")) \
-        .select("doc_id", F.xxhash64("_s").alias("_h"))
-    signed = flat.groupBy("doc_id").agg(
-        *[F.min(F.xxhash64(F.col("_h"), F.lit(h))).alias(f"_m{h}") for h in range(bands * rows)])
-    signed = signed.select("doc_id", F.array(*[F.col(f"_m{h}") for h in range(bands * rows)]).alias("_sig"))
-    keys = [F.xxhash64(F.lit(b), F.slice("_sig", b * rows + 1, rows)) for b in range(bands)]
-    return signed.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    """(doc_id, buckets) rows: one LSH bucket per band of ``rows`` MinHash values; no rows are moved for it."""
+    id_type = shingles.schema["doc_id"].dataType.simpleString()
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s)).alias("hashes")
+    return shingles.filter(F.size("shingles") > 0).select("doc_id", hashes).mapInArrow(
+        lambda b: _bucket_keys(b, bands, rows), f"doc_id {id_type}, buckets array<long>")
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -47,24 +69,31 @@ def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.7, bands: int
     """Pairs (a < b) of documents whose exact shingle Jaccard index is at least ``threshold``.
 
     Documents with equal shingle sets are represented by the smallest of them: only different sets are
-    hashed and compared, and the pairs found are unfolded to all members at the end.
+    hashed and compared, and the pairs found are unfolded to all members at the end. What is known to be
+    short is stored before it is joined, so that Spark need not shuffle all shingles to find a few of them.
     """
-    same = F.sha2(F.concat_ws("\n", F.array_sort("shingles")), 256)
+    run_dir = new_run_dir(shingles.sparkSession, "near-pairs")
+    same = F.unhex(F.sha2(F.concat_ws("\n", F.array_sort("shingles")), 256))
     members = cut_lineage(shingles.select("doc_id", same.alias("_set"), "shingles"))
-    first = members.groupBy("_set").agg(F.min("doc_id").alias("doc_id"))
-    sets = members.join(first, ["_set", "doc_id"], "left_semi").select("doc_id", "_set", "shingles")
-    buckets = minhash_bands(sets, bands, rows)
-    left = buckets.select(F.col("doc_id").alias("doc_a"), "band", "bucket")
-    right = buckets.select(F.col("doc_id").alias("doc_b"), "band", "bucket")
-    cand = left.join(right, ["band", "bucket"]).filter(F.col("doc_a") < F.col("doc_b")) \
-        .select("doc_a", "doc_b").distinct()
+    copies = members.groupBy("_set").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    copies = stored(copies.select("_set", "_first"), f"{run_dir}/copies")
+    others = members.join(copies, "_set").filter(F.col("doc_id") != F.col("_first")).select("doc_id")
+    signed = stored(minhash_bands(members, bands, rows), f"{run_dir}/signed")
+    buckets = signed.join(others, "doc_id", "left_anti").select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("bucket")
+    shared = stored(shared, f"{run_dir}/shared")
+    buckets = stored(buckets.join(shared, "bucket"), f"{run_dir}/buckets")
+    left, right = (buckets.select(F.col("doc_id").alias(name), "bucket") for name in ("doc_a", "doc_b"))
+    cand = left.join(right, "bucket").filter(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    cand = stored(cand, f"{run_dir}/candidates")
+    compared = cand.select(F.col("doc_a").alias("doc_id")).union(cand.select("doc_b")).distinct()
+    sets = stored(members.join(stored(compared, f"{run_dir}/compared"), "doc_id", "left_semi"), f"{run_dir}/sets")
     sa = sets.select(F.col("doc_id").alias("doc_a"), F.col("_set").alias("set_a"), F.col("shingles").alias("_sa"))
     sb = sets.select(F.col("doc_id").alias("doc_b"), F.col("_set").alias("set_b"), F.col("shingles").alias("_sb"))
     scored = cand.join(sa, "doc_a").join(sb, "doc_b").select(
         "set_a", "set_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")).filter(F.col("similarity") >= threshold)
-    copies = members.groupBy("_set").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    linked = scored.unionByName(copies.select(F.col("_set").alias("set_a"), F.col("_set").alias("set_b"),
-                                              F.lit(1.0).alias("similarity")))
+    linked = stored(scored.unionByName(copies.select(F.col("_set").alias("set_a"), F.col("_set").alias("set_b"),
+                                                     F.lit(1.0).alias("similarity"))), f"{run_dir}/linked")
     a = members.select(F.col("_set").alias("set_a"), F.col("doc_id").alias("_a"))
     b = members.select(F.col("_set").alias("set_b"), F.col("doc_id").alias("_b"))
     pairs = linked.join(a, "set_a").join(b, "set_b").filter((F.col("set_a") != F.col("set_b")) | (F.col("_a") < F.col("_b")))

@@ -56,6 +56,15 @@ def test_near_duplicates_against_brute_force(spark):
     assert high and sum(p in got for p in high) >= 0.95 * len(high)
 
 
+def test_sets_are_hashed_where_they_lie(spark):
+    sets = spark.range(5000).selectExpr("id AS doc_id", "transform(sequence(0, 20), i -> concat(id % 2500, ' ', i)) AS shingles")
+    bands = sim.minhash_bands(sets, 10, 4)
+    assert "Exchange" not in bands._jdf.queryExecution().executedPlan().toString()
+    found = {r.doc_id: tuple(r.buckets) for r in bands.collect()}
+    assert len(found) == 5000 and all(found[i] == found[i + 2500] for i in range(2500))
+    assert len({b for buckets in found.values() for b in buckets}) == 10 * 2500
+
+
 def test_reviewer_estimate_is_exact_below_one_hundred(spark):
     rows = [("a", f"r{i}", f"u{i % 40}") for i in range(90)] + [("b", f"s{i}", None) for i in range(5)] + \
            [("c", f"x{i}", f"v{i}") for i in range(3000)]
